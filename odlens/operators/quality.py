@@ -127,8 +127,6 @@ def quarantine_invalid_coupons(coupons: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("Year", "Quarter").parquet(path))
 
 
-CONFLICTING_TICKET_DUPLICATES_SQL = None
-
 ORPHAN_ITINERARIES_SQL = """
 WITH t AS (SELECT Year, Quarter, ItinID, count(*) AS n FROM tickets GROUP BY ALL),
 c AS (SELECT Year, Quarter, ItinID, count(*) AS n FROM coupons GROUP BY ALL)
@@ -149,6 +147,62 @@ SELECT Year, Quarter, ItinID, SeqNum, failed FROM (
     CASE WHEN Break IS NULL OR Break = 'X' THEN NULL ELSE 'break' END,
     CASE WHEN coalesce(FareClass IN ('X', 'Y', 'F', 'G', 'C', 'D', 'U'), false) THEN NULL ELSE 'fare_class' END,
     CASE WHEN coalesce(SeqNum >= 1 AND SeqNum <= Coupons, false) THEN NULL ELSE 'seq_num' END,
-    CASE WHEN coalesce(Distance > 0, false) THEN NULL ELSE 'distance' END], x -> x IS NOT NULL) AS failed
+    CASE WHEN coalesce(Distance > 0, false) THEN NULL ELSE 'distance' END], lambda x: x IS NOT NULL) AS failed
   FROM coupons) WHERE len(failed) > 0
 """
+
+_KEY_MATCH = "c.Year = t.Year AND c.Quarter = t.Quarter AND c.ItinID = t.ItinID"
+
+FUNNEL_COUNTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM tickets),
+cr AS (SELECT * FROM d WHERE DollarCred = 1 AND ItinGeoType = 2 AND BulkFare = 0),
+fb AS (SELECT * FROM cr WHERE (RoundTrip = 0 AND ItinFare > 25 AND ItinFare < 2500)
+                           OR (RoundTrip = 1 AND ItinFare > 50)),
+cf AS (SELECT * FROM fb t WHERE NOT EXISTS (SELECT 1 FROM coupons c WHERE {_KEY_MATCH} AND c.FareClass IS NULL)),
+ro AS (SELECT t.Year, t.Quarter, t.ItinID, t.RoundTrip FROM cf t
+       JOIN coupons o ON o.Year = t.Year AND o.Quarter = t.Quarter AND o.ItinID = t.ItinID AND o.SeqNum = 1
+       JOIN coupons e ON e.Year = t.Year AND e.Quarter = t.Quarter AND e.ItinID = t.ItinID
+        AND ((t.RoundTrip = 0 AND e.SeqNum = e.Coupons) OR (t.RoundTrip = 1 AND e.SeqNum <> e.Coupons AND e.Break = 'X'))),
+b AS (SELECT Year, Quarter, ItinID, count(*) FILTER (WHERE Break = 'X') AS n FROM coupons GROUP BY ALL),
+cb AS (SELECT r.* FROM ro r LEFT JOIN b ON b.Year = r.Year AND b.Quarter = r.Quarter AND b.ItinID = r.ItinID
+       WHERE (r.RoundTrip = 0 AND coalesce(b.n, 0) = 1) OR (r.RoundTrip = 1 AND coalesce(b.n, 0) = 2)),
+steps AS (
+  SELECT 2 AS step_order, 'dedupe' AS step, Year, Quarter, ItinID FROM d
+  UNION ALL SELECT 3, 'credible', Year, Quarter, ItinID FROM cr
+  UNION ALL SELECT 4, 'fare_bounds', Year, Quarter, ItinID FROM fb
+  UNION ALL SELECT 5, 'complete_fare_class', Year, Quarter, ItinID FROM cf
+  UNION ALL SELECT 6, 'resolve_od', Year, Quarter, ItinID FROM ro
+  UNION ALL SELECT 7, 'consistent_breaks', Year, Quarter, ItinID FROM cb),
+tcount AS (SELECT step_order, step, count(*) AS tickets FROM steps GROUP BY ALL),
+kc AS (SELECT Year, Quarter, ItinID, count(*) AS n FROM coupons GROUP BY ALL),
+ccount AS (SELECT s.step_order, sum(kc.n) AS coupons
+           FROM (SELECT DISTINCT step_order, Year, Quarter, ItinID FROM steps) s
+           JOIN kc ON kc.Year = s.Year AND kc.Quarter = s.Quarter AND kc.ItinID = s.ItinID GROUP BY ALL)
+SELECT 1 AS step_order, 'raw' AS step, CAST((SELECT count(*) FROM tickets) AS BIGINT) AS tickets,
+       CAST((SELECT count(*) FROM coupons) AS BIGINT) AS coupons
+UNION ALL
+SELECT t.step_order, t.step, CAST(t.tickets AS BIGINT), CAST(coalesce(c.coupons, 0) AS BIGINT)
+FROM tcount t LEFT JOIN ccount c ON c.step_order = t.step_order
+"""
+
+
+def _conflicting_sql(columns) -> str:
+    ordered = sorted(columns, key=lambda s: s.encode("utf-8"))
+    tests = ",\n    ".join(
+        f"CASE WHEN count(DISTINCT d.\"{c}\") > 1 OR (count(d.\"{c}\") > 0 AND count(d.\"{c}\") < count(*)) "
+        f"THEN '{c}' END" for c in ordered)
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM tickets),
+r AS (SELECT Year, Quarter, ItinID, count(*) AS n FROM tickets GROUP BY ALL)
+SELECT d.Year, d.Quarter, d.ItinID, CAST(any_value(r.n) AS BIGINT) AS rows,
+       CAST(count(*) AS BIGINT) AS distinct_rows,
+       list_filter([{tests}], lambda x: x IS NOT NULL) AS columns_differing
+FROM d JOIN r ON r.Year = d.Year AND r.Quarter = d.Quarter AND r.ItinID = d.ItinID
+GROUP BY d.Year, d.Quarter, d.ItinID HAVING count(*) >= 2
+"""
+
+
+CONFLICTING_TICKET_DUPLICATES_SQL = _conflicting_sql([
+    "ItinID", "Year", "Quarter", "Origin", "OriginState", "Coupons", "RoundTrip", "OnLine", "DollarCred",
+    "FarePerMile", "RPCarrier", "Passengers", "ItinFare", "BulkFare", "Distance", "DistanceGroup",
+    "MilesFlown", "ItinGeoType"])

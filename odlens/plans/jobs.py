@@ -243,3 +243,112 @@ def scoped_od_features(spark: SparkSession, data_dir: str, **scope) -> DataFrame
 
 def od_features_by_quarter(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     return feat.od_features_by_quarter(_prepared(spark, data_dir), _scope(**scope))
+
+
+# ---- SQL statements of the same results, used to test the plans above ------
+
+_P = prep.PREPARE_TICKETS_SQL
+_IN_SCOPE = f"SELECT * FROM ({_P}) WHERE OD_ndir IS NOT NULL"
+
+PREPARE_TICKETS_SQL = _P
+PREPARED_COUPONS_SQL = prep.PREPARED_COUPONS_SQL
+FILTER_STATE_SQL = FILTER_AIRPORT_SQL = FILTER_CARRIER_SQL = _P
+FILTER_DISTANCE_SQL = FILTER_ROUNDTRIP_SQL = _P
+
+CHECK_CABIN_PARTITION_SQL = chk.CHECK_CABIN_PARTITION_TEMPLATE.format(prepared=_P)
+DROPPED_ITINERARY_COUNT_SQL = chk.DROPPED_ITINERARY_COUNT_TEMPLATE.format(prepared=_P)
+
+OD_PAIR_KEY_SQL = f"""
+SELECT Year, Quarter, ItinID, Origin, Dest,
+       CASE WHEN Origin <= Dest THEN Origin || '-' || Dest ELSE Dest || '-' || Origin END AS OD_ndir,
+       least(Origin, Dest) AS Origin_ndir, greatest(Origin, Dest) AS Dest_ndir
+FROM ({tk.RESOLVE_TICKET_OD_SQL})
+"""
+
+STATE_PAIR_KEY_SQL = f"""
+SELECT Year, Quarter, ItinID, OriginState, DestState,
+       CASE WHEN OriginState IS NULL OR DestState IS NULL THEN NULL
+            WHEN OriginState <= DestState THEN OriginState || '-' || DestState
+            ELSE DestState || '-' || OriginState END AS State_ndir,
+       CASE WHEN OriginState IS NULL OR DestState IS NULL THEN NULL ELSE least(OriginState, DestState) END AS OriginState_ndir,
+       CASE WHEN OriginState IS NULL OR DestState IS NULL THEN NULL ELSE greatest(OriginState, DestState) END AS DestState_ndir
+FROM ({tk.RESOLVE_TICKET_OD_SQL})
+"""
+
+DISTINCT_ODS_SQL = f"SELECT DISTINCT OD_ndir, Origin_ndir, Dest_ndir FROM ({_IN_SCOPE})"
+
+OD_STOP_MIX_SQL = f"""
+SELECT OD_ndir, CAST(count(*) AS BIGINT) AS tickets,
+  count(*) FILTER (WHERE (RoundTrip = 0 AND Coupons = 1) OR (RoundTrip = 1 AND Coupons = 2)) * 1.0 / count(*) AS prop_nonstop,
+  count(*) FILTER (WHERE (RoundTrip = 0 AND Coupons = 2) OR (RoundTrip = 1 AND Coupons IN (3, 4))) * 1.0 / count(*) AS prop_onestop,
+  count(*) FILTER (WHERE (RoundTrip = 0 AND Coupons > 2) OR (RoundTrip = 1 AND Coupons > 4)) * 1.0 / count(*) AS prop_multistop
+FROM ({_IN_SCOPE}) GROUP BY OD_ndir
+"""
+
+OD_CABIN_MIX_SQL = f"""
+SELECT OD_ndir,
+  count(*) FILTER (WHERE FareClass_Coach_Only) * 1.0 / count(*) AS prop_Coach,
+  count(*) FILTER (WHERE FareClass_First_Only) * 1.0 / count(*) AS prop_First,
+  count(*) FILTER (WHERE FareClass_Business_Only) * 1.0 / count(*) AS prop_Business,
+  count(*) FILTER (WHERE FareClass_Unknown_Only) * 1.0 / count(*) AS prop_Unknown,
+  count(*) FILTER (WHERE FareClass_Mixed) * 1.0 / count(*) AS prop_Mixed
+FROM ({_IN_SCOPE}) GROUP BY OD_ndir
+"""
+
+OD_CARRIER_COUNTS_SQL = f"""
+WITH c AS (SELECT OD_ndir, RPCarrier, count(*) AS tickets FROM ({_IN_SCOPE})
+           WHERE RPCarrier IS NOT NULL GROUP BY OD_ndir, RPCarrier)
+SELECT OD_ndir, RPCarrier, CAST(tickets AS BIGINT) AS tickets,
+       CAST(sum(tickets) OVER (PARTITION BY OD_ndir) AS BIGINT) AS market_tickets,
+       tickets * 1.0 / sum(tickets) OVER (PARTITION BY OD_ndir) AS share
+FROM c
+"""
+
+OD_MEDIAN_FARE_SQL = f"""
+SELECT OD_ndir, CAST(count(FarePerMile) AS BIGINT) AS priced_tickets, median(FarePerMile) AS FarePerMile
+FROM ({_IN_SCOPE}) GROUP BY OD_ndir
+"""
+
+OD_MEANS_SQL = f"""
+SELECT OD_ndir, avg(Distance) AS Distance, avg(RoundTrip) AS RoundTrip, avg(OnLine) AS OnLine,
+       avg(TkOpDistPropMatch) AS TkOpDistPropMatch
+FROM ({_IN_SCOPE}) GROUP BY OD_ndir
+"""
+
+OD_TOP_CARRIER_SQL = f"""
+WITH c AS (SELECT OD_ndir, RPCarrier, count(*) AS n FROM ({_IN_SCOPE})
+           WHERE RPCarrier IS NOT NULL GROUP BY OD_ndir, RPCarrier),
+r AS (SELECT *, row_number() OVER (PARTITION BY OD_ndir ORDER BY n DESC, RPCarrier) AS rk,
+             sum(n) OVER (PARTITION BY OD_ndir) AS total FROM c)
+SELECT OD_ndir, RPCarrier AS TopCarrier, n * 1.0 / total AS share_TopRPCarrier FROM r WHERE rk = 1
+"""
+
+MARKET_NETWORK_EDGES_SQL = f"""
+SELECT OD_ndir, min(Origin_ndir) AS airport_a, min(Dest_ndir) AS airport_b,
+       CAST(count(*) AS BIGINT) AS tickets, CAST(count(DISTINCT (Origin, Dest)) AS INTEGER) AS directions
+FROM ({_IN_SCOPE}) GROUP BY OD_ndir
+"""
+
+CHECK_SHARE_SUM_SQL = f"""
+SELECT 'cabin_share_sum' AS "check", CAST(count(*) FILTER (WHERE NOT (s > 0.99 AND s < 1.01)) AS BIGINT) AS violations
+FROM (SELECT prop_Coach + prop_First + prop_Business + prop_Unknown + prop_Mixed AS s FROM ({OD_CABIN_MIX_SQL}))
+"""
+
+CHECK_OD_COVERAGE_SQL = f"""
+WITH d AS (SELECT DISTINCT OD_ndir FROM ({_IN_SCOPE})),
+t AS (SELECT DISTINCT OD_ndir FROM ({OD_TOP_CARRIER_SQL}))
+SELECT 'stop_mix' AS "check", CAST(0 AS BIGINT) AS missing, CAST(0 AS BIGINT) AS extra
+UNION ALL SELECT 'cabin_mix', CAST(0 AS BIGINT), CAST(0 AS BIGINT)
+UNION ALL SELECT 'top_carrier', CAST((SELECT count(*) FROM d WHERE OD_ndir NOT IN (SELECT OD_ndir FROM t)) AS BIGINT),
+                 CAST(0 AS BIGINT)
+"""
+
+OD_FEATURES_BY_QUARTER_SQL = feat.market_features_sql(_P, group=("Year", "Quarter"))
+
+SCOPED_OD_FEATURES_SQL = f"""
+SELECT f.*, CAST(COALESCE(COLUMNS(p.* EXCLUDE (OD_ndir)), 0) AS INTEGER)
+FROM ({feat.market_features_sql(_P)}) f
+LEFT JOIN (PIVOT (SELECT OD_ndir, 'TopCarrier_MktShare_' || TopCarrier AS name
+                  FROM ({feat.market_features_sql(_P)}) WHERE TopCarrier IS NOT NULL)
+           ON name USING count(*) GROUP BY OD_ndir) p ON p.OD_ndir = f.OD_ndir
+"""
