@@ -26,8 +26,6 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -231,7 +229,12 @@ class GroupedKMeans:
     def __init__(self, points: DataFrame, base_cols=(), seed: int = DEFAULT_SEED,
                  max_iter: int = 300, tol: float = 0.0):
         self.base_cols = list(base_cols)
-        self.points = points
+        parallelism = points.sparkSession.sparkContext.defaultParallelism
+        if points.rdd.getNumPartitions() > 4 * parallelism:
+            points = points.coalesce(4 * parallelism)
+        # Every iteration rereads the points: keep them in executor memory (the
+        # lineage behind them is already cut, so a lost block is cheap to rebuild).
+        self.points = points.persist()
         self.seed = seed
         self.max_iter = max_iter
         self.tol = tol
@@ -254,11 +257,13 @@ class GroupedKMeans:
                 table.setdefault(p.base, []).append((p.pid, p.centers if len(p.centers) else None))
             bc = self._broadcast(table)
             fn = _seed_candidates(self.base_cols, bc, self.seed, step)
-            cands = (self.points.mapInPandas(fn, _SEED_SCHEMA)
-                     .groupBy("pid").agg(F.max(F.struct("score", "id", "vec")).alias("b"))
-                     .select("pid", "b.vec").collect())
+            chosen = {}
+            for r in self.points.mapInPandas(fn, _SEED_SCHEMA).collect():
+                old = chosen.get(r["pid"])
+                if old is None or (r["score"], r["id"]) > (old[0], old[1]):
+                    chosen[r["pid"]] = (r["score"], r["id"], np.asarray(r["vec"], dtype=np.float64))
+            chosen = {pid: v[2] for pid, v in chosen.items()}
             bc.unpersist()
-            chosen = {r["pid"]: np.asarray(r["vec"], dtype=np.float64) for r in cands}
             for p in active:
                 v = chosen.get(p.pid)
                 if v is None:
@@ -267,24 +272,38 @@ class GroupedKMeans:
                 p.centers = v[None, :] if len(p.centers) == 0 else np.vstack([p.centers, v])
 
     def _partials(self, problems: list[Problem]):
+        """One Lloyd step for all problems: per-cluster count, mean, cost, min id, farthest point.
+
+        Each task returns at most one partial row per (problem, cluster); the
+        partials (tasks x clusters rows) are merged on the driver, as a
+        depth-one tree aggregate would.
+        """
         table: dict = {}
         for p in problems:
             table.setdefault(p.base, []).append((p.pid, p.centers))
         bc = self._broadcast(table)
-        fn = _lloyd_partials(self.base_cols, bc)
-        parts = self.points.mapInPandas(fn, _PARTIAL_SCHEMA)
-        merged = (parts.groupBy("pid", "cluster").agg(
-            F.sum("cnt").alias("cnt"),
-            vector_to_array(Summarizer.mean(array_to_vector("mean"), F.col("cnt").cast("double")))
-            .alias("mean"),
-            F.sum("cost").alias("cost"), F.min("min_id").alias("min_id"),
-            F.max(F.struct("far_d2", "far_id", "far_vec")).alias("far"))
-            .select("pid", "cluster", "cnt", "mean", "cost", "min_id", "far.far_d2", "far.far_vec")
-            .collect())
+        rows = self.points.mapInPandas(_lloyd_partials(self.base_cols, bc), _PARTIAL_SCHEMA).collect()
         bc.unpersist()
+        merged: dict = {}
+        for r in rows:
+            key = (r["pid"], r["cluster"])
+            total = np.asarray(r["mean"], dtype=np.float64) * r["cnt"]
+            m = merged.get(key)
+            if m is None:
+                merged[key] = {"cnt": r["cnt"], "sum": total, "cost": r["cost"], "min_id": r["min_id"],
+                               "far_d2": r["far_d2"], "far_vec": r["far_vec"]}
+                continue
+            m["cnt"] += r["cnt"]
+            m["sum"] = m["sum"] + total
+            m["cost"] += r["cost"]
+            if r["min_id"].encode("utf-8") < m["min_id"].encode("utf-8"):
+                m["min_id"] = r["min_id"]
+            if r["far_d2"] > m["far_d2"]:
+                m["far_d2"], m["far_vec"] = r["far_d2"], r["far_vec"]
         out: dict = {}
-        for r in merged:
-            out.setdefault(r["pid"], {})[r["cluster"]] = r
+        for (pid, cluster), m in merged.items():
+            m["mean"] = m["sum"] / m["cnt"]
+            out.setdefault(pid, {})[cluster] = m
         return out
 
     def fit(self, specs, n_init: int = 1) -> dict:
@@ -351,6 +370,9 @@ class GroupedKMeans:
                 results[key] = res
         return results
 
+    def close(self) -> None:
+        self.points.unpersist()
+
     def assign(self, centers_by_base: dict, tag_col: str | None = None) -> DataFrame:
         """Nearest-centre labels: (base..., _id, cluster_kmeans, distance[, tag]).
 
