@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 from odlens.session import ship_package
 
 DEFAULT_SEED = 2022
+# Largest k seeded with one k-means++ pass per centre; larger k use k-means||.
+PARALLEL_SEED_K = 20
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -190,6 +192,92 @@ def _seed_candidates(base_cols, bc, seed: int, step: int):
     return run
 
 
+
+_COST_SCHEMA = T.StructType([T.StructField("pid", T.IntegerType()), T.StructField("cost", T.DoubleType())])
+
+_SAMPLE_SCHEMA = T.StructType([
+    T.StructField("pid", T.IntegerType()), T.StructField("id", T.StringType()),
+    T.StructField("vec", T.ArrayType(T.DoubleType())),
+])
+
+_WEIGHT_SCHEMA = T.StructType([
+    T.StructField("pid", T.IntegerType()), T.StructField("candidate", T.IntegerType()),
+    T.StructField("weight", T.LongType()),
+])
+
+
+def _cost_pass(base_cols, bc):
+    """mapInPandas function: per problem, the summed squared distance to its candidates."""
+    def run(batches):
+        table = bc.value
+        acc: dict = {}
+        for pdf in batches:
+            for base, _, _, mat in _group_rows(pdf, base_cols):
+                for pid, cands in table.get(base, ()):
+                    acc[pid] = acc.get(pid, 0.0) + float(_sq_dists(mat, cands).min(axis=1).sum())
+        if acc:
+            yield pd.DataFrame({"pid": list(acc), "cost": list(acc.values())})
+    return run
+
+
+def _sample_pass(base_cols, bc, seed: int, step: int):
+    """mapInPandas function: points drawn with probability min(1, l * D^2 / cost)."""
+    def run(batches):
+        table = bc.value
+        out = []
+        for pdf in batches:
+            for base, ids, hashes, mat in _group_rows(pdf, base_cols):
+                for pid, cands, factor in table.get(base, ()):
+                    d2 = _sq_dists(mat, cands).min(axis=1)
+                    u = uniform_draw(hashes, seed, pid, 10_000 + step)
+                    pick = np.nonzero((d2 > 0) & (u < factor * d2))[0]
+                    for j in pick:
+                        out.append({"pid": pid, "id": ids[j], "vec": mat[j].tolist()})
+        if out:
+            yield pd.DataFrame(out, columns=["pid", "id", "vec"])
+    return run
+
+
+def _weight_pass(base_cols, bc):
+    """mapInPandas function: number of points nearest to each candidate."""
+    def run(batches):
+        table = bc.value
+        acc: dict = {}
+        for pdf in batches:
+            for base, _, _, mat in _group_rows(pdf, base_cols):
+                for pid, cands in table.get(base, ()):
+                    lab = np.argmin(_sq_dists(mat, cands), axis=1)
+                    for c, n in zip(*np.unique(lab, return_counts=True)):
+                        acc[(pid, int(c))] = acc.get((pid, int(c)), 0) + int(n)
+        if acc:
+            yield pd.DataFrame({"pid": [k[0] for k in acc], "candidate": [k[1] for k in acc],
+                                "weight": list(acc.values())})
+    return run
+
+
+def local_kmeans_pp(points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator,
+                    iterations: int = 30) -> np.ndarray:
+    """Weighted k-means++ plus a few weighted Lloyd steps over a small candidate set."""
+    if len(points) <= k:
+        return points.copy()
+    centers = [points[rng.choice(len(points), p=weights / weights.sum())]]
+    d2 = ((points - centers[0]) ** 2).sum(1)
+    while len(centers) < k:
+        w = weights * d2
+        if w.sum() <= 0:
+            break
+        c = points[rng.choice(len(points), p=w / w.sum())]
+        centers.append(c)
+        d2 = np.minimum(d2, ((points - c) ** 2).sum(1))
+    centers = np.array(centers)
+    for _ in range(iterations):
+        lab = np.argmin(_sq_dists(points, centers), axis=1)
+        for c in range(len(centers)):
+            m = lab == c
+            if m.any():
+                centers[c] = np.average(points[m], axis=0, weights=weights[m])
+    return centers
+
 def _assign_rows(base_cols, bc, out_cols):
     def run(batches):
         table = bc.value
@@ -245,11 +333,70 @@ class GroupedKMeans:
         return self.spark.sparkContext.broadcast(table)
 
     def _seed(self, problems: list[Problem]) -> None:
-        max_k = max(p.k for p in problems)
+        """k-means++ for small k (one pass per centre); k-means|| beyond ``PARALLEL_SEED_K``."""
+        small = [p for p in problems if p.k <= PARALLEL_SEED_K]
+        large = [p for p in problems if p.k > PARALLEL_SEED_K]
+        if small:
+            self._seed_sequential(small)
+        if large:
+            self._seed_parallel(large)
+
+    def _collect_map(self, fn, schema):
+        return self.points.mapInPandas(fn, schema).collect()
+
+    def _seed_parallel(self, problems: list[Problem], rounds: int = 5) -> None:
+        """k-means|| seeding: a uniform first candidate, ``rounds`` oversampling passes
+        drawing about 2k points each, then weighted k-means++ over the candidates."""
+        for p in problems:
+            p.centers = np.zeros((0, 0))
+        self._seed_sequential(problems, steps=1)
+        cands = {p.pid: p.centers for p in problems}
+        for r in range(rounds):
+            table: dict = {}
+            for p in problems:
+                table.setdefault(p.base, []).append((p.pid, cands[p.pid]))
+            bc = self._broadcast(table)
+            costs: dict = {}
+            for row in self._collect_map(_cost_pass(self.base_cols, bc), _COST_SCHEMA):
+                costs[row["pid"]] = costs.get(row["pid"], 0.0) + row["cost"]
+            bc.unpersist()
+            table = {}
+            for p in problems:
+                if costs.get(p.pid, 0.0) > 0:
+                    table.setdefault(p.base, []).append((p.pid, cands[p.pid], 2.0 * p.k / costs[p.pid]))
+            if not table:
+                break
+            bc = self._broadcast(table)
+            drawn: dict = {}
+            for row in self._collect_map(_sample_pass(self.base_cols, bc, self.seed, r), _SAMPLE_SCHEMA):
+                drawn.setdefault(row["pid"], []).append((row["id"], row["vec"]))
+            bc.unpersist()
+            for pid, rows in drawn.items():
+                rows.sort(key=lambda t: t[0].encode("utf-8"))
+                cands[pid] = np.vstack([cands[pid]] + [np.asarray(v, dtype=np.float64)[None, :] for _, v in rows])
+        table = {}
+        for p in problems:
+            table.setdefault(p.base, []).append((p.pid, cands[p.pid]))
+        bc = self._broadcast(table)
+        weights: dict = {}
+        for row in self._collect_map(_weight_pass(self.base_cols, bc), _WEIGHT_SCHEMA):
+            w = weights.setdefault(row["pid"], np.zeros(len(cands[row["pid"]])))
+            w[row["candidate"]] += row["weight"]
+        bc.unpersist()
+        for p in problems:
+            pts, w = cands[p.pid], weights.get(p.pid, np.ones(len(cands[p.pid])))
+            keep = w > 0
+            rng = np.random.default_rng([self.seed, p.pid])
+            p.centers = local_kmeans_pp(pts[keep], w[keep].astype(float), p.k, rng)
+            p.centers = np.unique(p.centers, axis=0) if len(p.centers) < p.k else p.centers
+            p.k = min(p.k, len(p.centers))
+
+    def _seed_sequential(self, problems: list[Problem], steps: int | None = None) -> None:
+        max_k = max(p.k for p in problems) if steps is None else steps
         for p in problems:
             p.centers = np.zeros((0, 0))
         for step in range(max_k):
-            active = [p for p in problems if len(p.centers) < p.k]
+            active = [p for p in problems if len(p.centers) < min(p.k, max_k)]
             if not active:
                 break
             table: dict = {}
@@ -269,6 +416,8 @@ class GroupedKMeans:
                 if v is None:
                     p.k = len(p.centers)
                     continue
+                if len(p.centers) and np.any(np.all(p.centers == v, axis=1)):
+                    continue
                 p.centers = v[None, :] if len(p.centers) == 0 else np.vstack([p.centers, v])
 
     def _partials(self, problems: list[Problem]):

@@ -352,3 +352,20 @@ LEFT JOIN (PIVOT (SELECT OD_ndir, 'TopCarrier_MktShare_' || TopCarrier AS name
                   FROM ({feat.market_features_sql(_P)}) WHERE TopCarrier IS NOT NULL)
            ON name USING count(*) GROUP BY OD_ndir) p ON p.OD_ndir = f.OD_ndir
 """
+
+
+# ---- scope requests ----------------------------------------------------------
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    from odlens.plans.requests import parse_scope_requests as parse
+    from odlens.sources.tables import read_table
+    return parse(read_table(spark, data_dir, "scope_requests"))
+
+
+def parse_scope_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _requests(spark, data_dir)
+
+
+def od_features_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    from odlens.plans.requests import od_features_per_request as per_request
+    return per_request(_prepared(spark, data_dir), _requests(spark, data_dir))

@@ -138,3 +138,22 @@ def write_results(spark: SparkSession, data_dir: str, k=None, out_dir: str | Non
     out = out_dir or work_path(spark, "results")
     paths = res.write_results(labelled, summary, out, model.k)
     return res.read_labelled(spark, paths["labelled"], labelled.schema)
+
+
+def cluster_markets_per_request(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
+                                out_dir: str | None = None) -> DataFrame:
+    """k, cluster labels and (written) summaries and models of every accepted request."""
+    from odlens.plans import requests as rq
+    from odlens.plans.jobs import _requests
+    from odlens.session import materialize
+    parsed = materialize(_requests(spark, data_dir))
+    features = materialize(rq.od_features_per_request(_prepared(spark, data_dir), parsed))
+    labels, fits = rq.cluster_markets_per_request(features, parsed, seed)
+    labels = materialize(labels)
+    out = out_dir or work_path(spark, "requests")
+    labels.write.mode("overwrite").partitionBy("request_id").parquet(f"{out}/labels")
+    rq.request_summaries(features, labels).write.mode("overwrite").partitionBy("request_id").parquet(
+        f"{out}/summaries")
+    rq.request_models(spark, fits).write.mode("overwrite").partitionBy("request_id").parquet(
+        f"{out}/models")
+    return labels
