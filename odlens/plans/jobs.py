@@ -369,3 +369,30 @@ def parse_scope_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def od_features_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     from odlens.plans.requests import od_features_per_request as per_request
     return per_request(_prepared(spark, data_dir), _requests(spark, data_dir))
+
+
+# ---- staged archives ---------------------------------------------------------
+
+def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    from odlens.sources.tables import read_table
+    return read_table(spark, data_dir, "archives")
+
+
+def ingest_ticket_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    from odlens.sources.archives import archive_rows, unpack_archives
+    return archive_rows(unpack_archives(_archives(spark, data_dir), "Ticket"), "Ticket")
+
+
+def ingest_coupon_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    from odlens.sources.archives import archive_rows, unpack_archives
+    return archive_rows(unpack_archives(_archives(spark, data_dir), "Coupon"), "Coupon")
+
+
+def check_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    from odlens.sources.archives import check_period as check
+    return check(_archives(spark, data_dir))
+
+
+def late_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    from odlens.sources.archives import late_archives as late
+    return late(_archives(spark, data_dir))
