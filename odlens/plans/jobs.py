@@ -396,3 +396,32 @@ def check_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     from odlens.sources.archives import late_archives as late
     return late(_archives(spark, data_dir))
+
+
+# ---- quarter maintenance -----------------------------------------------------
+
+def quarter_stage_upsert(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Backfill a prepared stage quarter by quarter and return its content."""
+    from odlens.plans import maintenance as mt
+    from odlens.session import work_path
+    t, c = _inputs(spark, data_dir)
+    stage = stage_dir or work_path(spark, "stage")
+    mt.load_all_quarters(t, c, stage)
+    return mt.read_prepared_stage(spark, stage)
+
+
+def od_features_quarter_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None,
+                              **scope) -> DataFrame:
+    """Merge every quarter into a per-quarter market feature table and return it."""
+    from odlens.plans import maintenance as mt
+    from odlens.session import work_path
+    from odlens.sources.stages import quarters_of
+    t, c = _inputs(spark, data_dir)
+    table = table_dir or work_path(spark, "od-features")
+    for y, q in quarters_of(t):
+        mt.merge_quarter_features(t, c, table, y, q, _scope(**scope))
+    return mt.read_feature_table(spark, table)
+
+
+QUARTER_STAGE_UPSERT_SQL = PREPARE_TICKETS_SQL
+OD_FEATURES_QUARTER_MERGE_SQL = OD_FEATURES_BY_QUARTER_SQL
