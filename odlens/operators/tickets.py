@@ -64,8 +64,8 @@ def drop_incomplete_itineraries(tickets: DataFrame, coupons: DataFrame):
     Returns ``(tickets, coupons)``. Tickets without coupons stay.
     """
     bad = incomplete_keys(coupons)
-    return (tickets.join(bad, TICKET_KEY, "left_anti"),
-            coupons.join(bad, TICKET_KEY, "left_anti"))
+    return (tickets.join(bad, TICKET_KEY, "left_anti").select(*tickets.columns),
+            coupons.join(bad, TICKET_KEY, "left_anti").select(*coupons.columns))
 
 
 def clean_break(coupons: DataFrame, on_invalid: str = "error") -> DataFrame:
@@ -75,7 +75,8 @@ def clean_break(coupons: DataFrame, on_invalid: str = "error") -> DataFrame:
 
 def attach_trip_type(coupons: DataFrame, tickets: DataFrame) -> DataFrame:
     """Give each coupon its ticket's RoundTrip (inner join on the key)."""
-    return coupons.join(tickets.select(*TICKET_KEY, "RoundTrip"), TICKET_KEY, "inner")
+    return (coupons.join(tickets.select(*TICKET_KEY, "RoundTrip"), TICKET_KEY, "inner")
+            .select(*coupons.columns, "RoundTrip"))
 
 
 def origin_legs(coupons: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def keep_consistent_breaks(tickets: DataFrame, coupons: DataFrame):
     kept = (tickets.join(counts, TICKET_KEY, "left")
             .withColumn("BreakCnt", F.coalesce("BreakCnt", F.lit(0)))
             .where(consistent_breaks())
-            .drop("BreakCnt"))
+            .select(*tickets.columns))
     return kept, coupons.join(kept.select(*TICKET_KEY), TICKET_KEY, "left_semi")
 
 

@@ -120,7 +120,10 @@ def cluster_markets(features: DataFrame, k=None, seed: int = DEFAULT_SEED, n_ini
     points = market_points(features)
     model, _ = fit_market_model(points, k, seed, n_init, max_iter)
     labels = label_points(points, model).select("OD_ndir", "cluster_kmeans")
-    return features.join(labels, "OD_ndir", "inner"), model, points
+    indicators = [c for c in features.columns if c.startswith(INDICATOR_PREFIX)]
+    base = [c for c in features.columns if c not in indicators]
+    labelled = features.join(labels, "OD_ndir", "inner").select(*base, "cluster_kmeans", *indicators)
+    return labelled, model, points
 
 
 def cluster_summary(labelled_vectors: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def parse_scope_requests(requests: DataFrame) -> DataFrame:
     errors.append(error)
     reason = F.concat_ws("; ", *errors)
     ok = reason == ""
-    out = requests.select("request_id", "submitted_at",
+    out = requests.select("request_id", F.col("submitted_at").cast("timestamp").alias("submitted_at"),
                           F.when(ok, F.lit("ok")).otherwise(F.lit("rejected")).alias("status"),
                           F.when(ok, F.lit(None).cast("string")).otherwise(reason).alias("reason"),
                           *[F.when(ok, col).alias(name) for name, col in parsed.items()])

@@ -33,6 +33,7 @@ def archive_listing(archives: DataFrame) -> DataFrame:
     kind = F.regexp_extract("path", ARCHIVE_NAME, 1)
     return (archives.where(F.col("path").rlike(ARCHIVE_NAME))
             .withColumns({"kind": kind,
+                          "modificationTime": F.col("modificationTime").cast("timestamp"),
                           "file_year": F.regexp_extract("path", ARCHIVE_NAME, 2).cast("int"),
                           "file_quarter": F.regexp_extract("path", ARCHIVE_NAME, 3).cast("int")}))
 

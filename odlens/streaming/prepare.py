@@ -30,8 +30,10 @@ from odlens.operators.markets import market_features
 from odlens.plans.prepare import prepare_tickets
 from odlens.schemas import COUPON_SCHEMA, MARKET_FEATURE_COLUMNS, PREPARED_TICKET_COLUMNS, TICKET_SCHEMA
 
-TICKET_BUCKETS = 64
-MARKET_BUCKETS = 64
+# Itineraries and markets are hashed into buckets; a micro-batch recomputes only the
+# buckets it touches. More buckets mean less recomputation per small batch.
+TICKET_BUCKETS = 16
+MARKET_BUCKETS = 16
 LOG_SCHEMA = "part string, load_id string, empty boolean"
 
 
@@ -94,7 +96,10 @@ class IncrementalStore:
     def replace(self, df: DataFrame, parts: list, load_id: str) -> None:
         """Make ``df`` the whole content of ``parts`` (dicts of partition values)."""
         path = f"{self.root}/{self.name}/load={load_id}"
-        df.write.mode("overwrite").partitionBy(*self.part_cols).parquet(path)
+        # One writer per partition: without the shuffle every task would write a
+        # file into every partition it holds rows of.
+        (df.repartition(*self.part_cols).write.mode("overwrite").partitionBy(*self.part_cols)
+         .parquet(path))
         present = {self._part_name(r) for r in df.select(*self.part_cols).distinct().collect()}
         rows = [(self._part_name(p), load_id, self._part_name(p) not in present) for p in parts]
         if rows:
@@ -142,7 +147,8 @@ class IncrementalPreparation:
         for kind, schema in (("ticket", TICKET_SCHEMA), ("coupon", COUPON_SCHEMA)):
             rows = (batch.where(F.col("kind") == kind)
                     .select(F.from_json("payload", schema).alias("r"), "bucket").select("r.*", "bucket"))
-            (rows.write.mode("overwrite").partitionBy("Year", "Quarter", "bucket")
+            (rows.repartition("Year", "Quarter", "bucket").write.mode("overwrite")
+             .partitionBy("Year", "Quarter", "bucket")
              .parquet(f"{self.out}/raw/{kind}/batch={batch_id:012d}"))
         touched = batch.select("Year", "Quarter", "bucket").distinct().collect()
         batch.unpersist()
