@@ -135,27 +135,58 @@ def market_network_edges(prepared: DataFrame, group=None) -> DataFrame:
         (F.max(forward.cast("int")) + F.max((~forward).cast("int"))).cast("int").alias("directions"))
 
 
+MEAN_COLUMNS = ("Distance", "RoundTrip", "OnLine", "TkOpDistPropMatch")
+
+
+def market_fare_groups(prepared: DataFrame, group=None) -> DataFrame:
+    """Prepared tickets compressed to (group, market, carrier, fare per mile) groups.
+
+    Each group carries its ticket count, cabin and stop counts, and per-column
+    sums and non-null counts. Every market measure is a sum over these groups
+    and the median is a frequency-weighted percentile of their fares, so one
+    shuffle of this compact table serves both the measures and the carrier
+    shares. A market holding a large share of all tickets is spread over its
+    carriers and fare values here rather than landing on one task.
+    """
+    keys = _keys(group) + ["RPCarrier", "FarePerMile"]
+    sums = []
+    for c in MEAN_COLUMNS:
+        sums += [F.sum(F.col(c).cast("double")).alias(f"_s_{c}"), F.count(c).alias(f"_c_{c}")]
+    return _markets(prepared).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), *cabin_mix_aggs(), *stop_mix_aggs(), *sums)
+
+
 def market_features(prepared: DataFrame, group=None, pick: str = "most") -> DataFrame:
-    """All market measures in one aggregation, plus the top carrier.
+    """All market measures plus the top carrier, from one compressed aggregation.
 
     Columns: group columns, OD_ndir, the fourteen measures in model order and
-    TopCarrier. Cabin and stop shares, exact median and means share one hash
-    aggregation over the prepared tickets; the top carrier comes from the
-    small (market, carrier) count table and is joined on the market key, so
-    both sides are already partitioned by it.
+    TopCarrier. Shares are count ratios, FarePerMile the exact median (null
+    fares skipped), means skip nulls, and the top carrier follows
+    ``od_top_carrier``.
     """
+    if pick not in ("most", "least"):
+        raise ValueError("pick must be 'most' or 'least'")
     keys = _keys(group)
-    main = _markets(prepared).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"), *cabin_mix_aggs(), *stop_mix_aggs(),
-        F.median("FarePerMile").alias("FarePerMile"),
-        *[F.avg(F.col(c).cast("double")).alias(c)
-          for c in ("Distance", "RoundTrip", "OnLine", "TkOpDistPropMatch")])
-    top = od_top_carrier(prepared, group, pick)
+    fine = market_fare_groups(prepared, group)
+    counted = ["_Coach", "_First", "_Business", "_Unknown", "_Mixed", "_non", "_one", "_multi"]
+    sums = [F.sum(f"_s_{c}").alias(f"_s_{c}") for c in MEAN_COLUMNS] + \
+        [F.sum(f"_c_{c}").alias(f"_c_{c}") for c in MEAN_COLUMNS]
+    main = fine.groupBy(*keys).agg(
+        F.sum("_n").alias("_rows"), *[F.sum(c).alias(c) for c in counted], *sums,
+        F.percentile(F.col("FarePerMile"), F.lit(0.5), F.col("_n")).alias("FarePerMile"))
+    per_carrier = (fine.where(F.col("RPCarrier").isNotNull()).groupBy(*keys, "RPCarrier")
+                   .agg(F.sum("_n").alias("tickets")))
+    order = -F.col("tickets") if pick == "most" else F.col("tickets")
+    top = per_carrier.groupBy(*keys).agg(
+        F.min(F.struct(order.alias("o"), F.col("RPCarrier").alias("c"), F.col("tickets").alias("t"))).alias("_b"),
+        F.sum("tickets").alias("_total")).select(
+        *keys, F.col("_b.c").alias("TopCarrier"), (F.col("_b.t") / F.col("_total")).alias("share_TopRPCarrier"))
     r = F.col("_rows")
-    shares = {f"prop_{c}": F.col(f"_{c}") / r for c in ("Coach", "First", "Business", "Unknown", "Mixed")}
-    shares.update({"prop_nonstop": F.col("_non") / r, "prop_onestop": F.col("_one") / r,
-                   "prop_multistop": F.col("_multi") / r})
-    out = main.withColumns(shares).join(top, keys, "left")
+    measures = {f"prop_{c}": F.col(f"_{c}") / r for c in ("Coach", "First", "Business", "Unknown", "Mixed")}
+    measures.update({"prop_nonstop": F.col("_non") / r, "prop_onestop": F.col("_one") / r,
+                     "prop_multistop": F.col("_multi") / r})
+    measures.update({c: F.when(F.col(f"_c_{c}") > 0, F.col(f"_s_{c}") / F.col(f"_c_{c}")) for c in MEAN_COLUMNS})
+    out = main.withColumns(measures).join(top, keys, "left")
     return out.select(*keys, *MARKET_MEASURES, "TopCarrier")
 
 
