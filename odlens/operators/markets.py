@@ -8,8 +8,6 @@ requests at once. Each prepared row counts once, fan-out rows included.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -213,7 +211,3 @@ def one_hot_top_carrier(top: DataFrame, vocabulary=None) -> DataFrame:
     """OD_ndir plus one indicator per carrier that leads somewhere."""
     vocab = carrier_vocabulary(top) if vocabulary is None else list(vocabulary)
     return top.select(MARKET, *indicator_columns(vocab))
-
-
-def sum_columns(cols):
-    return reduce(lambda a, b: a + b, cols)

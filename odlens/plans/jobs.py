@@ -113,13 +113,23 @@ def ticket_cabin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- preparation -----------------------------------------------------------
 
-def prepare_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _prepared(spark, data_dir)
+def _prepare_run(spark: SparkSession, data_dir: str, out_dir: str | None, fail_on_violation: bool):
+    from odlens.session import work_path
+    t, c = _inputs(spark, data_dir)
+    return prep.prepare_and_write(t, c, out_dir or work_path(spark, "prepared"), fail_on_violation)
 
 
-def prepared_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
-    t, c = _inputs(spark, data_dir)
-    return prep.prepared_coupons(c, prep.prepare_tickets(t, c))
+def prepare_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    fail_on_violation: bool = False) -> DataFrame:
+    """Prepare, write both stages, run the checks; return the ticket stage as written."""
+    run = _prepare_run(spark, data_dir, out_dir, fail_on_violation)
+    return prep.read_prepared(spark, run["tickets_pp"])
+
+
+def prepared_coupons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The coupon stage written by the preparation run."""
+    run = _prepare_run(spark, data_dir, out_dir, False)
+    return prep.read_prepared_coupons(spark, run["coupons_pp"])
 
 
 def check_break_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +164,12 @@ def orphan_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_itineraries(t, c)
 
 
-def invalid_coupon_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.invalid_coupon_rows(read_coupons(spark, data_dir))
+def invalid_coupon_rows(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Failing coupon rows with their rules; the full rows are also written to a quarantine."""
+    from odlens.session import work_path
+    coupons = read_coupons(spark, data_dir)
+    quality.quarantine_invalid_coupons(coupons, quarantine_dir or work_path(spark, "coupon-quarantine"))
+    return quality.invalid_coupon_rows(coupons)
 
 
 # ---- scope filters ---------------------------------------------------------
@@ -237,8 +251,12 @@ def check_share_sum(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     return chk.check_share_sum(markets.od_cabin_mix(_in_scope(spark, data_dir, **scope)))
 
 
-def scoped_od_features(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    return feat.scoped_od_features(_prepared(spark, data_dir), _scope(**scope))
+def scoped_od_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       fail_on_violation: bool = False, **scope) -> DataFrame:
+    """Market features in scope, written as the market table after coverage and share checks."""
+    from odlens.session import work_path
+    return feat.scoped_features_run(_prepared(spark, data_dir), _scope(**scope),
+                                    out_dir or work_path(spark, "od-ndir"), fail_on_violation)
 
 
 def od_features_by_quarter(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
@@ -362,8 +380,13 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse(read_table(spark, data_dir, "scope_requests"))
 
 
-def parse_scope_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _requests(spark, data_dir)
+def parse_scope_requests(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Typed requests; rejected ones are also written to a quarantine with their reason."""
+    from odlens.plans.requests import quarantine_rejected
+    from odlens.session import work_path
+    parsed = _requests(spark, data_dir)
+    quarantine_rejected(parsed, quarantine_dir or work_path(spark, "request-quarantine"))
+    return parsed
 
 
 def od_features_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,14 +401,21 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "archives")
 
 
-def ingest_ticket_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    from odlens.sources.archives import archive_rows, unpack_archives
-    return archive_rows(unpack_archives(_archives(spark, data_dir), "Ticket"), "Ticket")
+def _ingest(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> DataFrame:
+    from odlens.sources.archives import ingest, read_ingested
+    from odlens.session import work_path
+    paths = ingest(_archives(spark, data_dir), kind, out_dir or work_path(spark, "raw"))
+    return read_ingested(spark, paths["rows"], kind)
+
 
+def ingest_ticket_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unpack ticket archives into the raw ticket table (and quarantine); return it as written."""
+    return _ingest(spark, data_dir, "Ticket", out_dir)
 
-def ingest_coupon_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    from odlens.sources.archives import archive_rows, unpack_archives
-    return archive_rows(unpack_archives(_archives(spark, data_dir), "Coupon"), "Coupon")
+
+def ingest_coupon_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unpack coupon archives into the raw coupon table (and quarantine); return it as written."""
+    return _ingest(spark, data_dir, "Coupon", out_dir)
 
 
 def check_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,5 +453,22 @@ def od_features_quarter_merge(spark: SparkSession, data_dir: str, table_dir: str
     return mt.read_feature_table(spark, table)
 
 
+CHECK_NOT_NULL_SQL = f"""
+WITH r AS ({tk.RESOLVE_TICKET_OD_SQL}),
+b AS ({tk.BREAK_COUNTS_SQL}),
+j AS (SELECT r.RoundTrip, b.BreakCnt FROM r LEFT JOIN b
+      ON b.Year = r.Year AND b.Quarter = r.Quarter AND b.ItinID = r.ItinID)
+SELECT 'BreakCnt_not_null' AS "check", CAST(count(*) FILTER (WHERE BreakCnt IS NULL) AS BIGINT) AS violations FROM j
+UNION ALL
+SELECT 'RoundTrip_not_null', CAST(count(*) FILTER (WHERE RoundTrip IS NULL) AS BIGINT) FROM j
+"""
+
+ONE_HOT_TOP_CARRIER_SQL = f"""
+SELECT t.OD_ndir, CAST(COALESCE(COLUMNS(p.* EXCLUDE (OD_ndir)), 0) AS INTEGER)
+FROM ({OD_TOP_CARRIER_SQL}) t
+LEFT JOIN (PIVOT (SELECT OD_ndir, 'TopCarrier_MktShare_' || TopCarrier AS name FROM ({OD_TOP_CARRIER_SQL}))
+           ON name USING count(*) GROUP BY OD_ndir) p ON p.OD_ndir = t.OD_ndir
+"""
+
 QUARTER_STAGE_UPSERT_SQL = PREPARE_TICKETS_SQL
 OD_FEATURES_QUARTER_MERGE_SQL = OD_FEATURES_BY_QUARTER_SQL

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odlens.operators.diagnostics import knee_of
-from odlens.operators.kmeans import (DEFAULT_SEED, FitResult, GroupedKMeans, distinct_vector_counts,
+from odlens.operators.kmeans import (DEFAULT_SEED, GroupedKMeans, distinct_vector_counts,
                                      nearest_center_expr, prepare_points)
 from odlens.operators.vectors import feature_columns, feature_vectors, standardize
 from odlens.schemas import INDICATOR_PREFIX, MARKET_MEASURES
@@ -98,10 +98,6 @@ def fit_market_model(points: MarketPoints, k=None, seed: int = DEFAULT_SEED, n_i
     return model, engine
 
 
-def fit_result_of(model: MarketModel) -> FitResult:
-    return FitResult((), model.k, model.centers, [], 0.0, 0, 0.0, True)
-
-
 def label_points(points: MarketPoints, model: MarketModel) -> DataFrame:
     """(OD_ndir, features, scaled, cluster_kmeans, distance) for every vector."""
     cluster, distance = nearest_center_expr("scaled", model.centers)

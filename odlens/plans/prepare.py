@@ -55,6 +55,17 @@ def prepared_coupons(coupons: DataFrame, prepared: DataFrame) -> DataFrame:
     return out.select(*PREPARED_COUPON_COLUMNS)
 
 
+def read_prepared(spark, path: str) -> DataFrame:
+    """A written ticket stage, columns in their documented order."""
+    return spark.read.parquet(path).select(
+        *[F.col(c).cast("int") if c in ("Year", "Quarter") else F.col(c) for c in PREPARED_TICKET_COLUMNS])
+
+
+def read_prepared_coupons(spark, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(
+        *[F.col(c).cast("int") if c in ("Year", "Quarter") else F.col(c) for c in PREPARED_COUPON_COLUMNS])
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by=("Year", "Quarter"),
                       mode: str = "overwrite") -> None:
     (df.write.mode(mode).partitionBy(*partition_by).parquet(path))

@@ -164,6 +164,13 @@ def ingest(archives: DataFrame, kind: str, out_dir: str) -> dict:
     return {"rows": rows_path, "quarantine": bad_path}
 
 
+def read_ingested(spark, path: str, kind: str) -> DataFrame:
+    """A written raw table, columns in their documented order."""
+    cols = ["path", "line_number", "file_year", "file_quarter"] + [n for n, _ in KINDS[kind]]
+    return spark.read.parquet(path).select(
+        *[F.col(c).cast("int") if c in ("Year", "Quarter") else F.col(c) for c in cols])
+
+
 def check_period(archives: DataFrame) -> DataFrame:
     """Per readable archive: data rows and rows whose Year/Quarter differ from its name."""
     out = None

@@ -49,6 +49,8 @@ PAIRS = {
     "scoped_od_features": jobs.SCOPED_OD_FEATURES_SQL,
     "od_features_by_quarter": jobs.OD_FEATURES_BY_QUARTER_SQL,
     "late_archives": archives.LATE_ARCHIVES_SQL,
+    "check_not_null": jobs.CHECK_NOT_NULL_SQL,
+    "one_hot_top_carrier": jobs.ONE_HOT_TOP_CARRIER_SQL,
 }
 
 
