@@ -108,9 +108,15 @@ def _group_rows(pdf: pd.DataFrame, base_cols):
         yield k, ids[idx], hashes[idx], mat
 
 
-def _sq_dists(mat: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    diff = mat[:, None, :] - centers[None, :, :]
-    return np.einsum("ijk,ijk->ij", diff, diff)
+def _sq_dists(mat: np.ndarray, centers: np.ndarray, budget: int = 1 << 22) -> np.ndarray:
+    """Exact squared distances (points x centres), in chunks of bounded memory."""
+    n, k = len(mat), len(centers)
+    out = np.empty((n, k), dtype=np.float64)
+    step = max(1, budget // max(1, k * mat.shape[1]))
+    for lo in range(0, n, step):
+        diff = mat[lo:lo + step, None, :] - centers[None, :, :]
+        out[lo:lo + step] = np.einsum("ijk,ijk->ij", diff, diff)
+    return out
 
 
 _PARTIAL_SCHEMA = T.StructType([
@@ -128,7 +134,7 @@ _SEED_SCHEMA = T.StructType([
 
 
 def _lloyd_partials(base_cols, bc):
-    """mapInPandas function: per-cluster partial means, costs and farthest points."""
+    """mapInPandas function: per-cluster partial means, costs, minimum ids and farthest points."""
     def run(batches):
         table = bc.value
         acc: dict = {}
@@ -138,24 +144,34 @@ def _lloyd_partials(base_cols, bc):
                     d2 = _sq_dists(mat, centers)
                     lab = np.argmin(d2, axis=1)
                     best = d2[np.arange(len(lab)), lab]
-                    for c in np.unique(lab):
-                        m = lab == c
+                    k = len(centers)
+                    counts = np.bincount(lab, minlength=k)
+                    sums = np.zeros((k, mat.shape[1]))
+                    np.add.at(sums, lab, mat)
+                    costs = np.bincount(lab, weights=best, minlength=k)
+                    if k > 32:
+                        frame = pd.DataFrame({"lab": lab, "best": best, "id": ids}).groupby("lab")
+                        min_ids, far = frame["id"].min(), frame["best"].idxmax()
+                    else:
+                        min_ids, far = {}, {}
+                        for c in np.nonzero(counts)[0]:
+                            m = lab == c
+                            min_ids[c] = min(ids[m])
+                            far[c] = int(np.argmax(np.where(m, best, -1.0)))
+                    for c in np.nonzero(counts)[0]:
                         key = (pid, int(c))
-                        s = mat[m].sum(axis=0)
-                        n = int(m.sum())
-                        cost = float(best[m].sum())
-                        mid = min(ids[m])
-                        j = int(np.argmax(np.where(m, best, -1.0)))
-                        if key in acc:
-                            a = acc[key]
-                            a[0] += n
-                            a[1] += s
-                            a[2] += cost
-                            a[3] = min(a[3], mid)
-                            if best[j] > a[4]:
-                                a[4], a[5], a[6] = float(best[j]), ids[j], mat[j]
-                        else:
-                            acc[key] = [n, s, cost, mid, float(best[j]), ids[j], mat[j]]
+                        j = int(far[c])
+                        cand = [int(counts[c]), sums[c], float(costs[c]), min_ids[c], float(best[j]), ids[j], mat[j]]
+                        a = acc.get(key)
+                        if a is None:
+                            acc[key] = cand
+                            continue
+                        a[0] += cand[0]
+                        a[1] = a[1] + cand[1]
+                        a[2] += cand[2]
+                        a[3] = min(a[3], cand[3])
+                        if cand[4] > a[4]:
+                            a[4], a[5], a[6] = cand[4], cand[5], cand[6]
         if acc:
             rows = [{"pid": k[0], "cluster": k[1], "cnt": v[0], "mean": (v[1] / v[0]).tolist(),
                      "cost": v[2], "min_id": v[3], "far_d2": v[4], "far_id": v[5],

@@ -100,7 +100,11 @@ class IncrementalStore:
         # file into every partition it holds rows of.
         (df.repartition(*self.part_cols).write.mode("overwrite").partitionBy(*self.part_cols)
          .parquet(path))
-        present = {self._part_name(r) for r in df.select(*self.part_cols).distinct().collect()}
+        try:
+            written = self.spark.read.parquet(path).select(*self.part_cols).distinct().collect()
+        except Exception:
+            written = []
+        present = {self._part_name(r) for r in written}
         rows = [(self._part_name(p), load_id, self._part_name(p) not in present) for p in parts]
         if rows:
             (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path))
@@ -159,29 +163,30 @@ class IncrementalPreparation:
         t = self._raw("ticket", TICKET_SCHEMA, parts)
         c = self._raw("coupon", COUPON_SCHEMA, parts)
         part_names = {self.prepared._part_name(p) for p in parts}
-        old_markets = []
+        old_buckets: set = set()
         if self.with_features:
-            old_markets = [r[0] for r in self.prepared.read(part_names).select("OD_ndir").distinct().collect()
-                           if r[0] is not None]
+            old_buckets = self._market_buckets(part_names)
         new = prepare_tickets(t, c).withColumn("bucket", _ticket_bucket())
         self.prepared.replace(new, parts, load_id)
         if self.with_features:
-            self._refresh_markets(part_names, old_markets, load_id)
+            self._refresh_markets(old_buckets | self._market_buckets(part_names), load_id)
 
-    def _refresh_markets(self, part_names: set, old_markets: list, load_id: str) -> None:
-        new_markets = [r[0] for r in self.prepared.read(part_names).select("OD_ndir").distinct().collect()
-                       if r[0] is not None]
-        touched = set(old_markets) | set(new_markets)
-        if not touched:
+    def _market_buckets(self, part_names: set) -> set:
+        """Market buckets present in some prepared partitions (at most MARKET_BUCKETS ids)."""
+        rows = (self.prepared.read(part_names).where(F.col("OD_ndir").isNotNull())
+                .select(_market_bucket().alias("b")).distinct().collect())
+        return {r["b"] for r in rows}
+
+    def _refresh_markets(self, bucket_ids: set, load_id: str) -> None:
+        """Recompute every market of the given buckets from the prepared store."""
+        if not bucket_ids:
             return
-        buckets = self.spark.createDataFrame([(m,) for m in sorted(touched)], "OD_ndir string").select(
-            _market_bucket().alias("market_bucket")).distinct()
-        bucket_ids = [r[0] for r in buckets.collect()]
+        ids = sorted(bucket_ids)
         prepared = self.prepared.read().withColumn("market_bucket", _market_bucket()).where(
-            F.col("market_bucket").isin(bucket_ids))
+            F.col("market_bucket").isin(ids))
         feats = (market_features(prepared, group=["market_bucket"])
                  .select(*MARKET_FEATURE_COLUMNS, "market_bucket"))
-        self.markets.replace(feats, [{"market_bucket": b} for b in bucket_ids], load_id)
+        self.markets.replace(feats, [{"market_bucket": b} for b in ids], load_id)
 
     def prepared_rows(self) -> DataFrame:
         return self.prepared.read().select(*PREPARED_TICKET_COLUMNS)
