@@ -199,3 +199,34 @@ def label_with_model(features: DataFrame, model: MarketModel, keep=("OD_ndir",))
         *keep, scale_expr("_v", means, devs).alias("_s"))
     cluster, distance = nearest_center_expr("_s", model.centers)
     return scaled.select(*keep, cluster.alias("cluster_kmeans"), distance.alias("distance"))
+
+
+def elbow_table(spark: SparkSession, model: MarketModel) -> DataFrame:
+    """(k, cost, fit_seconds) of the sweep that chose the model's k."""
+    rows = [(int(k), float(c), float(s)) for k, (c, s) in sorted(model.elbow.items())]
+    return spark.createDataFrame(rows, "k int, cost double, fit_seconds double")
+
+
+def run_model(features: DataFrame, out_dir: str, k=None, seed: int = DEFAULT_SEED, n_init: int = 1,
+              max_iter: int = 300) -> dict:
+    """The model step end to end: fit, label, and write every output of the run.
+
+    Writes under ``out_dir``: the labelled markets and the cluster summary as
+    CSV folders for the chosen k, the model (scaling statistics, feature names
+    including the carrier vocabulary, centroids) under ``models/k=K``, the
+    elbow curve when k was chosen by it, and the markets left out for null
+    features. Returns the labelled markets, the model and the written paths.
+    """
+    from odlens.operators.vectors import null_feature_markets
+    from odlens.sources.results import write_results
+    spark = features.sparkSession
+    labelled, model, points = cluster_markets(features, k, seed, n_init, max_iter)
+    summary = cluster_summary(label_points(points, model))
+    paths = write_results(labelled, summary, out_dir, model.k)
+    paths["model"] = save_model(spark, model, f"{out_dir}/models")
+    if model.elbow:
+        paths["elbow"] = f"{out_dir}/elbow_curve"
+        elbow_table(spark, model).coalesce(1).write.mode("overwrite").parquet(paths["elbow"])
+    paths["left_out"] = f"{out_dir}/left_out_markets"
+    null_feature_markets(features, points.names).write.mode("overwrite").parquet(paths["left_out"])
+    return {"labelled": labelled, "model": model, "paths": paths}

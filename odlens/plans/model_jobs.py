@@ -35,9 +35,14 @@ def _labelled(spark, data_dir, k=None, **scope):
     return mdl.label_points(points, model), model, points, features
 
 
-def feature_vectors(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
+def feature_vectors(spark: SparkSession, data_dir: str, report_dir: str | None = None, **scope) -> DataFrame:
+    """Feature vectors of the markets; markets with a null feature are written to a report."""
     from odlens.operators.vectors import feature_vectors as vectors
-    return vectors(_features(spark, data_dir, **scope))
+    from odlens.operators.vectors import null_feature_markets
+    from odlens.session import materialize
+    features = materialize(_features(spark, data_dir, **scope))
+    null_feature_markets(features).write.mode("overwrite").parquet(report_dir or work_path(spark, "left-out"))
+    return vectors(features)
 
 
 def standardize(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
@@ -63,14 +68,21 @@ def cluster_labels(spark: SparkSession, data_dir: str, k: int = mdl.DEFAULT_K, *
 
 
 def cluster_markets(spark: SparkSession, data_dir: str, k=None, seed: int = DEFAULT_SEED,
-                    n_init: int = 1, **scope) -> DataFrame:
-    labelled, _, _ = mdl.cluster_markets(_features(spark, data_dir, **scope), k, seed, n_init)
-    return labelled
-
-
-def cluster_summary(spark: SparkSession, data_dir: str, k=None, **scope) -> DataFrame:
-    labelled, _, _, _ = _labelled(spark, data_dir, k, **scope)
-    return mdl.cluster_summary(labelled)
+                    n_init: int = 1, out_dir: str | None = None, **scope) -> DataFrame:
+    """Cluster the markets and write the run's outputs (labels, summary, model, elbow curve)."""
+    run = mdl.run_model(_features(spark, data_dir, **scope), out_dir or work_path(spark, "model-run"),
+                        k, seed, n_init)
+    return run["labelled"]
+
+
+def cluster_summary(spark: SparkSession, data_dir: str, k=None, out_dir: str | None = None,
+                    **scope) -> DataFrame:
+    """Per-cluster counts and feature means, also written as this k's summary CSV."""
+    from odlens.sources.results import results_paths, write_csv
+    labelled, model, _, _ = _labelled(spark, data_dir, k, **scope)
+    summary = mdl.cluster_summary(labelled)
+    write_csv(summary, results_paths(out_dir or work_path(spark, "model-run"), model.k)["summary"])
+    return summary
 
 
 def elbow_curve(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, **scope) -> DataFrame:

@@ -32,12 +32,16 @@ def _typed_from_text(text_df: DataFrame, columns) -> DataFrame:
 
     Integers are read through a decimal so that values written like ``1.00``
     are accepted; identifiers go straight to bigint to keep all 64 bits.
+    Columns the file lacks are null.
     """
     out = []
+    present = set(text_df.columns)
     for name, dtype in columns:
         c = F.col(f"`{name}`")
         tname = dtype.simpleString()
-        if tname == "int":
+        if name not in present:
+            expr = F.lit(None).cast(dtype)
+        elif tname == "int":
             expr = F.expr(f"try_cast(try_cast(`{name}` AS DECIMAL(38, 6)) AS INT)")
         elif tname == "bigint":
             expr = F.coalesce(
