@@ -52,19 +52,32 @@ def set_checkpoint_location(spark: SparkSession, path: str) -> None:
     spark.sparkContext.setCheckpointDir(path)
 
 
+def ensure_checkpoint_location(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when none is configured, a fresh one is set.
+
+    Clusters should configure ``spark.checkpoint.dir`` on shared storage; the
+    fallback is a new local folder, which only suits single-machine sessions.
+    """
+    loc = checkpoint_location(spark)
+    if loc:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(loc)
+        return loc
+    import tempfile
+    import warnings
+    loc = tempfile.mkdtemp(prefix="odlens-checkpoints-")
+    warnings.warn(f"{CHECKPOINT_CONF} is not set; using {loc}, which only suits a single machine")
+    set_checkpoint_location(spark, loc)
+    return loc
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint location for a written stage.
 
     Each call returns a new, unique location so concurrent or repeated runs
     never collide; nothing outside it is touched.
     """
-    base = checkpoint_location(spark)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write intermediate "
-            "tables need a shared folder")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(base)
+    base = ensure_checkpoint_location(spark)
     return f"{base.rstrip('/')}/odlens-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
