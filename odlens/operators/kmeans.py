@@ -333,11 +333,14 @@ class GroupedKMeans:
     def __init__(self, points: DataFrame, base_cols=(), seed: int = DEFAULT_SEED,
                  max_iter: int = 300, tol: float = 0.0):
         self.base_cols = list(base_cols)
-        parallelism = points.sparkSession.sparkContext.defaultParallelism
-        if points.rdd.getNumPartitions() > 4 * parallelism:
-            points = points.coalesce(4 * parallelism)
         # Every iteration rereads the points: keep them in executor memory (the
-        # lineage behind them is already cut, so a lost block is cheap to rebuild).
+        # lineage behind them is already cut, so a lost block is cheap to rebuild),
+        # spread over up to one partition per core with at least ~2,000 points each.
+        parallelism = points.sparkSession.sparkContext.defaultParallelism
+        n = points.count()
+        target = max(1, min(parallelism, n // 2000 + 1))
+        if points.rdd.getNumPartitions() != target:
+            points = points.repartition(target)
         self.points = points.persist()
         self.seed = seed
         self.max_iter = max_iter
