@@ -25,7 +25,6 @@ from odlens.session import ship_package
 # File names of staged archives: kind, year and quarter of the export.
 ARCHIVE_NAME = r"Origin_and_Destination_Survey_DB1B(Ticket|Coupon)_([0-9]{4})_([0-9]+)\.zip$"
 KINDS = {"Ticket": TICKET_COLUMNS, "Coupon": COUPON_COLUMNS}
-BATCH_ROWS = 65536
 
 
 def archive_listing(archives: DataFrame) -> DataFrame:
