@@ -72,3 +72,27 @@ def test_approximate_median_rank_bound(spark, sf0001):
             continue
         ranks = [i + 1 for i, x in enumerate(vals) if x == v]
         assert ranks and min(abs(r - math.ceil(n / 2)) for r in ranks) <= 0.001 * n + 1
+
+
+def test_per_request_clusterings_follow_the_laws(spark, sf0001):
+    from odlens.plans import requests as rq
+    from odlens.session import materialize
+    from odlens.sources.tables import read_table
+    parsed = materialize(rq.parse_scope_requests(read_table(spark, sf0001, "scope_requests")))
+    features = materialize(rq.od_features_per_request(jobs._prepared(spark, sf0001), parsed))
+    labels, fits = rq.cluster_markets_per_request(features, parsed)
+    given = {r.request_id: r.n_clusters for r in parsed.where("status = 'ok'").collect()}
+    by_request: dict = {}
+    for r in labels.collect():
+        by_request.setdefault(r.request_id, []).append(r)
+    assert by_request, "some request has markets"
+    for rid, rows in by_request.items():
+        k = rows[0].k_used
+        assert all(r.k_used == k for r in rows)
+        if given.get(rid) is not None:
+            assert k <= given[rid]
+        assert sorted({r.cluster_kmeans for r in rows}) == list(range(k))
+        first = {}
+        for r in sorted(rows, key=lambda r: r.OD_ndir.encode("utf-8")):
+            first.setdefault(r.cluster_kmeans, r.OD_ndir)
+        assert [first[c] for c in range(k)] == sorted(first.values(), key=lambda s: s.encode("utf-8"))
