@@ -132,17 +132,24 @@ def prepared_coupons(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return prep.read_prepared_coupons(spark, run["coupons_pp"])
 
 
-def check_break_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chk.check_break_domain(read_coupons(spark, data_dir))
+def _checked(result: DataFrame, fail_on_violation: bool, columns=("violations",)) -> DataFrame:
+    """Return a check table, failing first when asked and any count is positive."""
+    if fail_on_violation:
+        chk.raise_on(result, columns)
+    return result
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_break_domain(spark: SparkSession, data_dir: str, fail_on_violation: bool = False) -> DataFrame:
+    return _checked(chk.check_break_domain(read_coupons(spark, data_dir)), fail_on_violation)
+
+
+def check_not_null(spark: SparkSession, data_dir: str, fail_on_violation: bool = False) -> DataFrame:
     t, c = _inputs(spark, data_dir)
-    return chk.check_not_null(t, c)
+    return _checked(chk.check_not_null(t, c), fail_on_violation)
 
 
-def check_cabin_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chk.check_cabin_partition(_prepared(spark, data_dir))
+def check_cabin_partition(spark: SparkSession, data_dir: str, fail_on_violation: bool = False) -> DataFrame:
+    return _checked(chk.check_cabin_partition(_prepared(spark, data_dir)), fail_on_violation)
 
 
 def dropped_itinerary_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -243,12 +250,15 @@ def market_network_edges(spark: SparkSession, data_dir: str, **scope) -> DataFra
     return markets.market_network_edges(_in_scope(spark, data_dir, **scope))
 
 
-def check_od_coverage(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    return chk.check_od_coverage(_in_scope(spark, data_dir, **scope))
+def check_od_coverage(spark: SparkSession, data_dir: str, fail_on_violation: bool = False,
+                      **scope) -> DataFrame:
+    return _checked(chk.check_od_coverage(_in_scope(spark, data_dir, **scope)), fail_on_violation,
+                    ("missing", "extra"))
 
 
-def check_share_sum(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    return chk.check_share_sum(markets.od_cabin_mix(_in_scope(spark, data_dir, **scope)))
+def check_share_sum(spark: SparkSession, data_dir: str, fail_on_violation: bool = False, **scope) -> DataFrame:
+    return _checked(chk.check_share_sum(markets.od_cabin_mix(_in_scope(spark, data_dir, **scope))),
+                    fail_on_violation)
 
 
 def scoped_od_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -418,9 +428,9 @@ def ingest_coupon_archives(spark: SparkSession, data_dir: str, out_dir: str | No
     return _ingest(spark, data_dir, "Coupon", out_dir)
 
 
-def check_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_period(spark: SparkSession, data_dir: str, fail_on_violation: bool = False) -> DataFrame:
     from odlens.sources.archives import check_period as check
-    return check(_archives(spark, data_dir))
+    return _checked(check(_archives(spark, data_dir)), fail_on_violation)
 
 
 def late_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,3 +107,10 @@ def test_features_per_request_equal_single_scope_runs(spark, sf0001, prepared):
     c = sorted(tuple(r) for r in per.where(F.col("request_id") == 12).drop("request_id").collect())
     d = sorted(tuple(r) for r in scoped_market_rows(prepared, Scope(distance_min=1000)).collect())
     assert c == d
+
+
+def test_checks_can_fail_the_run(spark, sf0001):
+    from odlens.operators.checks import CheckFailed
+    assert jobs.check_cabin_partition(spark, sf0001, fail_on_violation=True).first().violations == 0
+    with pytest.raises(CheckFailed):
+        jobs.check_period(spark, sf0001, fail_on_violation=True)
