@@ -406,9 +406,12 @@ class GroupedKMeans:
             pts, w = cands[p.pid], weights.get(p.pid, np.ones(len(cands[p.pid])))
             keep = w > 0
             rng = np.random.default_rng([self.seed, p.pid])
-            p.centers = local_kmeans_pp(pts[keep], w[keep].astype(float), p.k, rng)
-            p.centers = np.unique(p.centers, axis=0) if len(p.centers) < p.k else p.centers
-            p.k = min(p.k, len(p.centers))
+            centers = local_kmeans_pp(pts[keep], w[keep].astype(float), p.k, rng)
+            if len(centers) < p.k:
+                # Too few candidates: repeat the last centre; the repeats end up
+                # empty and are re-seeded with far points during the iterations.
+                centers = np.vstack([centers] + [centers[-1:]] * (p.k - len(centers)))
+            p.centers = centers
 
     def _seed_sequential(self, problems: list[Problem], steps: int | None = None) -> None:
         max_k = max(p.k for p in problems) if steps is None else steps

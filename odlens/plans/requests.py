@@ -172,6 +172,7 @@ def cluster_markets_per_request(features: DataFrame, parsed: DataFrame, seed: in
     final_specs = [((rid,), k) for rid, k in k_used.items() if ((rid,), k) not in sweep]
     fits = dict(engine.fit(final_specs)) if final_specs else {}
     chosen = {rid: (sweep.get(((rid,), k)) or fits[((rid,), k)]) for rid, k in k_used.items()}
+    k_used = {rid: f.k for rid, f in chosen.items()}
     labels = engine.assign({(rid,): [(k_used[rid], f.centers)] for rid, f in chosen.items()},
                            tag_col="k_used")
     labels = labels.select("request_id", F.col("_id").alias("OD_ndir"), F.col("k_used").cast("int"),

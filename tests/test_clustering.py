@@ -110,3 +110,16 @@ def test_pca_axes_are_sign_normalised(spark):
         assert pc[np.argmax(np.abs(pc[:, j])), j] > 0
     out = diag.cluster_map_2d(df)
     assert out.where("kind = 'centre'").count() == 2 and out.where("kind = 'market'").count() == 50
+
+
+def test_large_k_uses_parallel_seeding_and_reaches_a_fixed_point(spark):
+    rng = np.random.default_rng(11)
+    pts = rng.normal(size=(300, 3))
+    df = spark.createDataFrame([(f"m{i:03d}", [float(v) for v in p]) for i, p in enumerate(pts)],
+                               "OD_ndir string, scaled array<double>")
+    res = _fit(df, 25)
+    assert res.k == 25 and sum(res.sizes) == 300 and min(res.sizes) > 0
+    d2 = ((pts[:, None, :] - res.centers[None, :, :]) ** 2).sum(axis=2)
+    lab = d2.argmin(axis=1)
+    means = np.vstack([pts[lab == c].mean(axis=0) for c in range(res.k)])
+    assert np.allclose(means, res.centers, rtol=1e-6, atol=1e-9)
