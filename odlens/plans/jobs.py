@@ -24,13 +24,15 @@ def _inputs(spark: SparkSession, data_dir: str):
     return read_tickets(spark, data_dir), read_coupons(spark, data_dir)
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepared_tickets_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared tickets of a table folder, as a lazy plan (nothing written)."""
     t, c = _inputs(spark, data_dir)
     return prep.prepare_tickets(t, c)
 
 
-def _scope(states=None, airports=None, carriers=None, distance_min=None, distance_max=None,
-           roundtrip=None, match="exact") -> Scope:
+def scope_of(states=None, airports=None, carriers=None, distance_min=None, distance_max=None,
+             roundtrip=None, match="exact") -> Scope:
+    """A scope from the keyword options the jobs accept."""
     return Scope(states=states, airports=airports, carriers=carriers, distance_min=distance_min,
                  distance_max=distance_max, roundtrip=roundtrip, match=match)
 
@@ -149,7 +151,7 @@ def check_not_null(spark: SparkSession, data_dir: str, fail_on_violation: bool =
 
 
 def check_cabin_partition(spark: SparkSession, data_dir: str, fail_on_violation: bool = False) -> DataFrame:
-    return _checked(chk.check_cabin_partition(_prepared(spark, data_dir)), fail_on_violation)
+    return _checked(chk.check_cabin_partition(prepared_tickets_in(spark, data_dir)), fail_on_violation)
 
 
 def dropped_itinerary_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,30 +184,30 @@ def invalid_coupon_rows(spark: SparkSession, data_dir: str, quarantine_dir: str
 # ---- scope filters ---------------------------------------------------------
 
 def filter_state(spark: SparkSession, data_dir: str, states=None, match: str = "exact") -> DataFrame:
-    return apply_scope(_prepared(spark, data_dir), _scope(states=states, match=match))
+    return apply_scope(prepared_tickets_in(spark, data_dir), scope_of(states=states, match=match))
 
 
 def filter_airport(spark: SparkSession, data_dir: str, airports=None, match: str = "exact") -> DataFrame:
-    return apply_scope(_prepared(spark, data_dir), _scope(airports=airports, match=match))
+    return apply_scope(prepared_tickets_in(spark, data_dir), scope_of(airports=airports, match=match))
 
 
 def filter_carrier(spark: SparkSession, data_dir: str, carriers=None, match: str = "exact") -> DataFrame:
-    return apply_scope(_prepared(spark, data_dir), _scope(carriers=carriers, match=match))
+    return apply_scope(prepared_tickets_in(spark, data_dir), scope_of(carriers=carriers, match=match))
 
 
 def filter_distance(spark: SparkSession, data_dir: str, distance_min=None, distance_max=None) -> DataFrame:
-    return apply_scope(_prepared(spark, data_dir),
-                       _scope(distance_min=distance_min, distance_max=distance_max))
+    return apply_scope(prepared_tickets_in(spark, data_dir),
+                       scope_of(distance_min=distance_min, distance_max=distance_max))
 
 
 def filter_roundtrip(spark: SparkSession, data_dir: str, roundtrip=None) -> DataFrame:
-    return apply_scope(_prepared(spark, data_dir), _scope(roundtrip=roundtrip))
+    return apply_scope(prepared_tickets_in(spark, data_dir), scope_of(roundtrip=roundtrip))
 
 
 # ---- market roll-ups -------------------------------------------------------
 
 def _in_scope(spark, data_dir, **scope):
-    return apply_scope(_prepared(spark, data_dir), _scope(**scope))
+    return apply_scope(prepared_tickets_in(spark, data_dir), scope_of(**scope))
 
 
 def distinct_ods(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
@@ -265,12 +267,12 @@ def scoped_od_features(spark: SparkSession, data_dir: str, out_dir: str | None =
                        fail_on_violation: bool = False, **scope) -> DataFrame:
     """Market features in scope, written as the market table after coverage and share checks."""
     from odlens.session import work_path
-    return feat.scoped_features_run(_prepared(spark, data_dir), _scope(**scope),
+    return feat.scoped_features_run(prepared_tickets_in(spark, data_dir), scope_of(**scope),
                                     out_dir or work_path(spark, "od-ndir"), fail_on_violation)
 
 
 def od_features_by_quarter(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    return feat.od_features_by_quarter(_prepared(spark, data_dir), _scope(**scope))
+    return feat.od_features_by_quarter(prepared_tickets_in(spark, data_dir), scope_of(**scope))
 
 
 # ---- SQL statements of the same results, used to test the plans above ------
@@ -384,7 +386,8 @@ LEFT JOIN (PIVOT (SELECT OD_ndir, 'TopCarrier_MktShare_' || TopCarrier AS name
 
 # ---- scope requests ----------------------------------------------------------
 
-def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def parsed_requests_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed scope requests of a table folder (nothing written)."""
     from odlens.plans.requests import parse_scope_requests as parse
     from odlens.sources.tables import read_table
     return parse(read_table(spark, data_dir, "scope_requests"))
@@ -394,14 +397,14 @@ def parse_scope_requests(spark: SparkSession, data_dir: str, quarantine_dir: str
     """Typed requests; rejected ones are also written to a quarantine with their reason."""
     from odlens.plans.requests import quarantine_rejected
     from odlens.session import work_path
-    parsed = _requests(spark, data_dir)
+    parsed = parsed_requests_in(spark, data_dir)
     quarantine_rejected(parsed, quarantine_dir or work_path(spark, "request-quarantine"))
     return parsed
 
 
 def od_features_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     from odlens.plans.requests import od_features_per_request as per_request
-    return per_request(_prepared(spark, data_dir), _requests(spark, data_dir))
+    return per_request(prepared_tickets_in(spark, data_dir), parsed_requests_in(spark, data_dir))
 
 
 # ---- staged archives ---------------------------------------------------------
@@ -459,7 +462,7 @@ def od_features_quarter_merge(spark: SparkSession, data_dir: str, table_dir: str
     t, c = _inputs(spark, data_dir)
     table = table_dir or work_path(spark, "od-features")
     for y, q in quarters_of(t):
-        mt.merge_quarter_features(t, c, table, y, q, _scope(**scope))
+        mt.merge_quarter_features(t, c, table, y, q, scope_of(**scope))
     return mt.read_feature_table(spark, table)
 
 

@@ -14,13 +14,13 @@ from odlens.operators import diagnostics as diag
 from odlens.operators.kmeans import DEFAULT_SEED
 from odlens.plans import features as feat
 from odlens.plans import model as mdl
-from odlens.plans.jobs import _prepared, _scope
+from odlens.plans.jobs import prepared_tickets_in, scope_of
 from odlens.session import work_path
 from odlens.sources import results as res
 
 
 def _features(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
-    return feat.scoped_od_features(_prepared(spark, data_dir), _scope(**scope))
+    return feat.scoped_od_features(prepared_tickets_in(spark, data_dir), scope_of(**scope))
 
 
 def _fitted(spark, data_dir, k=None, seed=DEFAULT_SEED, n_init=1, **scope):
@@ -134,7 +134,7 @@ def label_with_saved_model(spark: SparkSession, data_dir: str, k=None, model_dir
     _, _, model = _fitted(spark, data_dir, k, **scope)
     path = mdl.save_model(spark, model, model_dir or work_path(spark, "models"))
     saved = mdl.load_model(spark, path)
-    by_quarter = feat.od_features_by_quarter(_prepared(spark, data_dir), _scope(**scope))
+    by_quarter = feat.od_features_by_quarter(prepared_tickets_in(spark, data_dir), scope_of(**scope))
     if year is not None:
         by_quarter = by_quarter.where(F.col("Year") == year)
     if quarter is not None:
@@ -156,10 +156,10 @@ def cluster_markets_per_request(spark: SparkSession, data_dir: str, seed: int =
                                 out_dir: str | None = None) -> DataFrame:
     """k, cluster labels and (written) summaries and models of every accepted request."""
     from odlens.plans import requests as rq
-    from odlens.plans.jobs import _requests
+    from odlens.plans.jobs import parsed_requests_in
     from odlens.session import materialize
-    parsed = materialize(_requests(spark, data_dir))
-    features = materialize(rq.od_features_per_request(_prepared(spark, data_dir), parsed))
+    parsed = materialize(parsed_requests_in(spark, data_dir))
+    features = materialize(rq.od_features_per_request(prepared_tickets_in(spark, data_dir), parsed))
     labels, fits = rq.cluster_markets_per_request(features, parsed, seed)
     labels = materialize(labels)
     out = out_dir or work_path(spark, "requests")

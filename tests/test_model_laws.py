@@ -18,7 +18,7 @@ from odlens.plans.features import scoped_od_features
 
 @pytest.fixture(scope="module")
 def fitted(spark, sf0001):
-    features = scoped_od_features(jobs._prepared(spark, sf0001))
+    features = scoped_od_features(jobs.prepared_tickets_in(spark, sf0001))
     points = mdl.market_points(features)
     model, _ = mdl.fit_market_model(points, k=None)
     return features, points, model
@@ -59,7 +59,7 @@ def test_cluster_markets_is_independent_of_row_order(spark, fitted):
 
 
 def test_approximate_median_rank_bound(spark, sf0001):
-    prepared = jobs._prepared(spark, sf0001)
+    prepared = jobs.prepared_tickets_in(spark, sf0001)
     approx = {r.OD_ndir: (r.priced_tickets, r.FarePerMile_approx) for r in od_median_fare_approx(prepared).collect()}
     values: dict = {}
     for r in prepared.where("OD_ndir IS NOT NULL AND FarePerMile IS NOT NULL").select("OD_ndir", "FarePerMile").collect():
@@ -79,7 +79,7 @@ def test_per_request_clusterings_follow_the_laws(spark, sf0001):
     from odlens.session import materialize
     from odlens.sources.tables import read_table
     parsed = materialize(rq.parse_scope_requests(read_table(spark, sf0001, "scope_requests")))
-    features = materialize(rq.od_features_per_request(jobs._prepared(spark, sf0001), parsed))
+    features = materialize(rq.od_features_per_request(jobs.prepared_tickets_in(spark, sf0001), parsed))
     labels, fits = rq.cluster_markets_per_request(features, parsed)
     given = {r.request_id: r.n_clusters for r in parsed.where("status = 'ok'").collect()}
     by_request: dict = {}
