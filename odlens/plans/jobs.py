@@ -254,8 +254,10 @@ def market_network_edges(spark: SparkSession, data_dir: str, **scope) -> DataFra
 
 def check_od_coverage(spark: SparkSession, data_dir: str, fail_on_violation: bool = False,
                       **scope) -> DataFrame:
-    return _checked(chk.check_od_coverage(_in_scope(spark, data_dir, **scope)), fail_on_violation,
-                    ("missing", "extra"))
+    from odlens.session import materialize
+    # Four aggregates read the tickets in scope: prepare them once.
+    in_scope = materialize(_in_scope(spark, data_dir, **scope))
+    return _checked(chk.check_od_coverage(in_scope), fail_on_violation, ("missing", "extra"))
 
 
 def check_share_sum(spark: SparkSession, data_dir: str, fail_on_violation: bool = False, **scope) -> DataFrame:
