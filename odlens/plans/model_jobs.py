@@ -131,10 +131,14 @@ def label_with_saved_model(spark: SparkSession, data_dir: str, k=None, model_dir
 
     ``year``/``quarter`` choose one period; without them every quarter is labelled.
     """
-    _, _, model = _fitted(spark, data_dir, k, **scope)
+    from odlens.session import materialize
+    # The fit and the per-quarter features both read the prepared tickets: prepare once.
+    prepared = materialize(prepared_tickets_in(spark, data_dir))
+    features = feat.scoped_od_features(prepared, scope_of(**scope))
+    model, _ = mdl.fit_market_model(mdl.market_points(features), k)
     path = mdl.save_model(spark, model, model_dir or work_path(spark, "models"))
     saved = mdl.load_model(spark, path)
-    by_quarter = feat.od_features_by_quarter(prepared_tickets_in(spark, data_dir), scope_of(**scope))
+    by_quarter = feat.od_features_by_quarter(prepared, scope_of(**scope))
     if year is not None:
         by_quarter = by_quarter.where(F.col("Year") == year)
     if quarter is not None:
