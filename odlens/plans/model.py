@@ -230,3 +230,23 @@ def run_model(features: DataFrame, out_dir: str, k=None, seed: int = DEFAULT_SEE
     paths["left_out"] = f"{out_dir}/left_out_markets"
     null_feature_markets(features, points.names).write.mode("overwrite").parquet(paths["left_out"])
     return {"labelled": labelled, "model": model, "paths": paths}
+
+
+def model_labelled_points(features: DataFrame, model: MarketModel) -> DataFrame:
+    """(OD_ndir, features, scaled, cluster_kmeans, distance) under a saved model.
+
+    Vectors follow the model's feature names and are scaled with its own
+    statistics, so diagnostics of a saved model need no refit.
+    """
+    from odlens.operators.vectors import scale_expr
+    vec = model_feature_vector(features, model)
+    no_null = F.lit(True)
+    for n in (n for n in model.feature_names if n in MARKET_MEASURES):
+        no_null = no_null & F.col(n).isNotNull()
+    means = F.array(*[F.lit(float(v)) for v in model.means])
+    devs = F.array(*[F.lit(float(v or 0.0)) for v in model.deviations])
+    scaled = (features.where(no_null).select("OD_ndir", vec.alias("features"))
+              .withColumn("scaled", scale_expr("features", means, devs)))
+    cluster, distance = nearest_center_expr("scaled", model.centers)
+    return scaled.select("OD_ndir", "features", "scaled", cluster.alias("cluster_kmeans"),
+                         distance.alias("distance"))

@@ -30,7 +30,13 @@ def _fitted(spark, data_dir, k=None, seed=DEFAULT_SEED, n_init=1, **scope):
     return features, points, model
 
 
-def _labelled(spark, data_dir, k=None, **scope):
+def _labelled(spark, data_dir, k=None, model_path: str | None = None, **scope):
+    """Labelled market points: from a fresh fit, or from a saved model when given."""
+    if model_path:
+        from odlens.session import materialize
+        features = _features(spark, data_dir, **scope)
+        model = mdl.load_model(spark, model_path)
+        return materialize(mdl.model_labelled_points(features, model)), model, None, features
     features, points, model = _fitted(spark, data_dir, k, **scope)
     return mdl.label_points(points, model), model, points, features
 
@@ -76,10 +82,10 @@ def cluster_markets(spark: SparkSession, data_dir: str, k=None, seed: int = DEFA
 
 
 def cluster_summary(spark: SparkSession, data_dir: str, k=None, out_dir: str | None = None,
-                    **scope) -> DataFrame:
+                    model_path: str | None = None, **scope) -> DataFrame:
     """Per-cluster counts and feature means, also written as this k's summary CSV."""
     from odlens.sources.results import results_paths, write_csv
-    labelled, model, _, _ = _labelled(spark, data_dir, k, **scope)
+    labelled, model, _, _ = _labelled(spark, data_dir, k, model_path, **scope)
     summary = mdl.cluster_summary(labelled)
     write_csv(summary, results_paths(out_dir or work_path(spark, "model-run"), model.k)["summary"])
     return summary
@@ -97,23 +103,27 @@ def elbow_k(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     return diag.elbow_knee(elbow_curve(spark, data_dir, **scope))
 
 
-def silhouette(spark: SparkSession, data_dir: str, k=None, **scope) -> DataFrame:
-    labelled, _, _, _ = _labelled(spark, data_dir, k, **scope)
+def silhouette(spark: SparkSession, data_dir: str, k=None, model_path: str | None = None,
+               **scope) -> DataFrame:
+    labelled, _, _, _ = _labelled(spark, data_dir, k, model_path, **scope)
     return diag.silhouette(labelled)
 
 
-def silhouette_squared(spark: SparkSession, data_dir: str, k=None, **scope) -> DataFrame:
-    labelled, _, _, _ = _labelled(spark, data_dir, k, **scope)
+def silhouette_squared(spark: SparkSession, data_dir: str, k=None, model_path: str | None = None,
+                       **scope) -> DataFrame:
+    labelled, _, _, _ = _labelled(spark, data_dir, k, model_path, **scope)
     return diag.silhouette_squared(labelled)
 
 
-def intercluster_distances(spark: SparkSession, data_dir: str, k=None, **scope) -> DataFrame:
-    labelled, _, _, _ = _labelled(spark, data_dir, k, **scope)
+def intercluster_distances(spark: SparkSession, data_dir: str, k=None, model_path: str | None = None,
+                           **scope) -> DataFrame:
+    labelled, _, _, _ = _labelled(spark, data_dir, k, model_path, **scope)
     return diag.intercluster_distances(labelled)
 
 
-def cluster_map_2d(spark: SparkSession, data_dir: str, k=None, **scope) -> DataFrame:
-    labelled, _, _, _ = _labelled(spark, data_dir, k, **scope)
+def cluster_map_2d(spark: SparkSession, data_dir: str, k=None, model_path: str | None = None,
+                   **scope) -> DataFrame:
+    labelled, _, _, _ = _labelled(spark, data_dir, k, model_path, **scope)
     return diag.cluster_map_2d(labelled)
 
 

@@ -96,3 +96,12 @@ def test_per_request_clusterings_follow_the_laws(spark, sf0001):
         for r in sorted(rows, key=lambda r: r.OD_ndir.encode("utf-8")):
             first.setdefault(r.cluster_kmeans, r.OD_ndir)
         assert [first[c] for c in range(k)] == sorted(first.values(), key=lambda s: s.encode("utf-8"))
+
+
+def test_diagnostics_from_a_saved_model_match_the_fresh_fit(spark, sf0001, scratch_dir):
+    from odlens.plans import model_jobs
+    fresh = model_jobs.silhouette_squared(spark, sf0001, k=4).first()
+    model_jobs.kmeans_fit(spark, sf0001, k=4, model_dir=f"{scratch_dir}/saved-for-diagnostics")
+    saved = model_jobs.silhouette_squared(spark, sf0001, model_path=f"{scratch_dir}/saved-for-diagnostics/k=4").first()
+    assert (saved.clusters, saved.markets) == (fresh.clusters, fresh.markets)
+    assert abs(saved.silhouette_sq - fresh.silhouette_sq) < 1e-9
