@@ -64,6 +64,7 @@ class IncrementalStore:
     def __init__(self, spark: SparkSession, root: str, name: str, part_cols: list[str], schema: str):
         self.spark, self.root, self.name = spark, root.rstrip("/"), name
         self.part_cols, self.schema = part_cols, schema
+        self._latest = None
 
     @property
     def log_path(self) -> str:
@@ -73,12 +74,16 @@ class IncrementalStore:
         return "/".join(f"{c}={row[c]}" for c in self.part_cols)
 
     def latest(self) -> dict:
+        """Latest committed load per partition; read once, then kept until the next commit."""
+        if self._latest is not None:
+            return self._latest
         try:
             log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
             rows = log.groupBy("part").agg(F.max(F.struct("load_id", "empty")).alias("m")).collect()
         except Exception:
             return {}
-        return {r["part"]: (r["m"]["load_id"], r["m"]["empty"]) for r in rows}
+        self._latest = {r["part"]: (r["m"]["load_id"], r["m"]["empty"]) for r in rows}
+        return self._latest
 
     def read(self, parts: set | None = None) -> DataFrame:
         """Current content, optionally of some partitions only (by partition path name)."""
@@ -108,6 +113,7 @@ class IncrementalStore:
         rows = [(self._part_name(p), load_id, self._part_name(p) not in present) for p in parts]
         if rows:
             (self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path))
+        self._latest = None
 
 
 def _prepared_schema() -> str:
