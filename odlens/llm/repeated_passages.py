@@ -8,7 +8,9 @@ smallest hash. Equal strings have the same anchor, so no match is missed.
 
 1. Anchored suffixes are range-partitioned by their leading bytes, with splitters
    from a sample, and sorted bucket by bucket, first by the leading word and only
-   among equals by the next. Heads that occur in one document only are dropped.
+   among equals by what follows. A string reaches at least ``SIDE`` bytes beyond its
+   anchor's head on one side, so an anchor whose surroundings no other document
+   shares, neither ahead nor behind, is dropped.
 2. Around the anchors left, the strings themselves go to the buckets of their heads
    and are matched in full, by a 64-bit hash, against the smallest id that has them.
 3. Matched strings are cut out of their documents.
@@ -36,6 +38,7 @@ from pyspark.sql import functions as F
 
 MIN_BYTES, HEAD = 50, 16
 SPAN = MIN_BYTES - HEAD + 1
+SIDE = (MIN_BYTES - HEAD) // 2
 CHUNK, FLUSH = 1 << 20, 12 << 20
 PLACE = np.uint64((1 << 21) - 1)
 SAMPLE_DOCS, LAST = 500, (1 << 63) - 1
@@ -88,9 +91,16 @@ def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return starts[first], np.diff(np.append(first, len(starts))), anchor[first] - starts[first]
 
 
-def leading_words(text: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The ``HEAD`` bytes at each place as two numbers that sort like the bytes."""
-    return np.ascontiguousarray(text[at[:, None] + np.arange(HEAD)]).view(">u8").astype(np.uint64)
+def surroundings(text: np.ndarray, start: np.ndarray, count: np.ndarray, lead: np.ndarray) -> np.ndarray:
+    """Three numbers per anchor: its first 8 bytes, which sort like the bytes, and hashes of its
+    head with the ``SIDE`` bytes ahead and behind, or 0 where none of its strings reaches so far."""
+    at = start + lead
+    word = np.ascontiguousarray(text[at[:, None] + np.arange(8)]).view(">u8").astype(np.uint64).ravel()
+    wide = np.append(rolling_hash(text, HEAD + SIDE) >> np.uint64(32), np.uint64(0)) | np.uint64(1)
+    last = len(wide) - 1
+    ahead = np.where(lead - count + 1 <= SIDE, wide[np.minimum(at, last)], np.uint64(0))
+    behind = np.where(lead >= SIDE, wide[np.maximum(at - SIDE, 0)], np.uint64(0))
+    return np.stack([word, ahead, behind], 1)
 
 
 def multikey_sort(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,15 +146,15 @@ def _segments(texts: list[bytes]) -> Iterator[list[tuple[int, int, bytes]]]:
 
 
 def anchored_suffixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of every run of strings with one anchor: leading words, document, and place (see ``_place``)."""
-    words, docs, places = [np.zeros((0, 2), np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    """Of every run of strings with one anchor: surroundings, document, and place (see ``_place``)."""
+    words, docs, places = [np.zeros((0, 3), np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for group in _segments(texts):
         text = np.frombuffer(b"".join(g[2] for g in group), np.uint8)
         ends = np.cumsum([len(g[2]) for g in group])
         start, count, lead = anchors(text, ends)
         own = np.searchsorted(ends, start, "right")
         shift = np.array([g[1] for g in group]) - ends + [len(g[2]) for g in group]
-        words.append(leading_words(text, start + lead))
+        words.append(surroundings(text, start, count, lead))
         docs.append(np.array([g[0] for g in group])[own])
         places.append(_place(start + shift[own], count, lead))
     return np.concatenate(words), np.concatenate(docs), np.concatenate(places)
@@ -179,63 +189,75 @@ def _dealt(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, byte
         yield int(bucket[order[a]]), _pack(*(c[order[a:b]] for c in columns))
 
 
-def _differ(group: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """For rows sorted by class: whether the row's class has more than one document order."""
-    if not len(group):
-        return np.zeros(0, bool)
-    first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-    return (np.minimum.reduceat(order, first) != np.maximum.reduceat(order, first))[group]
+def _told_apart(words: np.ndarray, side: int, rank: np.ndarray, sure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each anchor shares its first bytes and one side with another document, and one anchor of each such class.
+
+    Classes with an anchor that is ``sure`` to be shared count as shared.
+    """
+    order, group = multikey_sort(words[:, [0, side]])
+    shared, one = np.zeros(len(words), bool), np.zeros(0, np.int64)
+    if len(words):
+        first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+        ranks = rank[order]
+        differ = (np.minimum.reduceat(ranks, first) != np.maximum.reduceat(ranks, first)) | np.logical_or.reduceat(sure[order], first)
+        differ &= words[order[first], side] != 0
+        shared[order], one = differ[group], order[first[differ]]
+    return shared, one
 
 
 def shared_anchors(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
-    """(row, place) of the anchors whose heads occur in more than one document."""
+    """(place_of, anchor) of the anchors, numbered within their text, that another document may share."""
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _batches(frames):
-            words, doc, place = anchored_suffixes(batch["text"].tolist())
-            order, group = multikey_sort(words)
-            words, doc, place = words[order], doc[order], place[order]
-            rank, row = batch["place_of"].to_numpy()[doc], batch["row"].to_numpy()[doc]
-            known = _differ(group, rank)
-            first = np.append(True, group[1:] != group[:-1])[:len(group)]
-            sent = ~known | first
-            bucket = np.searchsorted(splitters, words[:, 0], "right")
-            rows = list(_dealt(bucket[sent], words[sent, 0], words[sent, 1], rank[sent], row[sent],
-                               np.where(known, -1, place)[sent]))
-            rows += _dealt(-1 - (row[known] & 255), row[known], place[known])
+            words, doc, _ = anchored_suffixes(batch["text"].tolist())
+            rank = batch["place_of"].to_numpy()[doc]
+            number = np.arange(len(doc)) - np.searchsorted(doc, doc)
+            sides = [_told_apart(words, side, rank, np.zeros(len(doc), bool)) for side in (1, 2)]
+            known = sides[0][0] | sides[1][0]
+            asked = np.flatnonzero(~known)
+            chosen = np.concatenate([asked, sides[0][1], sides[1][1]])
+            sent, number_sent = words[chosen], np.where(np.arange(len(chosen)) < len(asked), number[chosen], -1)
+            sent[len(asked):len(asked) + len(sides[0][1]), 2] = 0
+            sent[len(asked) + len(sides[0][1]):, 1] = 0
+            order = np.argsort(sent[:, 0])
+            sent, chosen, number_sent = sent[order], chosen[order], number_sent[order]
+            rows = list(_dealt(np.searchsorted(splitters, sent[:, 0], "right"), *sent.T, rank[chosen], number_sent))
+            rows += _dealt(-1 - (rank[known] & 255), rank[known], number[known])
             yield pd.DataFrame(rows, columns=["bucket", "data"])
 
     def match(key: tuple, blobs: pd.DataFrame) -> pd.DataFrame:
         if key[0] < 0:
-            row, place = (np.concatenate(c) for c in zip(*(_unpack(b, 2) for b in blobs["data"])))
-            return pd.DataFrame({"row": row, "place": place})
-        first, second, rank, row, place = (np.concatenate(c) for c in zip(*(_unpack(b, 5) for b in blobs["data"])))
-        order, group = multikey_sort(np.stack([first, second], 1).view(np.uint64))
-        rank, row, place = rank[order], row[order], place[order]
-        told = np.bincount(group, place < 0)[group] > 0
-        found = (told | _differ(group, rank)) & (place >= 0)
-        return pd.DataFrame({"row": row[found], "place": place[found]})
+            rank, number = (np.concatenate(c) for c in zip(*(_unpack(b, 2) for b in blobs["data"])))
+            return pd.DataFrame({"place_of": rank, "anchor": number})
+        *words, rank, number = (np.concatenate(c) for c in zip(*(_unpack(b, 5) for b in blobs["data"])))
+        words = np.stack(words, 1).view(np.uint64)
+        found = (_told_apart(words, 1, rank, number < 0)[0] | _told_apart(words, 2, rank, number < 0)[0]) & (number >= 0)
+        return pd.DataFrame({"place_of": rank[found], "anchor": number[found]})
 
-    return docs.mapInPandas(send, BLOB).groupBy("bucket").applyInPandas(match, "row long, place long")
+    return docs.mapInPandas(send, BLOB).groupBy("bucket").applyInPandas(match, "place_of long, anchor long")
 
 
 def repeated_spans(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
-    """(row, start, end) of the byte ranges that documents with smaller ids hold already.
+    """(row, place_of, start, end) of the byte ranges that documents with smaller ids hold already.
 
-    ``docs`` has the ``places`` of its shared anchors beside row, place_of and text.
+    ``docs`` has the numbers of its shared ``anchors`` beside row, place_of and text.
     """
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _batches(frames):
             seen, strings, sent, known = {}, [], [], []
-            for row, rank, text, places in zip(batch["row"], batch["place_of"], batch["text"], batch["places"]):
-                for place in np.unique(places).tolist():
+            _, doc, place_at = anchored_suffixes(batch["text"].tolist())
+            edges = np.searchsorted(doc, np.arange(len(batch) + 1))
+            for k, (row, rank, text, shared) in enumerate(zip(batch["row"], batch["place_of"], batch["text"], batch["anchors"])):
+                own = place_at[edges[k]:edges[k + 1]]
+                for place in own[[a for a in np.unique(shared) if a < len(own)]].tolist():
                     start = place >> 16
                     end = start + (place >> 8 & 255) + MIN_BYTES - 1
                     string = text[start:end]
                     if seen.setdefault(string, rank) < rank:
-                        known.append((row, start, end))
+                        known.append((row, rank, start, end))
                     else:
                         strings.append(string)
-                        sent.append((int.from_bytes(string[place & 255:][:8], "big"), row, rank, start))
+                        sent.append((int.from_bytes(string[place & 255:(place & 255) + 8], "big"), row, rank, start))
             heads = np.array([s[0] for s in sent], np.uint64)
             bucket = np.searchsorted(splitters, heads, "right")
             order = np.argsort(bucket, kind="stable")
@@ -246,14 +268,14 @@ def repeated_spans(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
                 meta = np.array([(*sent[i][1:], len(strings[i])) for i in own], np.int64)
                 body = zstandard.ZstdCompressor(level=1).compress(b"".join(strings[i] for i in own))
                 rows.append((int(bucket[own[0]]), _pack(*meta.T), body))
-            spans = np.array(known, np.int64).reshape(-1, 3)
+            spans = np.array(known, np.int64).reshape(-1, 4)
             rows += ((k, data, b"") for k, data in _dealt(-1 - (spans[:, 0] & 255), *spans.T))
             yield pd.DataFrame(rows, columns=["bucket", "data", "strings"])
 
     def match(key: tuple, blobs: pd.DataFrame) -> pd.DataFrame:
-        names = ["row", "start", "end"]
+        names = ["row", "place_of", "start", "end"]
         if key[0] < 0:
-            return pd.DataFrame(np.concatenate([np.stack(_unpack(b, 3), 1) for b in blobs["data"]]), columns=names)
+            return pd.DataFrame(np.concatenate([np.stack(_unpack(b, 4), 1) for b in blobs["data"]]), columns=names)
         row, rank, start, size = (np.concatenate(c) for c in zip(*(_unpack(b, 4) for b in blobs["data"])))
         text = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, blobs["strings"])), np.uint8)
         count = size - MIN_BYTES + 1
@@ -268,9 +290,9 @@ def repeated_spans(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
         owner, shift = owner[cut], shift[cut]
         new = np.append(True, (owner[1:] != owner[:-1]) | (shift[1:] != shift[:-1] + 1))[:len(owner)]
         old = np.append(new[1:], True)[:len(owner)]
-        return pd.DataFrame(np.stack([row[owner[new]], start[owner[new]] + shift[new], start[owner[old]] + shift[old] + MIN_BYTES], 1), columns=names)
+        return pd.DataFrame(np.stack([row[owner[new]], rank[owner[new]], start[owner[new]] + shift[new], start[owner[old]] + shift[old] + MIN_BYTES], 1), columns=names)
 
-    return docs.mapInPandas(send, f"{BLOB}, strings binary").groupBy("bucket").applyInPandas(match, "row long, start long, end long")
+    return docs.mapInPandas(send, f"{BLOB}, strings binary").groupBy("bucket").applyInPandas(match, "row long, place_of long, start long, end long")
 
 
 def leading_splitters(docs: DataFrame, buckets: int) -> np.ndarray:
@@ -282,15 +304,16 @@ def leading_splitters(docs: DataFrame, buckets: int) -> np.ndarray:
     return np.unique(words[np.linspace(0, len(words), buckets, endpoint=False, dtype=int)[1:]]) if len(words) else words
 
 
-def _cut_out(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+def _cut_out(texts: pd.Series, row: pd.Series, rows_cut: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
     rows = []
-    for text, start, end in zip(texts, starts, ends):
+    for text, own, of, start, end in zip(texts, row, rows_cut, starts, ends):
         text, kept, at, removed, spans = text.encode(), [], 0, 0, 0
-        if start is not None and len(start):
-            order = np.argsort(start, kind="stable")
-            reach = np.maximum.accumulate(np.asarray(end)[order])
-            first = np.flatnonzero(np.append(True, np.asarray(start)[order][1:] > reach[:-1]))
-            for a, b in zip(np.asarray(start)[order][first].tolist(), reach[np.append(first[1:], len(order)) - 1].tolist()):
+        mine = np.flatnonzero(np.asarray(of) == own) if of is not None else ()
+        if len(mine):
+            order = mine[np.argsort(start[mine], kind="stable")]
+            start, reach = start[order], np.maximum.accumulate(end[order])
+            first = np.flatnonzero(np.append(True, start[1:] > reach[:-1]))
+            for a, b in zip(start[first].tolist(), reach[np.append(first[1:], len(order)) - 1].tolist()):
                 kept.append(text[at:a])
                 at, removed, spans = b, removed + b - a, spans + 1
         rows.append((len(text), removed, spans, b"".join([*kept, text[at:]])))
@@ -300,17 +323,16 @@ def _cut_out(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFra
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with a struct column ``cut``: n_bytes, n_removed, n_spans, kept (the remaining bytes)."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.withColumn("__row", F.xxhash64(id_col, text_col)).repartition(parts, "__row")
-    rank = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("place_of")
-    slim = dealt.select(F.col("__row").alias("row"), rank, F.coalesce(text_col, F.lit("")).alias("text"))
-    splitters = leading_splitters(docs.select(F.xxhash64(id_col, text_col).alias("row"), F.coalesce(text_col, F.lit("")).alias("text")), 8 * parts)
-    places = shared_anchors(slim, splitters).groupBy("row").agg(F.collect_list("place").alias("places"))
-    spans = repeated_spans(slim.join(places.hint("shuffle_hash"), "row"), splitters)
-    cuts = (spans.groupBy(F.col("row").alias("__row"))
-            .agg(F.collect_list("start").alias("__starts"), F.collect_list("end").alias("__ends")))
+    dealt = docs.withColumn("__rank", F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))).repartition(parts, "__rank")
+    row, text = F.xxhash64(id_col, text_col), F.coalesce(text_col, F.lit(""))
+    slim = dealt.select(row.alias("row"), F.col("__rank").alias("place_of"), text.alias("text"))
+    splitters = leading_splitters(docs.select(row.alias("row"), text.alias("text")), 8 * parts)
+    anchors_of = shared_anchors(slim, splitters).groupBy("place_of").agg(F.collect_list("anchor").alias("anchors"))
+    spans = repeated_spans(slim.join(anchors_of.hint("shuffle_hash"), "place_of"), splitters)
+    cuts = spans.groupBy(F.col("place_of").alias("__rank")).agg(*[F.collect_list(c).alias(f"__{c}") for c in ("row", "start", "end")])
     cut_out = F.pandas_udf(_cut_out, "n_bytes long, n_removed long, n_spans long, kept binary")
-    return (dealt.join(cuts.hint("shuffle_hash"), "__row", "left")
-            .withColumn("cut", cut_out(F.coalesce(text_col, F.lit("")), "__starts", "__ends")).drop("__row", "__starts", "__ends"))
+    return (dealt.join(cuts.hint("shuffle_hash"), "__rank", "left")
+            .withColumn("cut", cut_out(text, row, "__row", "__start", "__end")).drop("__rank", "__row", "__start", "__end"))
 
 
 def readable(kept: Column) -> Column:
