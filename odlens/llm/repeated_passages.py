@@ -222,7 +222,7 @@ def shared_anchors(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
             order = np.argsort(sent[:, 0])
             sent, chosen, number_sent = sent[order], chosen[order], number_sent[order]
             rows = list(_dealt(np.searchsorted(splitters, sent[:, 0], "right"), *sent.T, rank[chosen], number_sent))
-            rows += _dealt(-1 - (rank[known] & 255), rank[known], number[known])
+            rows += _dealt(-1 - (rank[known] & 63), rank[known], number[known])
             yield pd.DataFrame(rows, columns=["bucket", "data"])
 
     def match(key: tuple, blobs: pd.DataFrame) -> pd.DataFrame:
@@ -269,7 +269,7 @@ def repeated_spans(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
                 body = zstandard.ZstdCompressor(level=1).compress(b"".join(strings[i] for i in own))
                 rows.append((int(bucket[own[0]]), _pack(*meta.T), body))
             spans = np.array(known, np.int64).reshape(-1, 4)
-            rows += ((k, data, b"") for k, data in _dealt(-1 - (spans[:, 0] & 255), *spans.T))
+            rows += ((k, data, b"") for k, data in _dealt(-1 - (spans[:, 0] & 63), *spans.T))
             yield pd.DataFrame(rows, columns=["bucket", "data", "strings"])
 
     def match(key: tuple, blobs: pd.DataFrame) -> pd.DataFrame:
@@ -326,7 +326,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     dealt = docs.withColumn("__rank", F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))).repartition(parts, "__rank")
     row, text = F.xxhash64(id_col, text_col), F.coalesce(text_col, F.lit(""))
     slim = dealt.select(row.alias("row"), F.col("__rank").alias("place_of"), text.alias("text"))
-    splitters = leading_splitters(docs.select(row.alias("row"), text.alias("text")), 8 * parts)
+    splitters = leading_splitters(docs.select(row.alias("row"), text.alias("text")), 2 * parts)
     anchors_of = shared_anchors(slim, splitters).groupBy("place_of").agg(F.collect_list("anchor").alias("anchors"))
     spans = repeated_spans(slim.join(anchors_of.hint("shuffle_hash"), "place_of"), splitters)
     cuts = spans.groupBy(F.col("place_of").alias("__rank")).agg(*[F.collect_list(c).alias(f"__{c}") for c in ("row", "start", "end")])
