@@ -2,8 +2,8 @@
 
 A record is: payload length (8 bytes), masked checksum of those bytes (4), the
 payload, masked checksum of the payload (4), and a closing line feed; integers
-are little-endian. The payload is the document id (8 bytes, signed) and the ids
-(4 bytes each, unsigned). Files sort by name in ascending document order.
+are little-endian. The payload is the document id (8 bytes, signed), the width of
+an id (1 byte) and the ids (unsigned, 2 bytes each if all of them fit, else 4). Files sort by name in ascending document order.
 
 Spark's own text writer lays the framed bytes down, so records reach any store
 that Spark can write, and a task that is lost or run twice leaves one copy. The
@@ -39,14 +39,16 @@ def masked_checksum(data: bytes) -> int:
 
 
 def framed(doc_id: int, ids: bytes) -> bytes:
-    """A record without its closing line feed, which the text writer adds."""
-    payload = struct.pack("<q", doc_id) + ids
+    """A record of 4-byte ids without its closing line feed, which the text writer adds."""
+    numbers = np.frombuffer(ids, "<u4")
+    short = numbers.max(initial=0) < 1 << 16
+    payload = struct.pack("<qB", doc_id, 2 if short else 4) + (numbers.astype("<u2").tobytes() if short else ids)
     size = struct.pack("<Q", len(payload))
     return b"".join((size, struct.pack("<I", masked_checksum(size)), payload, struct.pack("<I", masked_checksum(payload))))
 
 
 def record_at(data: bytes, at: int) -> tuple[int, bytes, int]:
-    """Document id, ids and end of the record at ``at``; fails on damaged bytes."""
+    """Document id, ids (4 bytes each) and end of the record at ``at``; fails on damaged bytes."""
     size, check = struct.unpack_from("<QI", data, at)
     if masked_checksum(data[at:at + 8]) != check:
         raise ValueError(f"damaged record length at byte {at}")
@@ -54,7 +56,8 @@ def record_at(data: bytes, at: int) -> tuple[int, bytes, int]:
     payload = data[at + HEAD:end]
     if len(payload) != size or data[end:end + TAIL] != struct.pack("<I", masked_checksum(payload)) + b"\n":
         raise ValueError(f"damaged record at byte {at}")
-    return struct.unpack_from("<q", payload)[0], payload[8:], end + TAIL
+    doc_id, width = struct.unpack_from("<qB", payload)
+    return doc_id, np.frombuffer(payload, f"<u{width}", offset=9).astype("<u4").tobytes(), end + TAIL
 
 
 def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1,
