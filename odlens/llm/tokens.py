@@ -16,7 +16,7 @@ from functools import lru_cache
 SPACE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 _UNITS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Texts without any of these have single blanks and line feeds only, which are faster to cut at.
-_UNEVEN = (*(c for c in SPACE if c not in " \n"), "  ", " \n", "\n ", "\n\n", "\0")
+_UNEVEN = (*(c for c in SPACE if c not in " \n"), "  ", " \n", "\n ", "\n\n", *"\0\x1c\x1d\x1e\x1f")
 #: A Latin word after at most one white space and before at most one punctuation mark. Split patterns
 #: cut it in these places only, so the tokenizer's model can encode the word directly.
 _PLAIN = re.compile("([ \n]?)([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([,.;:!?]?)")
@@ -55,11 +55,12 @@ class TextEncoder(dict):
             self[unit] = ids
         return ids
 
-    @staticmethod
-    def units(text: str) -> list[str]:
-        """The text cut before every run of white space."""
+    def units(self, text: str) -> list[str]:
+        """The text cut before every run of white space, or at it if the tokenizer ignores white space."""
         if any(map(text.__contains__, _UNEVEN)):
             return _UNITS.findall(text)
+        if not self.space:
+            return text.split()
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
