@@ -103,7 +103,8 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                           for t in texts])
 
     sample = labelled_sample(docs.where(F.col(lang_col).isNotNull()), per_language, id_col, lang_col)
-    rows = sample.select(F.col(lang_col).alias("lang"), features(text_col).alias("f")).where("f is not null").collect()
+    rows = sample.select(F.col(lang_col).alias("lang"), features(text_col).alias("f")).collect()
+    rows = [r for r in rows if r["f"] is not None]  # here, as a filter would run the function twice
     rows.sort(key=lambda r: (r["lang"], r["f"]))
     counts = np.zeros((len(rows), FEATURES), np.int32)
     for row, r in zip(counts, rows):

@@ -20,7 +20,7 @@ _UNEVEN = (*(c for c in SPACE if c not in " \n"), "  ", " \n", "\n ", "\n\n", *"
 #: A Latin word after at most one white space and before at most one punctuation mark. Split patterns
 #: cut it in these places only, so the tokenizer's model can encode the word directly.
 _PLAIN = re.compile("([ \n]?)([A-Za-zÀ-ÖØ-öø-įı-ɏ]+)([,.;:!?]?)")
-KEPT_UNITS = 600_000
+KEPT_UNITS = 400_000
 LONGEST_KEPT = 64
 
 
