@@ -84,10 +84,13 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = 15, seed: int = 7) -> np.
 
 
 def labelled_sample(docs: DataFrame, per_language: int, id_col: str, lang_col: str) -> DataFrame:
-    """About ``per_language`` rows of every language, or all if there are fewer, by a hash of the id."""
+    """About ``per_language`` rows of every language, or all if there are fewer, by a hash of the id.
+
+    The table that is broadcast has one row per language.
+    """
     totals = docs.groupBy(lang_col).count().select(F.col(lang_col).alias("__lang"), F.col("count").alias("__rows"))
     share = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit("sample")), 11) / float(1 << 53)
-    return docs.join(totals, docs[lang_col] == F.col("__lang")).where(share * F.col("__rows") < per_language)
+    return docs.join(F.broadcast(totals), docs[lang_col] == F.col("__lang")).where(share * F.col("__rows") < per_language)
 
 
 def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",

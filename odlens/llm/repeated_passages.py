@@ -33,7 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_BYTES, HEAD = 50, 16
@@ -320,8 +320,11 @@ def _cut_out(texts: pd.Series, row: pd.Series, rows_cut: pd.Series, starts: pd.S
     return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``cut``: n_bytes, n_removed, n_spans, kept (the remaining bytes)."""
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", as_text: bool = False) -> DataFrame:
+    """``docs`` with a struct column ``cut``: n_bytes, n_removed, n_spans, kept (the remaining bytes).
+
+    ``as_text`` turns ``kept`` into text, without characters of which a cut left only a part.
+    """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = docs.withColumn("__rank", F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))).repartition(parts, "__rank")
     row, text = F.xxhash64(id_col, text_col), F.coalesce(text_col, F.lit(""))
@@ -330,14 +333,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     anchors_of = shared_anchors(slim, splitters).groupBy("place_of").agg(F.collect_list("anchor").alias("anchors"))
     spans = repeated_spans(slim.join(anchors_of.hint("shuffle_hash"), "place_of"), splitters)
     cuts = spans.groupBy(F.col("place_of").alias("__rank")).agg(*[F.collect_list(c).alias(f"__{c}") for c in ("row", "start", "end")])
-    cut_out = F.pandas_udf(_cut_out, "n_bytes long, n_removed long, n_spans long, kept binary")
+    def finished(texts: pd.Series, row: pd.Series, rows_cut: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        found = _cut_out(texts, row, rows_cut, starts, ends)
+        return found.assign(kept=[b.decode(errors="ignore") for b in found["kept"]]) if as_text else found
+
+    cut_out = F.pandas_udf(finished, f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}")
     return (dealt.join(cuts.hint("shuffle_hash"), "__rank", "left")
             .withColumn("cut", cut_out(text, row, "__row", "__start", "__end")).drop("__rank", "__row", "__start", "__end"))
-
-
-def readable(kept: Column) -> Column:
-    """Remaining bytes as text, without characters of which a cut left only a part."""
-    def decoded(kept: pd.Series) -> pd.Series:
-        return pd.Series([b.decode(errors="ignore") for b in kept])
-
-    return F.pandas_udf(decoded, "string")(kept)
