@@ -29,9 +29,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages of earlier documents; a text with nothing left goes."""
-    cut = repeated_passages.without_repeats(docs)
+    cut = repeated_passages.without_repeats(docs, as_text=True)
     whole = F.col("cut.n_removed") == 0
-    text = F.when(whole, F.col("text")).otherwise(repeated_passages.readable(F.col("cut.kept")))
+    text = F.when(whole, F.col("text")).otherwise(F.col("cut.kept"))
     size = F.when(whole, F.col("n_chars")).otherwise(F.length("text").cast("long"))
     return (cut.where(whole | (F.col("cut.n_removed") < F.col("cut.n_bytes")))
             .withColumn("text", text).withColumn("n_chars", size).select(*docs.columns))
