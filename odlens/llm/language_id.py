@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from odlens.llm.storage import small_batches
+
 UNKNOWN = "und"
 FEATURES = 1 << 13
 SIZE_CLASSES = 32
@@ -100,6 +102,7 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``slack``: how far past the farthest labelled text of a size, as a share of the
     way to distance 1, a text may still lie.
     """
+    small_batches(docs.sparkSession)
     @F.pandas_udf("array<int>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([None if (c := ngram_counts(t)) is None else np.stack([i := np.flatnonzero(c), c[i]]).ravel().astype(np.int32)

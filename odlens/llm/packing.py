@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from odlens.llm.storage import stored
+from odlens.llm.storage import small_batches, stored
 from odlens.llm.tokens import encoder
 
 SALTS = 1024
@@ -164,6 +164,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int
     ids (little-endian unsigned 32-bit). Only documents longer than ``capacity`` are
     cut; their first piece takes the remainder. A null text is an empty one.
     """
+    small_batches(docs.sparkSession)
     kind = "array<struct<piece:int,start:bigint,length:bigint,ids:binary>>"
 
     @F.pandas_udf(kind)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odlens.llm.storage import stored
+from odlens.llm.storage import small_batches, stored
 from odlens.llm.words import words_of
 
 SYMBOLS = "#*$%&|<>"
@@ -113,6 +113,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
 def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      threshold: float = 0.5) -> DataFrame:
     """Statistics, base check, posterior and verdict of every document."""
+    small_batches(docs.sparkSession)
     spark = docs.sparkSession
     rules = rule_votes()
     stats = docs.select(F.col(id_col).alias("doc_id"), F.pandas_udf(stats_of, STATS)(text_col).alias("s")).select("doc_id", "s.*")

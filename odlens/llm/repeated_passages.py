@@ -36,6 +36,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odlens.llm.storage import small_batches
+
 MIN_BYTES, HEAD = 50, 16
 SPAN = MIN_BYTES - HEAD + 1
 SIDE = (MIN_BYTES - HEAD) // 2
@@ -325,6 +327,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     ``as_text`` turns ``kept`` into text, without characters of which a cut left only a part.
     """
+    small_batches(docs.sparkSession)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = docs.withColumn("__rank", F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))).repartition(parts, "__rank")
     row, text = F.xxhash64(id_col, text_col), F.coalesce(text_col, F.lit(""))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odlens.llm.components import connected_components
-from odlens.llm.storage import stored
+from odlens.llm.storage import small_batches, stored
 
 SEED = 42
 FANOUT = 8
@@ -198,6 +198,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, id_col
 
     Returns doc_id, fingerprint, component_id.
     """
+    small_batches(docs.sparkSession)
     prints = stored(docs.select(F.col(id_col).alias("doc_id"), fingerprint_of(F.col(text_col), shingle).alias("bits")), "fingerprints")
     first = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
     groups = connected_components(near_links(first.select("bits"), distance))

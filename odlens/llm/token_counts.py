@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odlens.llm.storage import small_batches
 from odlens.llm.words import words_of
 
 WORD_START = "▁"
@@ -76,6 +77,7 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     Each task keeps the counts of words it has seen and starts anew beyond
     ``KEPT_WORDS`` of them, which bounds its memory and changes no result.
     """
+    small_batches(docs.sparkSession)
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores, known = piece_scores(vocabulary), {}
         for batch in batches:

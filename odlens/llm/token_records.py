@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from odlens.llm.storage import small_batches
 from odlens.llm.tokens import encoder
 
 MASK = 0xA282EAD8
@@ -63,6 +64,7 @@ def record_at(data: bytes, at: int) -> tuple[int, bytes, int]:
 def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1,
                         id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode every whole text, add the end token, and write records in ascending id order."""
+    small_batches(docs.sparkSession)
     @F.pandas_udf("binary")
     def record(ids: pd.Series, texts: pd.Series) -> pd.Series:
         out = []
