@@ -59,6 +59,7 @@ def _doubled_jumps(messages: DataFrame) -> list[DataFrame]:
     """Jump tables of length 1, 2, 4, ...: (tree, node, up, steps, total).
 
     ``total`` adds the scores of the ``steps`` messages from ``node`` to just before ``up``.
+    Messages whose root is reached are carried along without another join.
     """
     parents = messages.select(F.col("tree").alias("of"), F.col("node").alias("there"))
     known = (F.col("tree") == F.col("of")) & (F.col("parent") == F.col("there"))
@@ -69,9 +70,10 @@ def _doubled_jumps(messages: DataFrame) -> list[DataFrame]:
         last = jumps[-1]
         onward = last.select(F.col("tree").alias("of"), F.col("node").alias("there"), F.col("up").alias("next"),
                              F.col("steps").alias("more"), F.col("total").alias("rest"))
-        jumps.append(stored(last.join(onward, (F.col("tree") == F.col("of")) & (F.col("up") == F.col("there")), "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("rest", F.lit(0.0))).alias("total")), "thread-jumps"))
+        longer = last.where("up is not null").join(onward, (F.col("tree") == F.col("of")) & (F.col("up") == F.col("there"))).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("steps") + F.col("more")).alias("steps"),
+            (F.col("total") + F.col("rest")).alias("total"))
+        jumps.append(stored(last.where("up is null").unionByName(longer), "thread-jumps"))
     return jumps
 
 
