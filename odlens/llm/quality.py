@@ -74,10 +74,11 @@ def rule_votes() -> dict[str, Column]:
     words = F.greatest("n_words", F.lit(1))
     length, symbols = F.col("word_chars") / words, F.col("n_symbols") / words
     repeats, lines = F.col("n_repeat_words") / words, F.col("n_dup_lines")
-    ends = F.col("n_ends") / words
+    ends, share = F.col("n_ends") / words, F.col("n_symbols") / F.greatest("word_chars", F.lit(1))
     return {
         "word_length": _vote(length, (length >= 3) & (length <= 10), (length < 2.5) | (length > 14)),
         "symbols": _vote(symbols, symbols <= 0.02, symbols >= 0.1),
+        "symbol_share": _vote(share, share <= 0.005, share >= 0.03),
         "repeats": _vote(repeats, repeats <= 0.1, repeats >= 0.3),
         "lines": _vote(lines, lines == 0, lines * 20 >= words),
         "sentences": _vote(ends, (ends >= 0.01) & (ends <= 0.3), (ends < 0.004) | (ends > 0.6)),
@@ -89,19 +90,19 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
 
     ``votes`` (patterns x rules) holds -1, 0 and 1; ``counts`` says how many
     documents show each pattern. Two classes; given the class, rules vote
-    independently. Starts from the share of good among the votes cast; every
-    rule keeps voting good more often on good documents than on bad ones.
+    independently. Rules look for different faults, so the fit starts with every
+    document bad that any rule calls bad. An abstention says nothing, and every rule
+    keeps voting good more often on good documents than on bad ones.
     """
     counts = counts.astype(float)
-    cast = np.abs(votes).sum(1)
-    good = np.where(cast > 0, (votes > 0).sum(1) / np.maximum(cast, 1), 0.5).clip(0.05, 0.95)
+    good = np.where((votes < 0).any(1), 0.05, 0.95)
     for _ in range(rounds):
         weight = np.stack([1 - good, good]) * counts
         prior = (weight.sum(1) + 1) / (weight.sum() + 2)
         said = np.stack([(votes == v) for v in (-1, 0, 1)]).astype(float)
         rate = (np.einsum("cp,vpr->cvr", weight, said) + 0.5) / (weight.sum(1)[:, None, None] + 1.5)
         odds = np.log(rate[1] / rate[0])
-        odds[0], odds[2] = np.minimum(odds[0], 0), np.maximum(odds[2], 0)
+        odds[0], odds[1], odds[2] = np.minimum(odds[0], 0), 0, np.maximum(odds[2], 0)
         logit = np.log(prior[1] / prior[0]) + np.einsum("vpr,vr->p", said, odds)
         new = 1 / (1 + np.exp(-logit.clip(-50, 50)))
         if np.abs(new - good).max(initial=0) < 1e-9:

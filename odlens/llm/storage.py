@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odlens.session import work_path
+from odlens.session import ship_package, work_path
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -13,6 +13,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     The table lies in the folder that ``spark.checkpoint.dir`` names, so a lost
     executor costs a reread, never a recomputation of what led to it.
     """
+    ship_package(df.sparkSession)
     path = work_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -22,7 +23,9 @@ def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
     """Hand at most ``rows`` documents at a time to Python functions of this session.
 
     Spark's default of 10,000 suits numbers; as many texts fill a worker's memory.
+    Also makes this package importable there.
     """
+    ship_package(spark)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(key, "10000")) <= rows:
         spark.conf.set(key, str(rows))

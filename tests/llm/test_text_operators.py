@@ -141,12 +141,14 @@ def plain_stats(text):
 
 def test_quality_statistics_and_verdict(spark):
     repeats = [(200, "a b c " * 40), (201, "a a a a"), (202, "a b a b a b")]
-    rows = made_up_texts() + repeats
+    prose = [t for _, t in made_up_texts() if t and 60 < len(t.split()) < 100]
+    sentences = [(300 + k, f"{prose[k % len(prose)]} {k}. It ends here.") for k in range(60)]
+    rows = made_up_texts() + repeats + sentences
     got = quality.judged_documents(table(spark, rows)).collect()
     stats = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     assert Counter((r["doc_id"], *(r[s] for s in stats)) for r in got) == Counter((i, *plain_stats(t)) for i, t in rows)
     assert all(r["base_failed"] == (r["n_words"] < 50 or 100 * r["n_repeat_words"] > 50 * r["n_words"]) for r in got)
-    assert not any(r["kept"] and r["base_failed"] for r in got) and any(r["kept"] for r in got)
+    assert not any(r["kept"] and r["base_failed"] for r in got) and sum(r["kept"] for r in got if r["doc_id"] and r["doc_id"] >= 300) >= 55
 
 
 def test_label_model_recovers_planted_quality():
