@@ -99,7 +99,7 @@ def orphan_itineraries(tickets: DataFrame, coupons: DataFrame) -> DataFrame:
 # Raw coupon format rules, in reporting order: (name, condition that holds).
 def coupon_rules():
     def upper(col, n):
-        return F.coalesce(F.col(col).rlike(f"^[A-Z]{{{n}}}$"), F.lit(False))
+        return F.coalesce(F.col(col).rlike(rf"^[A-Z]{{{n}}}\z"), F.lit(False))
 
     return [
         ("origin", upper("Origin", 3)),

@@ -84,8 +84,9 @@ def prepare_and_write(tickets: DataFrame, coupons: DataFrame, out_dir: str,
                                          check_not_null, dropped_itinerary_count, raise_on)
     spark = tickets.sparkSession
     tickets_path, coupons_path = f"{out_dir}/tickets_pp", f"{out_dir}/coupons_pp"
-    write_partitioned(prepare_tickets(tickets, coupons), tickets_path)
-    stage = spark.read.parquet(tickets_path)
+    prepared = prepare_tickets(tickets, coupons)
+    write_partitioned(prepared, tickets_path)
+    stage = spark.read.schema(prepared.schema).parquet(tickets_path)
     write_partitioned(prepared_coupons(coupons, stage), coupons_path)
     checks = (check_break_domain(coupons)
               .unionByName(check_not_null(tickets, coupons))

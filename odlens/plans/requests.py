@@ -42,11 +42,11 @@ def _code_list(raw: str):
     return value, error
 
 
-def _whole_number(raw: str, minimum: int = 0):
+def _whole_number(raw: str, minimum: int = 0, maximum: int = (1 << 63) - 1):
     c = F.col(raw)
     text = F.trim(c)
     number = F.when(text.rlike("^[0-9]+$"), F.expr(f"try_cast(trim(`{raw}`) AS BIGINT)"))
-    ok = number.isNotNull() & (number >= minimum)
+    ok = number.isNotNull() & number.between(minimum, maximum)
     value = F.when(_unset(c), F.lit(None)).otherwise(F.when(ok, number))
     error = F.when(~_unset(c) & ~ok, F.lit(
         f"{raw}: not a whole number" + (f" of at least {minimum}" if minimum else "")))
@@ -72,7 +72,7 @@ def parse_scope_requests(requests: DataFrame) -> DataFrame:
     for raw in ("distance_min", "distance_max"):
         parsed[raw], error = _whole_number(raw)
         errors.append(error)
-    n_clusters, error = _whole_number("n_clusters", minimum=2)
+    n_clusters, error = _whole_number("n_clusters", minimum=2, maximum=(1 << 31) - 1)
     parsed["n_clusters"] = n_clusters.cast("int")
     errors.append(error)
     reason = F.concat_ws("; ", *errors)

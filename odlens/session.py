@@ -6,6 +6,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -71,6 +72,11 @@ def ensure_checkpoint_location(spark: SparkSession) -> str:
     return loc
 
 
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint location for a written stage.
 

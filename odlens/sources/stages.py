@@ -15,9 +15,12 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odlens.session import is_missing
+
 LOG = "_commits"
 
 
@@ -46,7 +49,9 @@ def committed_loads(spark: SparkSession, stage: str, table: str) -> list:
     log_path = f"{stage.rstrip('/')}/{LOG}"
     try:
         log = spark.read.schema("table string, Year int, Quarter int, load_id string").json(log_path)
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return []
     latest = (log.where(F.col("table") == table).groupBy("Year", "Quarter")
               .agg(F.max("load_id").alias("load_id")).collect())

@@ -9,10 +9,12 @@ Archives are taken in landing order, whatever period they hold.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from odlens.session import is_missing
 from odlens.sources.archives import KINDS, archive_rows, unpack_archives, unreadable_archives
 
 KEY_COLUMNS = ["kind", "path", "line_number", "Year", "Quarter", "ItinID"]
@@ -65,7 +67,9 @@ def ingested_keys(spark: SparkSession, out_dir: str) -> DataFrame:
     for kind in KINDS:
         try:
             df = spark.read.option("basePath", f"{out_dir}/{kind.lower()}s").parquet(f"{out_dir}/{kind.lower()}s")
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             continue
         parts.append(df.select(*KEY_COLUMNS))
     out = parts[0]

@@ -22,10 +22,12 @@ take each bucket's latest committed load.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from odlens.session import is_missing
 from odlens.operators.markets import market_features
 from odlens.plans.prepare import prepare_tickets
 from odlens.schemas import COUPON_SCHEMA, MARKET_FEATURE_COLUMNS, PREPARED_TICKET_COLUMNS, TICKET_SCHEMA
@@ -80,7 +82,9 @@ class IncrementalStore:
         try:
             log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
             rows = log.groupBy("part").agg(F.max(F.struct("load_id", "empty")).alias("m")).collect()
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return {}
         self._latest = {r["part"]: (r["m"]["load_id"], r["m"]["empty"]) for r in rows}
         return self._latest
@@ -107,7 +111,9 @@ class IncrementalStore:
          .parquet(path))
         try:
             written = self.spark.read.parquet(path).select(*self.part_cols).distinct().collect()
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             written = []
         present = {self._part_name(r) for r in written}
         rows = [(self._part_name(p), load_id, self._part_name(p) not in present) for p in parts]
@@ -147,7 +153,9 @@ class IncrementalPreparation:
         wanted = [(p["Year"] * 100 + p["Quarter"]) * 1000 + p["bucket"] for p in part_keys]
         try:
             df = self.spark.read.parquet(f"{self.out}/raw/{kind}")
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return self.spark.createDataFrame([], schema)
         return df.where(code.isin(wanted)).select(
             *[F.col(f.name).cast(f.dataType) for f in schema.fields])
