@@ -125,13 +125,13 @@ def prepare_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     fail_on_violation: bool = False) -> DataFrame:
     """Prepare, write both stages, run the checks; return the ticket stage as written."""
     run = _prepare_run(spark, data_dir, out_dir, fail_on_violation)
-    return prep.read_prepared(spark, run["tickets_pp"])
+    return prep.read_prepared(spark, run["tickets_pp"], run["tickets_schema"])
 
 
 def prepared_coupons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The coupon stage written by the preparation run."""
     run = _prepare_run(spark, data_dir, out_dir, False)
-    return prep.read_prepared_coupons(spark, run["coupons_pp"])
+    return prep.read_prepared_coupons(spark, run["coupons_pp"], run["coupons_schema"])
 
 
 def _checked(result: DataFrame, fail_on_violation: bool, columns=("violations",)) -> DataFrame:

@@ -55,14 +55,14 @@ def prepared_coupons(coupons: DataFrame, prepared: DataFrame) -> DataFrame:
     return out.select(*PREPARED_COUPON_COLUMNS)
 
 
-def read_prepared(spark, path: str) -> DataFrame:
-    """A written ticket stage, columns in their documented order."""
-    return spark.read.parquet(path).select(
+def read_prepared(spark, path: str, schema=None) -> DataFrame:
+    """A written ticket stage, columns in their documented order; ``schema`` lets it be empty."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path).select(
         *[F.col(c).cast("int") if c in ("Year", "Quarter") else F.col(c) for c in PREPARED_TICKET_COLUMNS])
 
 
-def read_prepared_coupons(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
+def read_prepared_coupons(spark, path: str, schema=None) -> DataFrame:
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path).select(
         *[F.col(c).cast("int") if c in ("Year", "Quarter") else F.col(c) for c in PREPARED_COUPON_COLUMNS])
 
 
@@ -77,8 +77,9 @@ def prepare_and_write(tickets: DataFrame, coupons: DataFrame, out_dir: str,
 
     Writes ``tickets_pp`` and ``coupons_pp`` partitioned by Year and Quarter,
     reading the ticket stage back to derive the coupon stage (so the ticket
-    plan runs once), then evaluates the data-quality checks and the dropped
-    itinerary count. Returns the stage paths and the check tables.
+    plan runs once), then writes the data-quality results to ``checks`` and the
+    dropped itinerary count to ``dropped``. Returns the stage paths, their
+    schemas and the two result tables.
     """
     from odlens.operators.checks import (check_break_domain, check_cabin_partition,
                                          check_not_null, dropped_itinerary_count, raise_on)
@@ -87,17 +88,22 @@ def prepare_and_write(tickets: DataFrame, coupons: DataFrame, out_dir: str,
     prepared = prepare_tickets(tickets, coupons)
     write_partitioned(prepared, tickets_path)
     stage = spark.read.schema(prepared.schema).parquet(tickets_path)
-    write_partitioned(prepared_coupons(coupons, stage), coupons_path)
+    coupon_stage = prepared_coupons(coupons, stage)
+    write_partitioned(coupon_stage, coupons_path)
     checks = (check_break_domain(coupons)
               .unionByName(check_not_null(tickets, coupons))
               .unionByName(check_cabin_partition(stage)))
+    results = {"checks": checks, "dropped": dropped_itinerary_count(coupons, stage)}
+    for name, table in results.items():
+        table.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        results[name] = spark.read.schema(table.schema).parquet(f"{out_dir}/{name}")
     if fail_on_violation:
-        raise_on(checks)
-    return {
+        raise_on(results["checks"])
+    return results | {
         "tickets_pp": tickets_path,
         "coupons_pp": coupons_path,
-        "checks": checks,
-        "dropped": dropped_itinerary_count(coupons, stage),
+        "tickets_schema": prepared.schema,
+        "coupons_schema": coupon_stage.schema,
     }
 
 
