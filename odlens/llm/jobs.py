@@ -66,7 +66,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_packing(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """The training sequence and offset of every piece of every document."""
-    return packing.packed_documents(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers))
+    return packing.packed_documents(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers), kept_words=600_000)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

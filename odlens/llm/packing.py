@@ -157,7 +157,7 @@ def packed(pieces: DataFrame, capacity: int, order_by: list[str]) -> DataFrame:
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", kept_words: int = 400_000) -> DataFrame:
     """Token ids of every whole text and its end token, cut into pieces that fit a sequence.
 
     Returns doc_id, piece, start (the document's ids before the piece), length and
@@ -171,7 +171,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int
     def cut(texts: pd.Series) -> pd.Series:
         out = []
         for at in range(0, len(texts), 200):
-            for ids in encoder(tokenizer).encode(texts.iloc[at:at + 200].tolist()):
+            for ids in encoder(tokenizer, kept_words).encode(texts.iloc[at:at + 200].tolist()):
                 ids += int(end_id).to_bytes(4, "little")
                 n = len(ids) // 4
                 edges = [0, *range(n % capacity or capacity, n + 1, capacity)]
@@ -182,8 +182,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int
     return (docs.select(F.col(id_col).alias("doc_id"), F.explode(cut(text_col)).alias("p")).select("doc_id", "p.*"))
 
 
-def packed_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
-    """Where every piece of every document goes, with a checksum of its ids."""
-    pieces = token_pieces(docs, tokenizer, end_id, capacity)
+def packed_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024,
+                     kept_words: int = 400_000) -> DataFrame:
+    """Where every piece of every document goes, with a checksum of its ids.
+
+    ``kept_words``: how many words' ids a worker remembers; more cost memory and save time.
+    """
+    pieces = token_pieces(docs, tokenizer, end_id, capacity, kept_words=kept_words)
     kept = stored(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     return packed(kept, capacity, ["doc_id", "piece", "start", "ids_crc32"])

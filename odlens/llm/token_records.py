@@ -69,7 +69,7 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int
     def record(ids: pd.Series, texts: pd.Series) -> pd.Series:
         out = []
         for at in range(0, len(texts), 200):
-            coded = encoder(tokenizer).encode(texts.iloc[at:at + 200].tolist())
+            coded = encoder(tokenizer, 600_000).encode(texts.iloc[at:at + 200].tolist())
             out += (framed(int(i), c + int(end_id).to_bytes(4, "little")) for i, c in zip(ids.iloc[at:at + 200], coded))
         return pd.Series(out)
 

@@ -30,9 +30,10 @@ class TextEncoder(dict):
     As a dictionary it holds the ids of words met so far, and finds those of others when asked.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, kept: int = KEPT_UNITS):
         from tokenizers import Tokenizer
         super().__init__()
+        self.kept = kept
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.tokenize = self.tokenizer.model.tokenize
@@ -65,7 +66,7 @@ class TextEncoder(dict):
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text, four bytes each; none for a null text."""
-        if len(self) > KEPT_UNITS:
+        if len(self) > self.kept:
             self.clear()
         gc.disable()  # millions of short-lived strings and no cycles
         try:
@@ -75,8 +76,8 @@ class TextEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
-    """The encoder of a tokenizer file, shared by the tasks of one Python worker."""
+def encoder(path: str, kept: int = KEPT_UNITS) -> TextEncoder:
+    """The encoder of a tokenizer file, shared by the tasks of one Python worker, which remembers ``kept`` words."""
     import os
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return TextEncoder(path)
+    return TextEncoder(path, kept)
