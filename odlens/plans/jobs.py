@@ -419,8 +419,9 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> DataFrame:
     from odlens.sources.archives import ingest, read_ingested
     from odlens.session import work_path
-    paths = ingest(_archives(spark, data_dir), kind, out_dir or work_path(spark, "raw"))
-    return read_ingested(spark, paths["rows"], kind)
+    out = out_dir or work_path(spark, "raw")
+    ingest(_archives(spark, data_dir), kind, out)
+    return read_ingested(spark, out, kind)
 
 
 def ingest_ticket_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -445,25 +446,34 @@ def late_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- quarter maintenance -----------------------------------------------------
 
-def quarter_stage_upsert(spark: SparkSession, data_dir: str, stage_dir: str | None = None) -> DataFrame:
-    """Backfill a prepared stage quarter by quarter and return its content."""
+def _chosen_quarters(tickets: DataFrame, year: int | None, quarter: int | None) -> list:
+    """The quarter given by both numbers, else those of the tickets that fit the one given, if any."""
+    from odlens.sources.stages import quarters_of
+    if year is not None and quarter is not None:
+        return [(year, quarter)]
+    return [(y, q) for y, q in quarters_of(tickets) if year in (None, y) and quarter in (None, q)]
+
+
+def quarter_stage_upsert(spark: SparkSession, data_dir: str, stage_dir: str | None = None,
+                         year: int | None = None, quarter: int | None = None) -> DataFrame:
+    """Load one quarter (all, when none is given) into a prepared stage and return the stage."""
     from odlens.plans import maintenance as mt
     from odlens.session import work_path
     t, c = _inputs(spark, data_dir)
     stage = stage_dir or work_path(spark, "stage")
-    mt.load_all_quarters(t, c, stage)
+    for y, q in _chosen_quarters(t, year, quarter):
+        mt.load_quarter(t, c, stage, y, q)
     return mt.read_prepared_stage(spark, stage)
 
 
 def od_features_quarter_merge(spark: SparkSession, data_dir: str, table_dir: str | None = None,
-                              **scope) -> DataFrame:
-    """Merge every quarter into a per-quarter market feature table and return it."""
+                              year: int | None = None, quarter: int | None = None, **scope) -> DataFrame:
+    """Merge one quarter (all, when none is given) into a market feature table and return the table."""
     from odlens.plans import maintenance as mt
     from odlens.session import work_path
-    from odlens.sources.stages import quarters_of
     t, c = _inputs(spark, data_dir)
     table = table_dir or work_path(spark, "od-features")
-    for y, q in quarters_of(t):
+    for y, q in _chosen_quarters(t, year, quarter):
         mt.merge_quarter_features(t, c, table, y, q, scope_of(**scope))
     return mt.read_feature_table(spark, table)
 

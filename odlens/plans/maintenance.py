@@ -11,7 +11,7 @@ from odlens.functions.scope import Scope
 from odlens.plans.features import od_features_by_quarter
 from odlens.plans.prepare import prepare_tickets, prepared_coupons
 from odlens.schemas import MARKET_FEATURE_COLUMNS, PREPARED_COUPON_COLUMNS, PREPARED_TICKET_COLUMNS
-from odlens.sources.stages import quarters_of, read_stage, write_quarter
+from odlens.sources.stages import commit_quarter, new_load_id, quarters_of, read_stage, write_quarter
 
 TICKETS_PP, COUPONS_PP, OD_FEATURES = "tickets_pp", "coupons_pp", "od_features"
 
@@ -21,13 +21,16 @@ def _quarter(df: DataFrame, year: int, quarter: int) -> DataFrame:
 
 
 def load_quarter(tickets: DataFrame, coupons: DataFrame, stage: str, year: int, quarter: int) -> None:
-    """Prepare one quarter and make it that quarter's whole content in both stages."""
+    """Prepare one quarter and make it that quarter's whole content in both stages at once."""
     spark = tickets.sparkSession
     t, c = _quarter(tickets, year, quarter), _quarter(coupons, year, quarter)
-    path = write_quarter(prepare_tickets(t, c), stage, TICKETS_PP, year, quarter)
-    written = (spark.read.parquet(path)
+    load_id = new_load_id()
+    prepared = prepare_tickets(t, c)
+    path = write_quarter(prepared, stage, TICKETS_PP, year, quarter, load_id)
+    written = (spark.read.schema(prepared.drop("Year", "Quarter").schema).parquet(path)
                .withColumns({"Year": F.lit(year).cast("int"), "Quarter": F.lit(quarter).cast("int")}))
-    write_quarter(prepared_coupons(c, written), stage, COUPONS_PP, year, quarter)
+    write_quarter(prepared_coupons(c, written), stage, COUPONS_PP, year, quarter, load_id)
+    commit_quarter(spark, stage, [TICKETS_PP, COUPONS_PP], year, quarter, load_id)
 
 
 def read_prepared_stage(spark, stage: str) -> DataFrame:
@@ -40,14 +43,6 @@ def read_coupon_stage(spark, stage: str) -> DataFrame:
         *[F.col(c).cast("int") if c in ("Year", "Quarter") else F.col(c) for c in PREPARED_COUPON_COLUMNS])
 
 
-def load_all_quarters(tickets: DataFrame, coupons: DataFrame, stage: str) -> list:
-    """Load every quarter present in the tickets (a backfill); returns the quarters."""
-    quarters = quarters_of(tickets)
-    for y, q in quarters:
-        load_quarter(tickets, coupons, stage, y, q)
-    return quarters
-
-
 def merge_quarter_features(tickets: DataFrame, coupons: DataFrame, table: str, year: int, quarter: int,
                            scope: Scope | None = None) -> None:
     """Recompute one quarter's market features and replace that quarter's rows.
@@ -57,7 +52,9 @@ def merge_quarter_features(tickets: DataFrame, coupons: DataFrame, table: str, y
     """
     t, c = _quarter(tickets, year, quarter), _quarter(coupons, year, quarter)
     rows = od_features_by_quarter(prepare_tickets(t, c), scope)
-    write_quarter(rows, table, OD_FEATURES, year, quarter)
+    load_id = new_load_id()
+    write_quarter(rows, table, OD_FEATURES, year, quarter, load_id)
+    commit_quarter(rows.sparkSession, table, [OD_FEATURES], year, quarter, load_id)
 
 
 def read_feature_table(spark, table: str) -> DataFrame:

@@ -15,12 +15,13 @@ import io
 import zipfile
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from odlens.schemas import COUPON_COLUMNS, TICKET_COLUMNS
-from odlens.session import ship_package
+from odlens.session import materialize, ship_package
+from odlens.sources.stages import new_load_id
 
 # File names of staged archives: kind, year and quarter of the export.
 ARCHIVE_NAME = r"Origin_and_Destination_Survey_DB1B(Ticket|Coupon)_([0-9]{4})_([0-9]+)\.zip$"
@@ -84,6 +85,9 @@ def _unpack(kind_columns):
                 base = {"path": row.path, "file_year": row.file_year, "file_quarter": row.file_quarter}
                 try:
                     zf, member = _read_member(bytes(row.content))
+                    # Read to the end first: a malformed line must not leave half an archive's rows.
+                    for _ in _csv_batches(zf, member, []):
+                        pass
                 except Exception as exc:
                     yield pd.DataFrame([{**base, "marker": True, "error": f"{type(exc).__name__}: {exc}",
                                          "line_number": None, **{n: None for n in names}}])
@@ -150,24 +154,50 @@ def unreadable_archives(unpacked: DataFrame) -> DataFrame:
         "path", "file_year", "file_quarter", F.col("error").alias("reason"))
 
 
-def ingest(archives: DataFrame, kind: str, out_dir: str) -> dict:
-    """Write one kind's raw rows partitioned by Year and Quarter, and its quarantine.
+def ingest(archives: DataFrame, kind: str, out_dir: str) -> None:
+    """Write one kind's raw rows partitioned by Year and Quarter, and how each archive fared.
 
-    Both tables are replaced, so a rerun over the same listing never appends.
+    Each run writes its rows to a folder of its own, then lists its archives, with
+    the reason if one was unreadable. Readers take each archive's last listed run, so a
+    rerun replaces the rows of its own archives only, and a stopped run changes nothing.
     """
-    from odlens.session import materialize
+    load = new_load_id()
     unpacked = materialize(unpack_archives(archives, kind))
-    rows_path, bad_path = f"{out_dir}/{kind.lower()}s_raw", f"{out_dir}/{kind.lower()}_quarantine"
-    archive_rows(unpacked, kind).write.mode("overwrite").partitionBy("Year", "Quarter").parquet(rows_path)
-    unreadable_archives(unpacked).write.mode("overwrite").parquet(bad_path)
-    return {"rows": rows_path, "quarantine": bad_path}
+    archive_rows(unpacked, kind).write.partitionBy("Year", "Quarter").parquet(
+        f"{_raw_path(out_dir, kind)}/load={load}")
+    fared = unpacked.where("marker").select("path", "file_year", "file_quarter", F.col("error").alias("reason"),
+                                            F.lit(load).alias("load"))
+    fared.repartition(1).write.mode("append").parquet(_archive_log(out_dir, kind))
 
 
-def read_ingested(spark, path: str, kind: str) -> DataFrame:
-    """A written raw table, columns in their documented order."""
-    cols = ["path", "line_number", "file_year", "file_quarter"] + [n for n, _ in KINDS[kind]]
-    return spark.read.parquet(path).select(
-        *[F.col(c).cast("int") if c in ("Year", "Quarter") else F.col(c) for c in cols])
+def _raw_path(out_dir: str, kind: str) -> str:
+    return f"{out_dir}/{kind.lower()}s_raw"
+
+
+def _archive_log(out_dir: str, kind: str) -> str:
+    return f"{out_dir}/{kind.lower()}_archives"
+
+
+def latest_runs(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """Per ingested archive: its last run (``load``) and why it was unreadable then, else null."""
+    log = spark.read.schema("path string, file_year int, file_quarter int, reason string, load string").parquet(
+        _archive_log(out_dir, kind))
+    last = F.max_by(F.struct("file_year", "file_quarter", "reason", "load"), "load")
+    return log.groupBy("path").agg(last.alias("last")).select("path", "last.*")
+
+
+def read_quarantine(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """Archives that were unreadable when last ingested, with the reason."""
+    return latest_runs(spark, out_dir, kind).where("reason IS NOT NULL").drop("load")
+
+
+def read_ingested(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """The raw table: every archive's rows as last ingested, columns in their documented order."""
+    columns = ["path string", "line_number int", "file_year int", "file_quarter int",
+               *[f"{n} {t.simpleString()}" for n, t in KINDS[kind]]]
+    rows = spark.read.schema(", ".join([*columns, "load string"])).parquet(_raw_path(out_dir, kind))
+    return rows.join(latest_runs(spark, out_dir, kind), ["path", "load"], "left_semi").select(
+        *[c.split()[0] for c in columns])
 
 
 def check_period(archives: DataFrame) -> DataFrame:

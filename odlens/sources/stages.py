@@ -1,8 +1,8 @@
 """Period-partitioned stage tables that are replaced one quarter at a time.
 
-A load writes the quarter's rows into a fresh folder
-``<stage>/<table>/Year=Y/Quarter=Q/load=<id>`` and, only once that write has
-committed, appends one row to the stage's commit log. Readers take, per
+A load writes the quarter's rows of each table into a fresh folder
+``<stage>/<table>/Year=Y/Quarter=Q/load=<id>`` and, only once all of them are
+written, commits them together by one file in the stage's commit log. Readers take, per
 quarter, the folder named by the latest committed log row. A load stopped
 part way therefore leaves the previous content of the quarter visible (its
 folder is never referenced), a finished load replaces exactly that quarter,
@@ -24,7 +24,7 @@ from odlens.session import is_missing
 LOG = "_commits"
 
 
-def _new_load_id() -> str:
+def new_load_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
@@ -32,18 +32,21 @@ def partition_path(stage: str, table: str, year: int, quarter: int, load_id: str
     return f"{stage.rstrip('/')}/{table}/Year={year}/Quarter={quarter}/load={load_id}"
 
 
-def write_quarter(df: DataFrame, stage: str, table: str, year: int, quarter: int) -> str:
-    """Write one quarter's rows (without Year/Quarter columns) and commit them."""
-    spark = df.sparkSession
-    load_id = _new_load_id()
+def write_quarter(df: DataFrame, stage: str, table: str, year: int, quarter: int, load_id: str) -> str:
+    """Write one quarter's rows (without Year/Quarter columns); readers see them once committed."""
     path = partition_path(stage, table, year, quarter, load_id)
     df.drop("Year", "Quarter").write.mode("error").parquet(path)
-    commit = spark.createDataFrame([(table, int(year), int(quarter), load_id)],
-                                   "table string, Year int, Quarter int, load_id string")
-    commit.coalesce(1).write.mode("append").json(f"{stage.rstrip('/')}/{LOG}")
     return path
 
 
+def commit_quarter(spark: SparkSession, stage: str, tables: list[str], year: int, quarter: int,
+                   load_id: str) -> None:
+    """Make one load the quarter's content in all ``tables`` at once."""
+    rows = [(table, int(year), int(quarter), load_id) for table in tables]
+    commit = spark.createDataFrame(rows, "table string, Year int, Quarter int, load_id string")
+    commit.coalesce(1).write.mode("append").json(f"{stage.rstrip('/')}/{LOG}")
+
+
 def committed_loads(spark: SparkSession, stage: str, table: str) -> list:
     """Latest committed load per quarter of one stage table (a small metadata list)."""
     log_path = f"{stage.rstrip('/')}/{LOG}"

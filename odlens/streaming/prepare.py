@@ -75,24 +75,31 @@ class IncrementalStore:
     def _part_name(self, row) -> str:
         return "/".join(f"{c}={row[c]}" for c in self.part_cols)
 
-    def latest(self) -> dict:
-        """Latest committed load per partition; read once, then kept until the next commit."""
-        if self._latest is not None:
+    def latest(self, before: str | None = None) -> dict:
+        """Latest committed load per partition; read once, then kept until the next commit.
+
+        ``before``: leave out this load and later ones.
+        """
+        if self._latest is not None and before is None:
             return self._latest
         try:
             log = self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+            if before is not None:
+                log = log.where(F.col("load_id") < before)
             rows = log.groupBy("part").agg(F.max(F.struct("load_id", "empty")).alias("m")).collect()
         except AnalysisException as error:
             if not is_missing(error):
                 raise
             return {}
-        self._latest = {r["part"]: (r["m"]["load_id"], r["m"]["empty"]) for r in rows}
-        return self._latest
+        found = {r["part"]: (r["m"]["load_id"], r["m"]["empty"]) for r in rows}
+        if before is None:
+            self._latest = found
+        return found
 
-    def read(self, parts: set | None = None) -> DataFrame:
-        """Current content, optionally of some partitions only (by partition path name)."""
+    def read(self, parts: set | None = None, before: str | None = None) -> DataFrame:
+        """Current content, or that before a load, optionally of some partitions only (by path name)."""
         by_load: dict = {}
-        for part, (lid, empty) in self.latest().items():
+        for part, (lid, empty) in self.latest(before).items():
             if not empty and (parts is None or part in parts):
                 by_load.setdefault(lid, []).append(f"{self.root}/{self.name}/load={lid}/{part}")
         out = None
@@ -179,15 +186,16 @@ class IncrementalPreparation:
         part_names = {self.prepared._part_name(p) for p in parts}
         old_buckets: set = set()
         if self.with_features:
-            old_buckets = self._market_buckets(part_names)
+            # A batch run again after a stop may have replaced the tickets already: look before its load.
+            old_buckets = self._market_buckets(part_names, before=load_id)
         new = prepare_tickets(t, c).withColumn("bucket", _ticket_bucket())
         self.prepared.replace(new, parts, load_id)
         if self.with_features:
             self._refresh_markets(old_buckets | self._market_buckets(part_names), load_id)
 
-    def _market_buckets(self, part_names: set) -> set:
+    def _market_buckets(self, part_names: set, before: str | None = None) -> set:
         """Market buckets present in some prepared partitions (at most MARKET_BUCKETS ids)."""
-        rows = (self.prepared.read(part_names).where(F.col("OD_ndir").isNotNull())
+        rows = (self.prepared.read(part_names, before).where(F.col("OD_ndir").isNotNull())
                 .select(_market_bucket().alias("b")).distinct().collect())
         return {r["b"] for r in rows}
 

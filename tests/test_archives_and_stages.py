@@ -6,11 +6,14 @@ import datetime as dt
 import io
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from odlens.plans import jobs, maintenance
 from odlens.plans.maintenance import load_quarter, read_prepared_stage
 from odlens.plans.prepare import prepare_tickets
-from odlens.sources.archives import archive_rows, check_period, unpack_archives, unreadable_archives
+from odlens.sources.archives import (archive_rows, check_period, ingest, read_ingested, read_quarantine,
+                                     unpack_archives, unreadable_archives)
 from odlens.sources.stages import partition_path, read_stage
 from odlens.sources.tables import read_coupons, read_tickets
 
@@ -89,3 +92,64 @@ def test_stage_loads_replace_one_quarter_and_ignore_stopped_loads(spark, sf0001,
                                                                        F.struct(F.lit(y2), F.lit(q2)))), c)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert read_stage(spark, stage, "coupons_pp").count() > 0
+
+
+def _archive_table(spark, contents):
+    ts = dt.datetime(2020, 2, 1)
+    return spark.createDataFrame(
+        [(f"file:/land/{name}/Origin_and_Destination_Survey_DB1BTicket_2019_3.zip", ts, len(c), c)
+         for name, c in contents.items()],
+        "path string, modificationTime timestamp, length bigint, content binary")
+
+
+def _ticket_line(itinerary: int, quarter: int = 3) -> str:
+    # A made-up export row.
+    return f'{itinerary},2019,{quarter},"ABC","XY",2.00,1.00,1.00,1.00,0.25,"AA",1.00,500.00,0.00,2000.00,4,2000.00,2,'
+
+
+def test_a_rerun_replaces_the_rows_of_its_own_archives_only(spark, scratch_dir):
+    out = f"{scratch_dir}/archive-reruns"
+
+    def ids_after(contents):
+        ingest(_archive_table(spark, contents), "Ticket", out)
+        return sorted(r["ItinID"] for r in read_ingested(spark, out, "Ticket").collect())
+
+    second = _zip([HEADER, _ticket_line(30), _ticket_line(40, quarter=2)])
+    assert ids_after({"a": _zip([HEADER, _ticket_line(10), _ticket_line(20)]), "b": second}) == [10, 20, 30, 40]
+    assert ids_after({"b": second}) == [10, 20, 30, 40]
+    assert ids_after({"b": _zip([HEADER, _ticket_line(50)])}) == [10, 20, 50]
+    assert ids_after({"b": b"not a zip"}) == [10, 20]
+    assert [r["path"].split("/")[2] for r in read_quarantine(spark, out, "Ticket").collect()] == ["b"]
+
+
+def test_an_archive_with_a_malformed_line_is_quarantined_alone(spark, scratch_dir):
+    out = f"{scratch_dir}/malformed-line"
+    bad = _zip([HEADER, _ticket_line(1), _ticket_line(2) + '"one","field","too many",'])
+    ingest(_archive_table(spark, {"bad": bad, "good": _zip([HEADER, _ticket_line(3)])}), "Ticket", out)
+    assert [r["ItinID"] for r in read_ingested(spark, out, "Ticket").collect()] == [3]
+    assert [r["path"].split("/")[2] for r in read_quarantine(spark, out, "Ticket").collect()] == ["bad"]
+
+
+def test_a_load_stopped_between_tickets_and_coupons_changes_neither(spark, sf0001, scratch_dir, monkeypatch):
+    t, c = read_tickets(spark, sf0001), read_coupons(spark, sf0001)
+    year, quarter = t.select("Year", "Quarter").first()
+    kept = t.where((F.col("Year") == year) & (F.col("Quarter") == quarter))
+    half = kept.where(F.pmod(F.xxhash64("ItinID"), F.lit(2)) == 0)
+    stage = f"{scratch_dir}/stopped-load"
+    load_quarter(half, c, stage, year, quarter)
+    before = read_prepared_stage(spark, stage).count(), read_stage(spark, stage, "coupons_pp").count()
+
+    def stops(*args):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(maintenance, "prepared_coupons", stops)
+        load_quarter(kept, c, stage, year, quarter)
+    assert (read_prepared_stage(spark, stage).count(), read_stage(spark, stage, "coupons_pp").count()) == before
+    load_quarter(kept, c, stage, year, quarter)
+    assert read_prepared_stage(spark, stage).count() > before[0]
+
+
+def test_one_quarter_can_be_loaded_alone(spark, sf0001, scratch_dir):
+    year, quarter = read_tickets(spark, sf0001).select("Year", "Quarter").first()
+    got = jobs.quarter_stage_upsert(spark, sf0001, f"{scratch_dir}/one-quarter", year=year, quarter=quarter)
+    assert [tuple(r) for r in got.select("Year", "Quarter").distinct().collect()] == [(year, quarter)]

@@ -3,6 +3,7 @@ including late legs that change or remove tickets prepared earlier."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from odlens.operators.markets import market_features
@@ -34,3 +35,25 @@ def test_batches_with_late_legs_end_equal_to_batch(spark, sf0001, scratch_dir):
     a = sorted(map(tuple, state.market_rows().select(*norm).collect()), key=repr)
     b = sorted(map(tuple, features.select(*norm).collect()), key=repr)
     assert a == b
+
+
+def test_a_market_that_vanishes_is_gone_after_a_stop_between_commits(spark, sf0001, scratch_dir, monkeypatch):
+    t, c = read_tickets(spark, sf0001), read_coupons(spark, sf0001)
+    one = prepare_tickets(t, c).where("OD_ndir IS NOT NULL").select("Year", "Quarter", "ItinID").limit(1)
+    keys = spark.createDataFrame(one.collect(), one.schema)
+    t, c = (df.join(keys, keys.columns, "left_semi").select(*df.columns) for df in (t, c))
+    # A late leg without a fare class removes the itinerary, and its market with it.
+    late = c.limit(1).withColumns({"SeqNum": F.lit(99), "FareClass": F.lit(None).cast("string")})
+    out = f"{scratch_dir}/stopped-between-commits"
+    state = IncrementalPreparation(spark, out, with_features=True)
+    state.process(_envelope(t, "ticket").unionByName(_envelope(c, "coupon")), 0)
+    assert state.market_rows().count() == 1
+
+    def stops(*args):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(state, "_refresh_markets", stops)
+        state.process(_envelope(late, "coupon"), 1)
+    restarted = IncrementalPreparation(spark, out, with_features=True)
+    restarted.process(_envelope(late, "coupon"), 1)
+    assert restarted.prepared_rows().count() == restarted.market_rows().count() == 0
