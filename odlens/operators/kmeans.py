@@ -12,11 +12,13 @@ centres (broadcast, a few kilobytes per problem) and emit only per-cluster
 partial sums; Spark merges the partials by (problem, cluster) and only the
 centres reach the driver.
 
-Seeding is k-means++ with pseudo-random draws derived from a hash of (seed,
+Seeding is k-means|| with pseudo-random draws derived from a hash of (seed,
 problem, step, point id), so results do not depend on partitioning or row
-order. Iterations run until no centre moves (an exact Lloyd fixed point) or
-``max_iter``; an emptied cluster is re-seeded with the point farthest from its
-centre. Clusters are finally numbered by their smallest member id.
+order. Iterations run until no centre moves (an exact Lloyd fixed point); a fit
+that has not settled after ``max_iter`` of them fails. An emptied cluster is
+re-seeded with the point farthest from its centre; where points have fewer
+distinct places than clusters, the clusters left over go. Clusters are finally
+numbered by their smallest member id.
 """
 
 from __future__ import annotations
@@ -33,8 +35,8 @@ from pyspark.sql import types as T
 from odlens.session import ship_package
 
 DEFAULT_SEED = 2022
-# Largest k seeded with one k-means++ pass per centre; larger k use k-means||.
-PARALLEL_SEED_K = 20
+# Far above what Lloyd's iterations take in practice; a fit that reaches it fails.
+MAX_ITERATIONS = 5_000
 _MASK = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -119,13 +121,8 @@ def _sq_dists(mat: np.ndarray, centers: np.ndarray, budget: int = 1 << 22) -> np
     return out
 
 
-_PARTIAL_SCHEMA = T.StructType([
-    T.StructField("pid", T.IntegerType()), T.StructField("cluster", T.IntegerType()),
-    T.StructField("cnt", T.LongType()), T.StructField("mean", T.ArrayType(T.DoubleType())),
-    T.StructField("cost", T.DoubleType()), T.StructField("min_id", T.StringType()),
-    T.StructField("far_d2", T.DoubleType()), T.StructField("far_id", T.StringType()),
-    T.StructField("far_vec", T.ArrayType(T.DoubleType())),
-])
+PARTIAL_SCHEMA = ("pid int, cluster int, task int, cnt long, totals array<double>, min_id string, "
+                   "far struct<d2: double, id: string, vec: array<double>>")
 
 _SEED_SCHEMA = T.StructType([
     T.StructField("pid", T.IntegerType()), T.StructField("score", T.DoubleType()),
@@ -134,81 +131,62 @@ _SEED_SCHEMA = T.StructType([
 
 
 def _lloyd_partials(base_cols, bc):
-    """mapInPandas function: per-cluster partial means, costs, minimum ids and farthest points."""
+    """mapInPandas function: per-cluster sums (the cost last), minimum ids and farthest points."""
     def run(batches):
+        from pyspark import TaskContext
         table = bc.value
         acc: dict = {}
         for pdf in batches:
             for base, ids, _, mat in _group_rows(pdf, base_cols):
+                by_id = np.argsort(ids, kind="stable")
+                ids, mat = ids[by_id], mat[by_id]
                 for pid, centers in table.get(base, ()):
                     d2 = _sq_dists(mat, centers)
                     lab = np.argmin(d2, axis=1)
                     best = d2[np.arange(len(lab)), lab]
-                    k = len(centers)
-                    counts = np.bincount(lab, minlength=k)
-                    sums = np.zeros((k, mat.shape[1]))
-                    np.add.at(sums, lab, mat)
-                    costs = np.bincount(lab, weights=best, minlength=k)
-                    if k > 32:
-                        frame = pd.DataFrame({"lab": lab, "best": best, "id": ids}).groupby("lab")
-                        min_ids, far = frame["id"].min(), frame["best"].idxmax()
-                    else:
-                        min_ids, far = {}, {}
-                        for c in np.nonzero(counts)[0]:
-                            m = lab == c
-                            min_ids[c] = min(ids[m])
-                            far[c] = int(np.argmax(np.where(m, best, -1.0)))
-                    for c in np.nonzero(counts)[0]:
-                        key = (pid, int(c))
-                        j = int(far[c])
-                        cand = [int(counts[c]), sums[c], float(costs[c]), min_ids[c], float(best[j]), ids[j], mat[j]]
-                        a = acc.get(key)
-                        if a is None:
-                            acc[key] = cand
-                            continue
-                        a[0] += cand[0]
-                        a[1] = a[1] + cand[1]
-                        a[2] += cand[2]
-                        a[3] = min(a[3], cand[3])
-                        if cand[4] > a[4]:
-                            a[4], a[5], a[6] = cand[4], cand[5], cand[6]
+                    totals = np.zeros((len(centers), mat.shape[1] + 1))
+                    np.add.at(totals, lab, np.column_stack([mat, best]))
+                    present, lowest, counts = np.unique(lab, return_index=True, return_counts=True)
+                    farthest = np.lexsort((best, lab))[np.cumsum(counts) - 1]
+                    for c, n, low, far in zip(present.tolist(), counts.tolist(), lowest, farthest):
+                        found = n, totals[c], ids[low], (float(best[far]), ids[far], mat[far])
+                        old = acc.get((pid, c))
+                        acc[pid, c] = found if old is None else (
+                            old[0] + n, old[1] + found[1], min(old[2], found[2]),
+                            max(old[3], found[3], key=lambda point: point[:2]))
+        task = TaskContext.get().partitionId()
         if acc:
-            rows = [{"pid": k[0], "cluster": k[1], "cnt": v[0], "mean": (v[1] / v[0]).tolist(),
-                     "cost": v[2], "min_id": v[3], "far_d2": v[4], "far_id": v[5],
-                     "far_vec": np.asarray(v[6]).tolist()} for k, v in acc.items()]
-            yield pd.DataFrame(rows, columns=[f.name for f in _PARTIAL_SCHEMA.fields])
+            yield pd.DataFrame([{"pid": pid, "cluster": c, "task": task, "cnt": n, "totals": totals.tolist(),
+                                 "min_id": low, "far": {"d2": far[0], "id": far[1], "vec": far[2].tolist()}}
+                                for (pid, c), (n, totals, low, far) in acc.items()])
     return run
 
 
-def _seed_candidates(base_cols, bc, seed: int, step: int):
-    """mapInPandas function: best k-means++ candidate per problem within a task."""
+def merged_partials(partials: DataFrame) -> DataFrame:
+    """One row per (problem, cluster). Sums add up in task order, so that runs agree to the last digit."""
+    parts = F.array_sort(F.collect_list(F.struct("task", "totals")))
+    merged = partials.groupBy("pid", "cluster").agg(
+        F.sum("cnt").alias("cnt"), F.min("min_id").alias("min_id"), F.max("far").alias("far"), parts.alias("parts"))
+    totals = F.aggregate(F.slice("parts", 2, F.size("parts")), F.col("parts")[0]["totals"],
+                         lambda total, part: F.zip_with(total, part["totals"], lambda a, b: a + b))
+    return merged.select("pid", "cluster", "cnt", "min_id", "far", totals.alias("totals"))
+
+
+def _first_points(base_cols, bc, seed: int):
+    """mapInPandas function: per problem and batch, the point with the highest draw."""
     def run(batches):
-        table = bc.value
-        best: dict = {}
         for pdf in batches:
+            out = []
             for base, ids, hashes, mat in _group_rows(pdf, base_cols):
-                for pid, centers in table.get(base, ()):
-                    u = uniform_draw(hashes, seed, pid, step)
-                    if centers is None or len(centers) == 0:
-                        score = u
-                    else:
-                        d2 = _sq_dists(mat, centers).min(axis=1)
-                        with np.errstate(divide="ignore"):
-                            score = np.where(d2 > 0, np.log(u) / np.where(d2 > 0, d2, 1.0), -np.inf)
-                    j = int(np.argmax(score))
-                    if score[j] == -np.inf:
-                        continue
-                    cand = (float(score[j]), ids[j], mat[j])
-                    old = best.get(pid)
-                    if old is None or (cand[0], cand[1]) > (old[0], old[1]):
-                        best[pid] = cand
-        if best:
-            yield pd.DataFrame([{"pid": p, "score": v[0], "id": v[1], "vec": np.asarray(v[2]).tolist()}
-                                for p, v in best.items()], columns=["pid", "score", "id", "vec"])
+                for pid in bc.value.get(base, ()):
+                    draw = uniform_draw(hashes, seed, pid, 0)
+                    j = int(np.argmax(draw))
+                    out.append({"pid": pid, "score": float(draw[j]), "id": ids[j], "vec": mat[j].tolist()})
+            if out:
+                yield pd.DataFrame(out)
     return run
 
 
-
 _COST_SCHEMA = T.StructType([T.StructField("pid", T.IntegerType()), T.StructField("cost", T.DoubleType())])
 
 _SAMPLE_SCHEMA = T.StructType([
@@ -331,7 +309,7 @@ class GroupedKMeans:
     """Lockstep Lloyd's k-means over many problems sharing one cached point table."""
 
     def __init__(self, points: DataFrame, base_cols=(), seed: int = DEFAULT_SEED,
-                 max_iter: int = 300, tol: float = 0.0):
+                 max_iter: int = MAX_ITERATIONS, tol: float = 0.0):
         self.base_cols = list(base_cols)
         # Every iteration rereads the points: keep them in executor memory (the
         # lineage behind them is already cut, so a lost block is cheap to rebuild),
@@ -351,24 +329,14 @@ class GroupedKMeans:
     def _broadcast(self, table):
         return self.spark.sparkContext.broadcast(table)
 
-    def _seed(self, problems: list[Problem]) -> None:
-        """k-means++ for small k (one pass per centre); k-means|| beyond ``PARALLEL_SEED_K``."""
-        small = [p for p in problems if p.k <= PARALLEL_SEED_K]
-        large = [p for p in problems if p.k > PARALLEL_SEED_K]
-        if small:
-            self._seed_sequential(small)
-        if large:
-            self._seed_parallel(large)
-
     def _collect_map(self, fn, schema):
         return self.points.mapInPandas(fn, schema).collect()
 
-    def _seed_parallel(self, problems: list[Problem], rounds: int = 5) -> None:
+    def _seed(self, problems: list[Problem], rounds: int = 5) -> None:
         """k-means|| seeding: a uniform first candidate, ``rounds`` oversampling passes
         drawing about 2k points each, then weighted k-means++ over the candidates."""
-        for p in problems:
-            p.centers = np.zeros((0, 0))
-        self._seed_sequential(problems, steps=1)
+        self._seed_first(problems)
+        problems = [p for p in problems if p.k]
         cands = {p.pid: p.centers for p in problems}
         for r in range(rounds):
             table: dict = {}
@@ -413,68 +381,39 @@ class GroupedKMeans:
                 centers = np.vstack([centers] + [centers[-1:]] * (p.k - len(centers)))
             p.centers = centers
 
-    def _seed_sequential(self, problems: list[Problem], steps: int | None = None) -> None:
-        max_k = max(p.k for p in problems) if steps is None else steps
+    def _seed_first(self, problems: list[Problem]) -> None:
+        """One point per problem, drawn uniformly; a problem without points gets k = 0."""
+        table: dict = {}
         for p in problems:
-            p.centers = np.zeros((0, 0))
-        for step in range(max_k):
-            active = [p for p in problems if len(p.centers) < min(p.k, max_k)]
-            if not active:
-                break
-            table: dict = {}
-            for p in active:
-                table.setdefault(p.base, []).append((p.pid, p.centers if len(p.centers) else None))
-            bc = self._broadcast(table)
-            fn = _seed_candidates(self.base_cols, bc, self.seed, step)
-            chosen = {}
-            for r in self.points.mapInPandas(fn, _SEED_SCHEMA).collect():
-                old = chosen.get(r["pid"])
-                if old is None or (r["score"], r["id"]) > (old[0], old[1]):
-                    chosen[r["pid"]] = (r["score"], r["id"], np.asarray(r["vec"], dtype=np.float64))
-            chosen = {pid: v[2] for pid, v in chosen.items()}
-            bc.unpersist()
-            for p in active:
-                v = chosen.get(p.pid)
-                if v is None:
-                    p.k = len(p.centers)
-                    continue
-                if len(p.centers) and np.any(np.all(p.centers == v, axis=1)):
-                    continue
-                p.centers = v[None, :] if len(p.centers) == 0 else np.vstack([p.centers, v])
+            table.setdefault(p.base, []).append(p.pid)
+        bc = self._broadcast(table)
+        draws = self.points.mapInPandas(_first_points(self.base_cols, bc, self.seed), _SEED_SCHEMA)
+        best = F.max(F.struct("score", "id", "vec")).alias("best")
+        chosen = {r["pid"]: r["best"]["vec"] for r in draws.groupBy("pid").agg(best).collect()}
+        bc.unpersist()
+        for p in problems:
+            if p.pid in chosen:
+                p.centers = np.array([chosen[p.pid]], dtype=np.float64)
+            else:
+                p.k = 0
 
-    def _partials(self, problems: list[Problem]):
-        """One Lloyd step for all problems: per-cluster count, mean, cost, min id, farthest point.
+    def _partials(self, problems: list[Problem]) -> dict:
+        """One Lloyd step for all problems: {problem: {cluster: count, mean, cost, min id, farthest point}}.
 
-        Each task returns at most one partial row per (problem, cluster); the
-        partials (tasks x clusters rows) are merged on the driver, as a
-        depth-one tree aggregate would.
+        Spark merges the tasks' sums; the driver receives one row per (problem, cluster).
         """
         table: dict = {}
         for p in problems:
             table.setdefault(p.base, []).append((p.pid, p.centers))
         bc = self._broadcast(table)
-        rows = self.points.mapInPandas(_lloyd_partials(self.base_cols, bc), _PARTIAL_SCHEMA).collect()
+        rows = merged_partials(self.points.mapInPandas(_lloyd_partials(self.base_cols, bc), PARTIAL_SCHEMA)).collect()
         bc.unpersist()
-        merged: dict = {}
-        for r in rows:
-            key = (r["pid"], r["cluster"])
-            total = np.asarray(r["mean"], dtype=np.float64) * r["cnt"]
-            m = merged.get(key)
-            if m is None:
-                merged[key] = {"cnt": r["cnt"], "sum": total, "cost": r["cost"], "min_id": r["min_id"],
-                               "far_d2": r["far_d2"], "far_vec": r["far_vec"]}
-                continue
-            m["cnt"] += r["cnt"]
-            m["sum"] = m["sum"] + total
-            m["cost"] += r["cost"]
-            if r["min_id"].encode("utf-8") < m["min_id"].encode("utf-8"):
-                m["min_id"] = r["min_id"]
-            if r["far_d2"] > m["far_d2"]:
-                m["far_d2"], m["far_vec"] = r["far_d2"], r["far_vec"]
         out: dict = {}
-        for (pid, cluster), m in merged.items():
-            m["mean"] = m["sum"] / m["cnt"]
-            out.setdefault(pid, {})[cluster] = m
+        for r in rows:
+            *sums, cost = r["totals"]
+            out.setdefault(r["pid"], {})[r["cluster"]] = {
+                "cnt": r["cnt"], "mean": np.array(sums) / r["cnt"], "cost": cost, "min_id": r["min_id"],
+                "far_d2": r["far"]["d2"], "far_vec": r["far"]["vec"]}
         return out
 
     def fit(self, specs, n_init: int = 1) -> dict:
@@ -507,8 +446,13 @@ class GroupedKMeans:
                 empty = [c for c in range(p.k) if c not in clusters]
                 for c, r in clusters.items():
                     new[c] = np.asarray(r["mean"], dtype=np.float64)
+                scale = 1.0 + float(np.max(np.sum(new ** 2, axis=1)))
                 if empty:
                     far = sorted(clusters.values(), key=lambda r: -r["far_d2"])
+                    if far[0]["far_d2"] <= 1e-24 * scale:
+                        # Every point lies on a centre: there are no more distinct places.
+                        p.centers, p.k, p.converged = new[sorted(clusters)], len(clusters), True
+                        continue
                     for c, r in zip(empty, far):
                         new[c] = np.asarray(r["far_vec"], dtype=np.float64)
                     p.centers = new
@@ -516,12 +460,14 @@ class GroupedKMeans:
                     continue
                 shift = float(np.max(np.sum((new - p.centers) ** 2, axis=1))) if p.k else 0.0
                 p.centers = new
-                scale = 1.0 + float(np.max(np.sum(new ** 2, axis=1)))
                 if shift <= (self.tol ** 2 + 1e-24) * scale:
                     p.converged = True
                 else:
                     still.append(p)
             active = still
+        if active:
+            raise RuntimeError(f"k-means has not settled after {self.max_iter} iterations for "
+                               + ", ".join(f"k = {p.k} {p.base or ''}".strip() for p in active))
         # One more pass so reported centres are exactly the means of the final labels.
         final = [p for p in problems if p.k > 0]
         parts = self._partials(final) if final else {}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odlens.operators.diagnostics import knee_of
-from odlens.operators.kmeans import (DEFAULT_SEED, GroupedKMeans, distinct_vector_counts,
+from odlens.operators.kmeans import (DEFAULT_SEED, MAX_ITERATIONS, GroupedKMeans, distinct_vector_counts,
                                      nearest_center_expr, prepare_points)
 from odlens.operators.vectors import feature_columns, feature_vectors, standardize
 from odlens.schemas import INDICATOR_PREFIX, MARKET_MEASURES
@@ -63,7 +63,7 @@ def market_points(features: DataFrame, names=None) -> MarketPoints:
                         [float(r["deviation"] or 0.0) for r in rows], n_distinct)
 
 
-def kmeans_engine(points: MarketPoints, seed: int = DEFAULT_SEED, max_iter: int = 300) -> GroupedKMeans:
+def kmeans_engine(points: MarketPoints, seed: int = DEFAULT_SEED, max_iter: int = MAX_ITERATIONS) -> GroupedKMeans:
     return GroupedKMeans(materialize(prepare_points(points.scaled, "OD_ndir", "scaled", [])),
                          seed=seed, max_iter=max_iter)
 
@@ -85,7 +85,7 @@ def choose_k(k, elbow: dict | None, n_distinct: int) -> int:
 
 
 def fit_market_model(points: MarketPoints, k=None, seed: int = DEFAULT_SEED, n_init: int = 1,
-                     max_iter: int = 300, sweep: bool = True) -> tuple[MarketModel, GroupedKMeans]:
+                     max_iter: int = MAX_ITERATIONS, sweep: bool = True) -> tuple[MarketModel, GroupedKMeans]:
     engine = kmeans_engine(points, seed, max_iter)
     elbow = elbow_sweep(engine, points.n_distinct) if (k is None and sweep) else {}
     k_used = choose_k(k, elbow, points.n_distinct)
@@ -107,7 +107,7 @@ def label_points(points: MarketPoints, model: MarketModel) -> DataFrame:
 
 
 def cluster_markets(features: DataFrame, k=None, seed: int = DEFAULT_SEED, n_init: int = 1,
-                    max_iter: int = 300) -> tuple[DataFrame, MarketModel, MarketPoints]:
+                    max_iter: int = MAX_ITERATIONS) -> tuple[DataFrame, MarketModel, MarketPoints]:
     """Label every market of a feature table with its cluster.
 
     Returns the input rows (markets with no null feature) plus
@@ -160,7 +160,7 @@ def save_model(spark: SparkSession, model: MarketModel, root: str) -> str:
 
 def load_model(spark: SparkSession, path: str) -> MarketModel:
     rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["position"])
-    meta = json.loads(rows[0]["meta"]) if rows else {}
+    meta = json.loads(rows[0]["meta"] or "{}") if rows else {}
     centers = np.array([r["centroid_values"] for r in rows], dtype=float).T
     return MarketModel([r["feature_name"] for r in rows], [r["mean"] for r in rows],
                        [r["deviation"] for r in rows], centers, meta.get("seed", DEFAULT_SEED),
@@ -208,7 +208,7 @@ def elbow_table(spark: SparkSession, model: MarketModel) -> DataFrame:
 
 
 def run_model(features: DataFrame, out_dir: str, k=None, seed: int = DEFAULT_SEED, n_init: int = 1,
-              max_iter: int = 300) -> dict:
+              max_iter: int = MAX_ITERATIONS) -> dict:
     """The model step end to end: fit, label, and write every output of the run.
 
     Writes under ``out_dir``: the labelled markets and the cluster summary as
@@ -222,7 +222,7 @@ def run_model(features: DataFrame, out_dir: str, k=None, seed: int = DEFAULT_SEE
     spark = features.sparkSession
     labelled, model, points = cluster_markets(features, k, seed, n_init, max_iter)
     summary = cluster_summary(label_points(points, model))
-    paths = write_results(labelled, summary, out_dir, model.k)
+    paths = write_results(labelled, summary, out_dir, model.k, model.feature_names)
     paths["model"] = save_model(spark, model, f"{out_dir}/models")
     if model.elbow:
         paths["elbow"] = f"{out_dir}/elbow_curve"

@@ -84,10 +84,11 @@ def cluster_markets(spark: SparkSession, data_dir: str, k=None, seed: int = DEFA
 def cluster_summary(spark: SparkSession, data_dir: str, k=None, out_dir: str | None = None,
                     model_path: str | None = None, **scope) -> DataFrame:
     """Per-cluster counts and feature means, also written as this k's summary CSV."""
-    from odlens.sources.results import results_paths, write_csv
+    from odlens.sources.results import named_means, results_paths, write_csv
     labelled, model, _, _ = _labelled(spark, data_dir, k, model_path, **scope)
     summary = mdl.cluster_summary(labelled)
-    write_csv(summary, results_paths(out_dir or work_path(spark, "model-run"), model.k)["summary"])
+    write_csv(named_means(summary, model.feature_names),
+              results_paths(out_dir or work_path(spark, "model-run"), model.k)["summary"])
     return summary
 
 
@@ -135,19 +136,21 @@ def save_model(spark: SparkSession, data_dir: str, k=None, model_dir: str | None
     return mdl.model_rows(spark, mdl.load_model(spark, path))
 
 
-def label_with_saved_model(spark: SparkSession, data_dir: str, k=None, model_dir: str | None = None,
+def label_with_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None,
                            year: int | None = None, quarter: int | None = None, **scope) -> DataFrame:
-    """Label per-quarter markets with a model saved from the whole-data fit.
+    """Label per-quarter markets with the model saved at ``model_path``, which is not fitted again.
 
+    Without a path, a model of the whole input is fitted and saved first.
     ``year``/``quarter`` choose one period; without them every quarter is labelled.
     """
     from odlens.session import materialize
-    # The fit and the per-quarter features both read the prepared tickets: prepare once.
-    prepared = materialize(prepared_tickets_in(spark, data_dir))
-    features = feat.scoped_od_features(prepared, scope_of(**scope))
-    model, _ = mdl.fit_market_model(mdl.market_points(features), k)
-    path = mdl.save_model(spark, model, model_dir or work_path(spark, "models"))
-    saved = mdl.load_model(spark, path)
+    prepared = prepared_tickets_in(spark, data_dir)
+    if model_path is None:
+        # The fit and the per-quarter features both read the prepared tickets: prepare once.
+        prepared = materialize(prepared)
+        model, _ = mdl.fit_market_model(mdl.market_points(feat.scoped_od_features(prepared)))
+        model_path = mdl.save_model(spark, model, work_path(spark, "models"))
+    saved = mdl.load_model(spark, model_path)
     by_quarter = feat.od_features_by_quarter(prepared, scope_of(**scope))
     if year is not None:
         by_quarter = by_quarter.where(F.col("Year") == year)
@@ -162,7 +165,7 @@ def write_results(spark: SparkSession, data_dir: str, k=None, out_dir: str | Non
     labelled, model, points = mdl.cluster_markets(_features(spark, data_dir, **scope), k)
     summary = mdl.cluster_summary(mdl.label_points(points, model))
     out = out_dir or work_path(spark, "results")
-    paths = res.write_results(labelled, summary, out, model.k)
+    paths = res.write_results(labelled, summary, out, model.k, model.feature_names)
     return res.read_labelled(spark, paths["labelled"], labelled.schema)
 
 
@@ -174,12 +177,12 @@ def cluster_markets_per_request(spark: SparkSession, data_dir: str, seed: int =
     from odlens.session import materialize
     parsed = materialize(parsed_requests_in(spark, data_dir))
     features = materialize(rq.od_features_per_request(prepared_tickets_in(spark, data_dir), parsed))
-    labels, fits = rq.cluster_markets_per_request(features, parsed, seed)
+    labels, models = rq.cluster_markets_per_request(features, parsed, seed)
     labels = materialize(labels)
     out = out_dir or work_path(spark, "requests")
     labels.write.mode("overwrite").partitionBy("request_id").parquet(f"{out}/labels")
     rq.request_summaries(features, labels).write.mode("overwrite").partitionBy("request_id").parquet(
         f"{out}/summaries")
-    rq.request_models(spark, fits).write.mode("overwrite").partitionBy("request_id").parquet(
+    models.write.mode("overwrite").partitionBy("request_id").parquet(
         f"{out}/models")
     return labels

@@ -18,7 +18,7 @@ from odlens.operators.kmeans import DEFAULT_SEED, GroupedKMeans, distinct_vector
 from odlens.operators.diagnostics import knee_of
 from odlens.operators.markets import market_features
 from odlens.operators.vectors import standardize
-from odlens.schemas import MARKET_FEATURE_COLUMNS, MARKET_MEASURES
+from odlens.schemas import INDICATOR_PREFIX, MARKET_FEATURE_COLUMNS, MARKET_MEASURES
 from odlens.session import materialize
 
 LIST_OPTIONS = {"state": "states", "airport": "airports", "rpcarrier": "carriers"}
@@ -149,11 +149,11 @@ def cluster_markets_per_request(features: DataFrame, parsed: DataFrame, seed: in
                                 k_range=K_RANGE):
     """k, labels and fits of every accepted request's markets.
 
-    Returns ``(labels, fits)`` where labels has (request_id, OD_ndir, k_used,
-    cluster_kmeans) and fits maps request_id to its final fit.
+    Returns ``(labels, models)``: labels has (request_id, OD_ndir, k_used,
+    cluster_kmeans), models the rows of ``request_models``.
     """
     vectors = materialize(request_vectors(features))
-    scaled, _ = standardize(vectors, group=["request_id"])
+    scaled, statistics = standardize(vectors, group=["request_id"])
     scaled = materialize(scaled)
     distinct = {b[0]: n for b, n in distinct_vector_counts(scaled, "scaled", ["request_id"]).items()}
     given = {r["request_id"]: r["n_clusters"] for r in
@@ -177,7 +177,7 @@ def cluster_markets_per_request(features: DataFrame, parsed: DataFrame, seed: in
                            tag_col="k_used")
     labels = labels.select("request_id", F.col("_id").alias("OD_ndir"), F.col("k_used").cast("int"),
                            "cluster_kmeans")
-    return labels, chosen
+    return labels, request_models(vectors, statistics, chosen)
 
 
 def request_summaries(features: DataFrame, labels: DataFrame) -> DataFrame:
@@ -187,8 +187,18 @@ def request_summaries(features: DataFrame, labels: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("OD_ndir_count"), *[F.avg(c).alias(c) for c in MARKET_MEASURES])
 
 
-def request_models(spark, fits: dict) -> DataFrame:
-    """One row per (request, cluster) with its centre, from the driver-held fits."""
-    rows = [(int(rid), int(i), [float(v) for v in c]) for rid, f in fits.items()
-            for i, c in enumerate(f.centers)]
-    return spark.createDataFrame(rows, "request_id bigint, cluster_kmeans int, centroid array<double>")
+def request_models(vectors: DataFrame, statistics: DataFrame, fits: dict) -> DataFrame:
+    """Each request's model, one row per feature, as ``load_model`` reads it from a request's folder.
+
+    ``fits`` maps request_id to its final fit; scaling and feature names come from the data.
+    """
+    values = vectors.sparkSession.createDataFrame(
+        [(int(rid), i, [float(v) for v in column]) for rid, f in fits.items() for i, column in enumerate(f.centers.T)],
+        "request_id bigint, position int, centroid_values array<double>")
+    names = F.concat(F.array(*[F.lit(m) for m in MARKET_MEASURES]),
+                     F.transform("vocabulary", lambda code: F.concat(F.lit(INDICATOR_PREFIX), code)))
+    named = (vectors.groupBy("request_id").agg(F.first("vocabulary").alias("vocabulary"))
+             .select("request_id", F.posexplode(names).alias("position", "feature_name")))
+    return (named.join(statistics, ["request_id", "position"]).join(values, ["request_id", "position"])
+            .select("request_id", "position", "feature_name", "mean", "deviation", "centroid_values",
+                    F.lit(None).cast("string").alias("meta")))

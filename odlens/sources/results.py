@@ -29,11 +29,17 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
-def write_results(labelled: DataFrame, summary: DataFrame, out_dir: str, k: int) -> dict:
+def named_means(summary: DataFrame, names: list[str]) -> DataFrame:
+    """A cluster summary with one column per feature instead of the array of means."""
+    return summary.select("cluster_kmeans", "OD_ndir_count",
+                          *[F.col("feature_means")[i].alias(name) for i, name in enumerate(names)])
+
+
+def write_results(labelled: DataFrame, summary: DataFrame, out_dir: str, k: int, names: list[str]) -> dict:
     """Replace the CSV folders of this k with the labelled markets and the summary."""
     paths = results_paths(out_dir, k)
     write_csv(labelled, paths["labelled"])
-    write_csv(summary, paths["summary"])
+    write_csv(named_means(summary, names), paths["summary"])
     return paths
 
 

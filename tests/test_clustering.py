@@ -7,9 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from odlens.operators import diagnostics as diag
-from odlens.operators.kmeans import GroupedKMeans, prepare_points
+from odlens.operators.kmeans import PARTIAL_SCHEMA, GroupedKMeans, merged_partials, prepare_points
 from odlens.operators.vectors import standardize
 from odlens.plans import model as mdl
+from odlens.plans.requests import cluster_markets_per_request
+from odlens.schemas import MARKET_MEASURES
+from odlens.sources.results import write_results
 
 
 @pytest.fixture()
@@ -123,3 +126,53 @@ def test_large_k_uses_parallel_seeding_and_reaches_a_fixed_point(spark):
     lab = d2.argmin(axis=1)
     means = np.vstack([pts[lab == c].mean(axis=0) for c in range(res.k)])
     assert np.allclose(means, res.centers, rtol=1e-6, atol=1e-9)
+
+
+@pytest.mark.parametrize("k", [20, 21])
+def test_many_clusters_settle_on_their_means(spark, k):
+    rng = np.random.default_rng(5)
+    rows = [(f"m{i:03d}", [float(v) for v in rng.normal(size=2)]) for i in range(200)]
+    res = _fit(spark.createDataFrame(rows, "OD_ndir string, scaled array<double>"), k)
+    points = np.array([v for _, v in rows])
+    nearest = np.argmin(((points[:, None] - res.centers[None]) ** 2).sum(2), axis=1)
+    assert res.k == k and np.bincount(nearest).tolist() == res.sizes
+    assert np.allclose(res.centers, [points[nearest == c].mean(0) for c in range(k)])
+
+
+def test_a_fit_that_has_not_settled_fails(spark):
+    rows = [(f"m{i}", [float(i * i)]) for i in range(50)]
+    points = prepare_points(spark.createDataFrame(rows, "OD_ndir string, scaled array<double>"), "OD_ndir", "scaled", [])
+    with pytest.raises(RuntimeError, match="not settled"):
+        GroupedKMeans(points, max_iter=1).fit([((), 5)])
+
+
+def test_tasks_sums_are_merged_to_one_row_per_cluster(spark):
+    far = [(1.0, "b", [1.0]), (2.0, "a", [2.0]), (2.0, "c", [3.0])]
+    rows = [(0, 1, task, 2, [float(task), 0.5], f"id{task}", far[task]) for task in range(3)]
+    got = merged_partials(spark.createDataFrame(rows, PARTIAL_SCHEMA).repartition(3)).collect()
+    assert [(r["cnt"], r["totals"], r["min_id"], r["far"]["id"]) for r in got] == [(6, [3.0, 1.5], "id0", "c")]
+
+
+def test_summary_file_has_one_column_per_feature(spark, scratch_dir):
+    summary = spark.createDataFrame([(0, 3, [0.25, 100.0]), (1, 1, [0.5, None])],
+                                    "cluster_kmeans int, OD_ndir_count long, feature_means array<double>")
+    labelled = spark.createDataFrame([("A-B", 0)], "OD_ndir string, cluster_kmeans int")
+    path = write_results(labelled, summary, f"{scratch_dir}/named-summary", 2, ["prop_Coach", "Distance"])["summary"]
+    got = spark.read.option("header", True).option("inferSchema", True).csv(path).orderBy("cluster_kmeans")
+    assert got.columns == ["cluster_kmeans", "OD_ndir_count", "prop_Coach", "Distance"]
+    assert [tuple(r) for r in got.collect()] == [(0, 3, 0.25, 100.0), (1, 1, 0.5, None)]
+
+
+def test_a_requests_saved_model_labels_its_markets_alike(spark, scratch_dir):
+    # Made-up features of one request: two groups of markets.
+    rows = [(7, f"A-{c}", *[0.1 * i + (5.0 if i > 3 else 0.0)] * len(MARKET_MEASURES), "AA" if i > 3 else "BB")
+            for i, c in enumerate("BCDEFGHI")]
+    features = spark.createDataFrame(
+        rows, ", ".join(["request_id long", "OD_ndir string", *[f"{m} double" for m in MARKET_MEASURES], "TopCarrier string"]))
+    parsed = spark.createDataFrame([(7, "ok", None, 2)], "request_id long, status string, reason string, n_clusters int")
+    labels, models = cluster_markets_per_request(features, parsed)
+    models.write.partitionBy("request_id").parquet(f"{scratch_dir}/request-models")
+    saved = mdl.load_model(spark, f"{scratch_dir}/request-models/request_id=7")
+    assert saved.k == 2 and saved.vocabulary == ["AA", "BB"]
+    again = mdl.label_with_model(features, saved).select("OD_ndir", "cluster_kmeans")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, labels.select("OD_ndir", "cluster_kmeans").collect()))
