@@ -116,11 +116,12 @@ def check_od_coverage(in_scope: DataFrame) -> DataFrame:
 
 
 def list_missing_markets(in_scope: DataFrame) -> DataFrame:
-    """Markets in scope lacking a top carrier (all their carriers are null)."""
-    from odlens.operators.markets import distinct_ods, od_top_carrier
-    return (distinct_ods(in_scope).select("OD_ndir")
-            .join(od_top_carrier(in_scope).select("OD_ndir"), "OD_ndir", "left_anti")
-            .withColumn("check", F.lit("top_carrier")))
+    """(OD_ndir, check) of every market in scope without a row in the stop, cabin or carrier table."""
+    from odlens.operators.markets import distinct_ods, od_cabin_mix, od_stop_mix, od_top_carrier
+    tables = {"stop_mix": od_stop_mix, "cabin_mix": od_cabin_mix, "top_carrier": od_top_carrier}
+    missing = [distinct_ods(in_scope).select("OD_ndir").join(table(in_scope).select("OD_ndir"), "OD_ndir", "left_anti")
+               .withColumn("check", F.lit(name)) for name, table in tables.items()]
+    return missing[0].unionByName(missing[1]).unionByName(missing[2])
 
 
 def check_share_sum(cabin_mix: DataFrame) -> DataFrame:

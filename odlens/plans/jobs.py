@@ -253,10 +253,13 @@ def market_network_edges(spark: SparkSession, data_dir: str, **scope) -> DataFra
 
 
 def check_od_coverage(spark: SparkSession, data_dir: str, fail_on_violation: bool = False,
-                      **scope) -> DataFrame:
-    from odlens.session import materialize
+                      report_dir: str | None = None, **scope) -> DataFrame:
+    """Counts of missing and extra markets per table; the missing ones are written to a report."""
+    from odlens.session import materialize, work_path
     # Four aggregates read the tickets in scope: prepare them once.
     in_scope = materialize(_in_scope(spark, data_dir, **scope))
+    chk.list_missing_markets(in_scope).write.mode("overwrite").parquet(
+        report_dir or work_path(spark, "missing-markets"))
     return _checked(chk.check_od_coverage(in_scope), fail_on_violation, ("missing", "extra"))
 
 

@@ -90,10 +90,12 @@ def fit_market_model(points: MarketPoints, k=None, seed: int = DEFAULT_SEED, n_i
     elbow = elbow_sweep(engine, points.n_distinct) if (k is None and sweep) else {}
     k_used = choose_k(k, elbow, points.n_distinct)
     if k_used in elbow and n_init == 1:
-        fit = elbow[k_used]
+        centers = elbow[k_used].centers
     else:
-        fit = engine.fit([((), k_used)], n_init=n_init)[((), k_used)]
-    model = MarketModel(points.names, points.means, points.deviations, fit.centers, seed,
+        fits = engine.fit([((), k_used)], n_init=n_init)
+        # Without markets there is nothing to fit: the model is one empty cluster at the mean.
+        centers = fits[((), k_used)].centers if fits else np.zeros((1, len(points.names)))
+    model = MarketModel(points.names, points.means, points.deviations, centers, seed,
                         {kk: (r.cost, r.seconds) for kk, r in elbow.items()})
     return model, engine
 

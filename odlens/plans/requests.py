@@ -2,7 +2,7 @@
 features of every accepted request, and one clustering per request.
 
 All requests are evaluated together. Prepared tickets are joined once with
-the (small, size-checked) accepted request table on the scope predicate, and
+the accepted request table on the scope predicate, and
 each ticket row then feeds the aggregates of every request whose scope it
 matches; grouping keys gain ``request_id``. Clustering runs every request's
 k sweep and final fit in lockstep.
@@ -22,7 +22,6 @@ from odlens.schemas import INDICATOR_PREFIX, MARKET_FEATURE_COLUMNS, MARKET_MEAS
 from odlens.session import materialize
 
 LIST_OPTIONS = {"state": "states", "airport": "airports", "rpcarrier": "carriers"}
-MAX_BROADCAST_REQUESTS = 10000
 K_RANGE = (2, 17)
 DEFAULT_K = 3
 
@@ -99,25 +98,11 @@ def quarantine_rejected(parsed: DataFrame, path: str) -> None:
 def tickets_per_request(prepared: DataFrame, accepted: DataFrame) -> DataFrame:
     """Prepared tickets tagged with every accepted request whose scope they match.
 
-    The request table is broadcast after checking its size; above the bound
-    the requests are processed in bounded chunks and the results unioned.
+    Spark broadcasts the request table if its size allows.
     """
-    options = accepted.select("request_id", "states", "airports", "carriers", "roundtrip",
-                              "distance_min", "distance_max")
-    opts = options.select("request_id", *[F.col(c).alias(f"_r_{c}") for c in options.columns[1:]])
-    n = opts.count()
-    cond = request_scope_condition(prefix="_r_")
-    drop = [c for c in opts.columns if c.startswith("_r_")]
-    if n <= MAX_BROADCAST_REQUESTS:
-        return prepared.join(F.broadcast(opts), cond, "inner").drop(*drop)
-    n_chunks = n // MAX_BROADCAST_REQUESTS + 1
-    chunks = opts.withColumn("_chunk", F.pmod(F.xxhash64("request_id"), F.lit(n_chunks)))
-    out = None
-    for i in range(n_chunks):
-        part = F.broadcast(chunks.where(F.col("_chunk") == i).drop("_chunk"))
-        piece = prepared.join(part, cond, "inner").drop(*drop)
-        out = piece if out is None else out.unionByName(piece)
-    return out
+    options = ["states", "airports", "carriers", "roundtrip", "distance_min", "distance_max"]
+    scopes = accepted.select("request_id", *[F.col(c).alias(f"_r_{c}") for c in options])
+    return prepared.join(scopes, request_scope_condition(prefix="_r_")).drop(*[f"_r_{c}" for c in options])
 
 
 def od_features_per_request(prepared: DataFrame, parsed: DataFrame) -> DataFrame:
