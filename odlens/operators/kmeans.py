@@ -332,7 +332,7 @@ class GroupedKMeans:
     def _collect_map(self, fn, schema):
         return self.points.mapInPandas(fn, schema).collect()
 
-    def _seed(self, problems: list[Problem], rounds: int = 5) -> None:
+    def _seed(self, problems: list[Problem], rounds: int = 2) -> None:
         """k-means|| seeding: a uniform first candidate, ``rounds`` oversampling passes
         drawing about 2k points each, then weighted k-means++ over the candidates."""
         self._seed_first(problems)
