@@ -1,24 +1,21 @@
-"""Remove passages that an earlier document holds already, by sorting suffixes.
+"""Remove passages that an earlier document holds already.
 
 A byte goes if it lies in a string of ``MIN_BYTES`` bytes that also starts in a
-document with a smaller id. Sorting every suffix of a corpus would move many times
-its size, so only suffixes at anchors are sorted: of the places where a string of
+document with a smaller id. Comparing every string of a corpus would move many times
+its size, so strings are looked up by anchors first: of the places where a string of
 ``MIN_BYTES`` bytes can be told apart, the one whose next ``HEAD`` bytes have the
 smallest hash. Equal strings have the same anchor, so no match is missed.
 
-1. Anchored suffixes are range-partitioned by their leading bytes, with splitters
-   from a sample, and sorted bucket by bucket, first by the leading word and only
-   among equals by what follows. A string reaches at least ``SIDE`` bytes beyond its
-   anchor's head on one side, so an anchor whose surroundings no other document
-   shares, neither ahead nor behind, is dropped.
+1. A string reaches at least ``SIDE`` bytes beyond its anchor's head on one side. Both
+   sides of every anchor go to the buckets of their hashes, and an anchor is dropped if
+   no other document shares either.
 2. Around the anchors left, the strings themselves go to the buckets of their heads
    and are matched in full, by a 64-bit hash, against the smallest id that has them.
 3. Matched strings are cut out of their documents.
 
 Tasks resolve repeats among their own documents before anything is shuffled and
-send one row for each distinct head or string, so a passage in a third of all
-documents arrives at its bucket once per task, not once per document. Equal heads
-never straddle a bucket's boundary, because splitters compare leading bytes only.
+send one row for each distinct side or string, so a passage in a third of all
+documents arrives at its bucket once per task, not once per document.
 
 Defined cases: null texts are empty; rows without an id count as the last ones;
 rows that repeat an id do not cut each other; texts shorter than ``MIN_BYTES``
@@ -43,7 +40,9 @@ SPAN = MIN_BYTES - HEAD + 1
 SIDE = (MIN_BYTES - HEAD) // 2
 CHUNK, FLUSH = 1 << 20, 12 << 20
 PLACE = np.uint64((1 << 21) - 1)
-SAMPLE_DOCS, LAST = 500, (1 << 63) - 1
+LOW = np.uint64((1 << 32) - 1)
+LAST = (1 << 63) - 1
+SURE, TOLD, ASKED = 0, 1, 2  # a side known to be shared, one that needs no answer, and the first anchor number
 BLOB = "bucket long, data binary"
 
 
@@ -94,15 +93,15 @@ def anchors(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def surroundings(text: np.ndarray, start: np.ndarray, count: np.ndarray, lead: np.ndarray) -> np.ndarray:
-    """Three numbers per anchor: its first 8 bytes, which sort like the bytes, and hashes of its
-    head with the ``SIDE`` bytes ahead and behind, or 0 where none of its strings reaches so far."""
+    """Three hashes per anchor: of its head, and of its head with the ``SIDE`` bytes ahead and
+    behind, or 0 where none of its strings reaches so far."""
     at = start + lead
-    word = np.ascontiguousarray(text[at[:, None] + np.arange(8)]).view(">u8").astype(np.uint64).ravel()
-    wide = np.append(rolling_hash(text, HEAD + SIDE) >> np.uint64(32), np.uint64(0)) | np.uint64(1)
+    halves = np.ascontiguousarray(text[at[:, None] + np.arange(HEAD)]).view(np.uint64)
+    wide = np.append(rolling_hash(text, HEAD + SIDE), np.uint64(0)) | np.uint64(1)
     last = len(wide) - 1
     ahead = np.where(lead - count + 1 <= SIDE, wide[np.minimum(at, last)], np.uint64(0))
     behind = np.where(lead >= SIDE, wide[np.maximum(at - SIDE, 0)], np.uint64(0))
-    return np.stack([word, ahead, behind], 1)
+    return np.stack([_mixed(halves[:, 0], halves[:, 1]), ahead, behind], 1)
 
 
 def multikey_sort(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -191,39 +190,48 @@ def _dealt(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, byte
         yield int(bucket[order[a]]), _pack(*(c[order[a:b]] for c in columns))
 
 
-def _told_apart(words: np.ndarray, side: int, rank: np.ndarray, sure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each anchor shares its first bytes and one side with another document, and one anchor of each such class.
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return (hashes >> np.uint64(32)).astype(np.int64) % buckets
 
-    Classes with an anchor that is ``sure`` to be shared count as shared.
+
+def _told_apart(sides: np.ndarray, rank: np.ndarray, sure: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether another document has each side too, and one place of each such class of equal sides.
+
+    Classes with a side that is ``sure`` to be shared count as shared.
+    """
+    if not len(sides):
+        return np.zeros(0, bool), np.zeros(0, np.int64)
+    order, group = multikey_sort(sides[:, None])
+    first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    ranks = rank[order]
+    differ = (np.minimum.reduceat(ranks, first) != np.maximum.reduceat(ranks, first)) | np.logical_or.reduceat(sure[order], first)
+    shared = np.zeros(len(sides), bool)
+    shared[order] = differ[group]
+    return shared, order[first[differ]]
+
+
+def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
+    """(place_of, anchor) of the anchors, numbered within their text, that another document may share.
+
+    The two sides of an anchor are looked up apart, each in the bucket of its own hash: an anchor
+    that shares one side within its task may be what a document elsewhere shares the other with.
     """
-    order, group = multikey_sort(words[:, [0, side]])
-    shared, one = np.zeros(len(words), bool), np.zeros(0, np.int64)
-    if len(words):
-        first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        ranks = rank[order]
-        differ = (np.minimum.reduceat(ranks, first) != np.maximum.reduceat(ranks, first)) | np.logical_or.reduceat(sure[order], first)
-        differ &= words[order[first], side] != 0
-        shared[order], one = differ[group], order[first[differ]]
-    return shared, one
-
-
-def shared_anchors(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
-    """(place_of, anchor) of the anchors, numbered within their text, that another document may share."""
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _batches(frames):
             words, doc, _ = anchored_suffixes(batch["text"].tolist())
             rank = batch["place_of"].to_numpy()[doc]
             number = np.arange(len(doc)) - np.searchsorted(doc, doc)
-            sides = [_told_apart(words, side, rank, np.zeros(len(doc), bool)) for side in (1, 2)]
-            known = sides[0][0] | sides[1][0]
-            asked = np.flatnonzero(~known)
-            chosen = np.concatenate([asked, sides[0][1], sides[1][1]])
-            sent, number_sent = words[chosen], np.where(np.arange(len(chosen)) < len(asked), number[chosen], -1)
-            sent[len(asked):len(asked) + len(sides[0][1]), 2] = 0
-            sent[len(asked) + len(sides[0][1]):, 1] = 0
-            order = np.argsort(sent[:, 0])
-            sent, chosen, number_sent = sent[order], chosen[order], number_sent[order]
-            rows = list(_dealt(np.searchsorted(splitters, sent[:, 0], "right"), *sent.T, rank[chosen], number_sent))
+            sides = words[:, 1:].ravel()
+            present = np.flatnonzero(sides)
+            sides, anchor = sides[present], present // 2
+            shared, one = _told_apart(sides, rank[anchor], np.zeros(len(sides), bool))
+            known = np.zeros(len(doc), bool)
+            known[anchor[shared]] = True
+            alone = np.flatnonzero(~shared)
+            asked = np.where(known[anchor[alone]], TOLD, number[anchor[alone]] + ASKED)
+            chosen, asked = np.append(alone, one), np.append(asked, np.full(len(one), SURE))
+            sent = sides[chosen]
+            rows = list(_dealt(_bucket(sent, buckets), sent & LOW, rank[anchor[chosen]], asked))
             rows += _dealt(-1 - (rank[known] & 63), rank[known], number[known])
             yield pd.DataFrame(rows, columns=["bucket", "data"])
 
@@ -231,15 +239,14 @@ def shared_anchors(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
         if key[0] < 0:
             rank, number = (np.concatenate(c) for c in zip(*(_unpack(b, 2) for b in blobs["data"])))
             return pd.DataFrame({"place_of": rank, "anchor": number})
-        *words, rank, number = (np.concatenate(c) for c in zip(*(_unpack(b, 5) for b in blobs["data"])))
-        words = np.stack(words, 1).view(np.uint64)
-        found = (_told_apart(words, 1, rank, number < 0)[0] | _told_apart(words, 2, rank, number < 0)[0]) & (number >= 0)
-        return pd.DataFrame({"place_of": rank[found], "anchor": number[found]})
+        sides, rank, asked = (np.concatenate(c) for c in zip(*(_unpack(b, 3) for b in blobs["data"])))
+        found = _told_apart(sides, rank, asked == SURE)[0] & (asked >= ASKED)
+        return pd.DataFrame({"place_of": rank[found], "anchor": asked[found] - ASKED})
 
     return docs.mapInPandas(send, BLOB).groupBy("bucket").applyInPandas(match, "place_of long, anchor long")
 
 
-def repeated_spans(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
+def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
     """(row, place_of, start, end) of the byte ranges that documents with smaller ids hold already.
 
     ``docs`` has the numbers of its shared ``anchors`` beside row, place_of and text.
@@ -247,11 +254,12 @@ def repeated_spans(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _batches(frames):
             seen, strings, sent, known = {}, [], [], []
-            _, doc, place_at = anchored_suffixes(batch["text"].tolist())
+            words, doc, place_at = anchored_suffixes(batch["text"].tolist())
             edges = np.searchsorted(doc, np.arange(len(batch) + 1))
             for k, (row, rank, text, shared) in enumerate(zip(batch["row"], batch["place_of"], batch["text"], batch["anchors"])):
-                own = place_at[edges[k]:edges[k + 1]]
-                for place in own[[a for a in np.unique(shared) if a < len(own)]].tolist():
+                own = edges[k] + np.unique(shared)
+                own = own[own < edges[k + 1]]
+                for head, place in zip(words[own, 0].tolist(), place_at[own].tolist()):
                     start = place >> 16
                     end = start + (place >> 8 & 255) + MIN_BYTES - 1
                     string = text[start:end]
@@ -259,9 +267,8 @@ def repeated_spans(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
                         known.append((row, rank, start, end))
                     else:
                         strings.append(string)
-                        sent.append((int.from_bytes(string[place & 255:(place & 255) + 8], "big"), row, rank, start))
-            heads = np.array([s[0] for s in sent], np.uint64)
-            bucket = np.searchsorted(splitters, heads, "right")
+                        sent.append((head, row, rank, start))
+            bucket = _bucket(np.array([s[0] for s in sent], np.uint64), buckets)
             order = np.argsort(bucket, kind="stable")
             edges = [*np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)), len(order)] if len(order) else [0]
             rows = []
@@ -297,15 +304,6 @@ def repeated_spans(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
     return docs.mapInPandas(send, f"{BLOB}, strings binary").groupBy("bucket").applyInPandas(match, "row long, place_of long, start long, end long")
 
 
-def leading_splitters(docs: DataFrame, buckets: int) -> np.ndarray:
-    """Leading words that cut a sample of anchored suffixes into even parts."""
-    rows = max(docs.count(), 1)
-    share = F.shiftrightunsigned("row", 11) / float(1 << 53)
-    sample = docs.where(share * rows < SAMPLE_DOCS).select("text").collect()
-    words = np.sort(anchored_suffixes([r["text"].encode() for r in sample])[0][:, 0])
-    return np.unique(words[np.linspace(0, len(words), buckets, endpoint=False, dtype=int)[1:]]) if len(words) else words
-
-
 def _cut_out(texts: pd.Series, row: pd.Series, rows_cut: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
     rows = []
     for text, own, of, start, end in zip(texts, row, rows_cut, starts, ends):
@@ -332,9 +330,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     dealt = docs.withColumn("__rank", F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))).repartition(parts, "__rank")
     row, text = F.xxhash64(id_col, text_col), F.coalesce(text_col, F.lit(""))
     slim = dealt.select(row.alias("row"), F.col("__rank").alias("place_of"), text.alias("text"))
-    splitters = leading_splitters(docs.select(row.alias("row"), text.alias("text")), 2 * parts)
-    anchors_of = shared_anchors(slim, splitters).groupBy("place_of").agg(F.collect_list("anchor").alias("anchors"))
-    spans = repeated_spans(slim.join(anchors_of.hint("shuffle_hash"), "place_of"), splitters)
+    anchors_of = shared_anchors(slim, 2 * parts).groupBy("place_of").agg(F.collect_list("anchor").alias("anchors"))
+    spans = repeated_spans(slim.join(anchors_of.hint("shuffle_hash"), "place_of"), 2 * parts)
     cuts = spans.groupBy(F.col("place_of").alias("__rank")).agg(*[F.collect_list(c).alias(f"__{c}") for c in ("row", "start", "end")])
     def finished(texts: pd.Series, row: pd.Series, rows_cut: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         found = _cut_out(texts, row, rows_cut, starts, ends)

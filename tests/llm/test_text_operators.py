@@ -18,9 +18,8 @@ from odlens.llm.jobs import tokenizer_file
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def test_removes_exactly_what_earlier_documents_hold(spark):
-    got = repeated_passages.without_repeats(table(spark)).select("doc_id", "text", "cut.*", "size").collect()
-    rows = made_up_texts()
+def cut_by_comparing_all(rows):
+    """(id, n_bytes, n_removed, n_spans, kept) of every row, from all strings of 50 bytes."""
     first = {}
     for i, text in rows:
         data, order = (text or "").encode(), math.inf if i is None else i
@@ -36,10 +35,31 @@ def test_removes_exactly_what_earlier_documents_hold(spark):
                 gone[at:at + 50] = b"\1" * 50
         kept = bytes(c for c, g in zip(data, gone) if not g)
         want[i, len(data), sum(gone), len(re.findall(b"\1+", gone)), kept] += 1
+    return want
+
+
+def test_removes_exactly_what_earlier_documents_hold(spark):
+    got = repeated_passages.without_repeats(table(spark)).select("doc_id", "text", "cut.*", "size").collect()
+    want = cut_by_comparing_all(made_up_texts())
     assert Counter((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got) == want
     assert sum(r["n_removed"] for r in got) > 1000 and got[0]["size"] == "clash"
 
 
+def test_documents_that_share_different_sides_of_one_place(spark):
+    # made-up letters: the second text shares the end of the first, the third its start
+    rng = np.random.default_rng(5)
+
+    def letters(n):
+        return rng.integers(97, 123, n).astype(np.uint8).tobytes().decode()
+
+    rows = []
+    for i in range(0, 600, 3):
+        text, at = letters(120), int(rng.integers(20, 50))
+        rows += [(i, text), (i + 1, letters(40) + text[at:]), (i + 2, text[:at + 35] + letters(40))]
+    got = repeated_passages.without_repeats(table(spark, rows)).select("doc_id", "cut.*").collect()
+    assert Counter((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got) == cut_by_comparing_all(rows)
+
+
 def test_long_texts_keep_matches_across_chunks(monkeypatch):
     text = np.random.default_rng(0).integers(97, 101, 5000).astype(np.uint8).tobytes()
     whole = repeated_passages.anchored_suffixes([text, text[100:900]])
