@@ -11,6 +11,7 @@ smallest hash. Equal strings have the same anchor, so no match is missed.
    no other document shares either.
 2. Around the anchors left, the strings themselves go to the buckets of their heads
    and are matched in full, by a 64-bit hash, against the smallest id that has them.
+   Strings of a head with very many anchors go to the buckets of their own hashes.
 3. Matched strings are cut out of their documents.
 
 Tasks resolve repeats among their own documents before anything is shuffled and
@@ -33,12 +34,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odlens.llm.storage import small_batches
+from odlens.llm.storage import small_batches, stored
 
 MIN_BYTES, HEAD = 50, 16
 SPAN = MIN_BYTES - HEAD + 1
 SIDE = (MIN_BYTES - HEAD) // 2
-CHUNK, FLUSH = 1 << 20, 12 << 20
+CHUNK, FLUSH, CROWD = 1 << 20, 12 << 20, 256
 PLACE = np.uint64((1 << 21) - 1)
 LOW = np.uint64((1 << 32) - 1)
 LAST = (1 << 63) - 1
@@ -215,6 +216,7 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
 
     The two sides of an anchor are looked up apart, each in the bucket of its own hash: an anchor
     that shares one side within its task may be what a document elsewhere shares the other with.
+    Rows with anchor -1 hold the hash of a head that has over ``CROWD`` anchors in some batch.
     """
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _batches(frames):
@@ -233,9 +235,14 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             sent = sides[chosen]
             rows = list(_dealt(_bucket(sent, buckets), sent & LOW, rank[anchor[chosen]], asked))
             rows += _dealt(-1 - (rank[known] & 63), rank[known], number[known])
+            heads, times = np.unique(words[:, 0], return_counts=True)
+            crowded = heads[times > CROWD].view(np.int64)
+            rows += _dealt(-65 - (crowded & 63), crowded)
             yield pd.DataFrame(rows, columns=["bucket", "data"])
 
     def match(key: tuple, blobs: pd.DataFrame) -> pd.DataFrame:
+        if key[0] < -64:
+            return pd.DataFrame({"place_of": np.unique(np.concatenate([_unpack(b, 1)[0] for b in blobs["data"]])), "anchor": -1})
         if key[0] < 0:
             rank, number = (np.concatenate(c) for c in zip(*(_unpack(b, 2) for b in blobs["data"])))
             return pd.DataFrame({"place_of": rank, "anchor": number})
@@ -246,14 +253,53 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.mapInPandas(send, BLOB).groupBy("bucket").applyInPandas(match, "place_of long, anchor long")
 
 
-def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
-    """(row, place_of, start, end) of the byte ranges that documents with smaller ids hold already.
+def _windows(text: bytes, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, run and place in the run of every string in the joined runs ``text``."""
+    count = size - MIN_BYTES + 1
+    owner = np.repeat(np.arange(len(size)), count)
+    shift = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    return rolling_hash(np.frombuffer(text, np.uint8), MIN_BYTES)[np.repeat(np.cumsum(size) - size, count) + shift], owner, shift
 
-    ``docs`` has the numbers of its shared ``anchors`` beside row, place_of and text.
+
+def _held_before(value: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Whether the same value comes with a smaller rank as well."""
+    order = np.argsort(value)
+    first = np.flatnonzero(np.append(True, np.diff(value[order]) != 0))
+    later = np.zeros(len(order), bool)
+    later[order] = rank[order] > np.repeat(np.minimum.reduceat(rank[order], first), np.diff(np.append(first, len(order))))
+    return later
+
+
+def _spans(row: np.ndarray, rank: np.ndarray, start: np.ndarray, owner: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """(row, rank, start, end) of the strings at ``shift`` in their runs, neighbours as one."""
+    new = np.append(True, (owner[1:] != owner[:-1]) | (shift[1:] != shift[:-1] + 1))[:len(owner)]
+    old = np.append(new[1:], True)[:len(owner)]
+    return np.stack([row[owner[new]], rank[owner[new]], start[owner[new]] + shift[new], start[owner[old]] + shift[old] + MIN_BYTES], 1)
+
+
+def _spread(runs: list[tuple[int, int, int, bytes]], buckets: int) -> Iterator[tuple[np.ndarray, list[tuple[int, bytes]]]]:
+    """Spans that runs (row, rank, start, bytes) repeat of each other, and their other strings by the buckets of their own hashes."""
+    ends = np.cumsum([len(r[3]) for r in runs]) // CHUNK
+    for part in np.split(np.arange(len(runs)), np.flatnonzero(np.diff(ends)) + 1) if runs else ():
+        own = [runs[i] for i in part]
+        row, rank, start, size = np.array([(*r[:3], len(r[3])) for r in own], np.int64).T
+        value, owner, shift = _windows(b"".join(r[3] for r in own), size)
+        later = _held_before(value, rank[owner])
+        value, asker, at = value[~later], owner[~later], shift[~later]
+        yield (_spans(row, rank, start, owner[later], shift[later]),
+               list(_dealt(buckets + _bucket(value, buckets), value, row[asker], rank[asker], start[asker] + at)))
+
+
+def strings_by_bucket(docs: DataFrame, buckets: int, crowded: frozenset[int]) -> DataFrame:
+    """Packed strings around shared anchors: below bucket 0 those that are repeats for sure, up to
+    ``buckets`` whole runs by their heads, and beyond it the single strings of ``crowded`` heads.
+
+    Where a common passage begins or ends, every document has a run of its own with the same head.
+    Such runs are taken apart, so that each task sends a string once and no bucket needs them all.
     """
     def send(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _batches(frames):
-            seen, strings, sent, known = {}, [], [], []
+            seen, strings, sent, known, apart = {}, [], [], [], []
             words, doc, place_at = anchored_suffixes(batch["text"].tolist())
             edges = np.searchsorted(doc, np.arange(len(batch) + 1))
             for k, (row, rank, text, shared) in enumerate(zip(batch["row"], batch["place_of"], batch["text"], batch["anchors"])):
@@ -265,43 +311,51 @@ def repeated_spans(docs: DataFrame, buckets: int) -> DataFrame:
                     string = text[start:end]
                     if seen.setdefault(string, rank) < rank:
                         known.append((row, rank, start, end))
+                    elif head in crowded:
+                        apart.append((row, rank, start, string))
                     else:
                         strings.append(string)
                         sent.append((head, row, rank, start))
             bucket = _bucket(np.array([s[0] for s in sent], np.uint64), buckets)
             order = np.argsort(bucket, kind="stable")
             edges = [*np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)), len(order)] if len(order) else [0]
-            rows = []
+            rows, spans = [], [np.array(known, np.int64).reshape(-1, 4)]
             for a, b in zip(edges, edges[1:]):
                 own = order[a:b].tolist()
                 meta = np.array([(*sent[i][1:], len(strings[i])) for i in own], np.int64)
                 body = zstandard.ZstdCompressor(level=1).compress(b"".join(strings[i] for i in own))
                 rows.append((int(bucket[own[0]]), _pack(*meta.T), body))
-            spans = np.array(known, np.int64).reshape(-1, 4)
+            for repeats, others in _spread(apart, buckets):
+                spans.append(repeats)
+                rows += ((k, data, b"") for k, data in others)
+            spans = np.concatenate(spans)
             rows += ((k, data, b"") for k, data in _dealt(-1 - (spans[:, 0] & 63), *spans.T))
             yield pd.DataFrame(rows, columns=["bucket", "data", "strings"])
 
+    return docs.mapInPandas(send, f"{BLOB}, strings binary")
+
+
+def repeated_spans(docs: DataFrame, buckets: int, crowded: frozenset[int]) -> DataFrame:
+    """(row, place_of, start, end) of the byte ranges that documents with smaller ids hold already.
+
+    ``docs`` has the numbers of its shared ``anchors`` beside row, place_of and text.
+    """
     def match(key: tuple, blobs: pd.DataFrame) -> pd.DataFrame:
-        names = ["row", "place_of", "start", "end"]
+        columns = [np.concatenate(c) for c in zip(*(_unpack(b, 4) for b in blobs["data"]))]
         if key[0] < 0:
-            return pd.DataFrame(np.concatenate([np.stack(_unpack(b, 4), 1) for b in blobs["data"]]), columns=names)
-        row, rank, start, size = (np.concatenate(c) for c in zip(*(_unpack(b, 4) for b in blobs["data"])))
-        text = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, blobs["strings"])), np.uint8)
-        count = size - MIN_BYTES + 1
-        owner = np.repeat(np.arange(len(row)), count)
-        shift = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        value = rolling_hash(text, MIN_BYTES)[np.repeat(np.cumsum(size) - size, count) + shift]
-        order = np.argsort(value)
-        first = np.flatnonzero(np.append(True, np.diff(value[order]) != 0))
-        least = np.repeat(np.minimum.reduceat(rank[owner[order]], first), np.diff(np.append(first, len(order))))
-        cut = np.zeros(len(order), bool)
-        cut[order] = rank[owner[order]] > least
-        owner, shift = owner[cut], shift[cut]
-        new = np.append(True, (owner[1:] != owner[:-1]) | (shift[1:] != shift[:-1] + 1))[:len(owner)]
-        old = np.append(new[1:], True)[:len(owner)]
-        return pd.DataFrame(np.stack([row[owner[new]], rank[owner[new]], start[owner[new]] + shift[new], start[owner[old]] + shift[old] + MIN_BYTES], 1), columns=names)
-
-    return docs.mapInPandas(send, f"{BLOB}, strings binary").groupBy("bucket").applyInPandas(match, "row long, place_of long, start long, end long")
+            found = np.stack(columns, 1)
+        elif key[0] >= buckets:
+            value, row, rank, start = columns
+            later = _held_before(value, rank)
+            found = np.stack([row[later], rank[later], start[later], start[later] + MIN_BYTES], 1)
+        else:
+            row, rank, start, size = columns
+            value, owner, shift = _windows(b"".join(map(zstandard.ZstdDecompressor().decompress, blobs["strings"])), size)
+            later = _held_before(value, rank[owner])
+            found = _spans(row, rank, start, owner[later], shift[later])
+        return pd.DataFrame(found, columns=["row", "place_of", "start", "end"])
+
+    return strings_by_bucket(docs, buckets, crowded).groupBy("bucket").applyInPandas(match, "row long, place_of long, start long, end long")
 
 
 def _cut_out(texts: pd.Series, row: pd.Series, rows_cut: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
@@ -330,8 +384,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     dealt = docs.withColumn("__rank", F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))).repartition(parts, "__rank")
     row, text = F.xxhash64(id_col, text_col), F.coalesce(text_col, F.lit(""))
     slim = dealt.select(row.alias("row"), F.col("__rank").alias("place_of"), text.alias("text"))
-    anchors_of = shared_anchors(slim, 2 * parts).groupBy("place_of").agg(F.collect_list("anchor").alias("anchors"))
-    spans = repeated_spans(slim.join(anchors_of.hint("shuffle_hash"), "place_of"), 2 * parts)
+    found = stored(shared_anchors(slim, 2 * parts), "shared-anchors")
+    crowded = frozenset(r["place_of"] % (1 << 64) for r in found.where("anchor < 0").collect())
+    anchors_of = found.where("anchor >= 0").groupBy("place_of").agg(F.collect_list("anchor").alias("anchors"))
+    spans = repeated_spans(slim.join(anchors_of.hint("shuffle_hash"), "place_of"), 2 * parts, crowded)
     cuts = spans.groupBy(F.col("place_of").alias("__rank")).agg(*[F.collect_list(c).alias(f"__{c}") for c in ("row", "start", "end")])
     def finished(texts: pd.Series, row: pd.Series, rows_cut: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         found = _cut_out(texts, row, rows_cut, starts, ends)

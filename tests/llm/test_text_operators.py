@@ -60,6 +60,31 @@ def test_documents_that_share_different_sides_of_one_place(spark):
     assert Counter((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got) == cut_by_comparing_all(rows)
 
 
+def test_edges_of_a_common_passage_are_spread(spark, monkeypatch):
+    # made-up letters around one passage that all texts hold
+    rng = np.random.default_rng(6)
+
+    def letters(n):
+        return rng.integers(97, 101, n).astype(np.uint8).tobytes().decode()
+
+    passage = letters(90)
+    rows = [(i, letters(60) + passage + letters(60)) for i in range(1200)]
+    monkeypatch.setattr(repeated_passages, "CROWD", 20)
+    largest, by_bucket = [], repeated_passages.strings_by_bucket
+
+    def measured(docs, buckets, crowded):
+        for heads in (frozenset(), crowded):
+            packed = by_bucket(docs, buckets, heads).where("bucket >= 0").selectExpr("bucket", "length(data) + length(strings) AS n")
+            n = [r["n"] for r in packed.groupBy("bucket").agg({"n": "sum"}).toDF("bucket", "n").collect()]
+            largest.append(max(n) / sum(n))
+        return by_bucket(docs, buckets, crowded)
+
+    monkeypatch.setattr(repeated_passages, "strings_by_bucket", measured)
+    got = repeated_passages.without_repeats(table(spark, rows)).select("doc_id", "cut.*").collect()
+    assert Counter((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got) == cut_by_comparing_all(rows)
+    assert largest[0] > 0.3 and largest[1] < 0.15
+
+
 def test_long_texts_keep_matches_across_chunks(monkeypatch):
     text = np.random.default_rng(0).integers(97, 101, 5000).astype(np.uint8).tobytes()
     whole = repeated_passages.anchored_suffixes([text, text[100:900]])
