@@ -7,7 +7,7 @@ holds are cut out, sources are mixed to their weights, and the rest is packed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from odlens.llm import jobs, language_id, mixing, packing, repeated_passages, simhash
@@ -21,10 +21,17 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate component."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One row of every near-duplicate component: the one with the smallest id.
+
+    Rows without an id take part and count as the last ones; of rows that repeat an id
+    within a component, or repeat each other in full, one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("last"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64(*docs.columns).alias("row"))
+    keyed = docs.withColumn("__key", key)
+    groups = simhash.near_duplicates(keyed, shingle=4, distance=4, id_col="__key")
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("__key")).distinct()
+    copy = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    return keyed.join(kept, "__key", "left_semi").withColumn("__copy", copy).where("__copy = 1").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import corpus_pipeline
 import numpy as np
 import pytest
 import xxhash
@@ -138,6 +139,15 @@ def test_near_duplicates_match_all_pairs(spark):
     assert Counter((r[0], r[1], math.inf if r[2] is None else r[2]) for r in got) == want
 
 
+def test_one_row_of_each_group_stays(spark):
+    # made-up words; ids are missing or repeated on purpose
+    texts = [" ".join(f"{w}{k}" for k in range(30)) for w in ("oak", "elm", "fir", "yew")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (4, texts[2]), (4, texts[2]), (7, texts[2]), (None, texts[2]), (4, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, texts[0]), (None, texts[1]), (4, texts[2]), (4, texts[3])])
+
+
 def test_gray_index_finds_every_link():
     rng = np.random.default_rng(5)
     centres = rng.integers(0, 2**64, 40, dtype=np.uint64)
