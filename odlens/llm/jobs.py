@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odlens.llm import (language_id, mixing, packing, quality, repeated_passages, simhash, token_counts,
-                        token_records, vector_search)
+from odlens.llm import (alignment, collocations, language_id, mixing, packing, quality, repeated_passages, simhash,
+                        token_counts, token_records, vector_search)
 from odlens.llm.storage import stored
 from odlens.session import work_path
 
@@ -80,3 +80,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return repeated_passages.without_repeats(docs).select(
         "doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def document_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary end together in every document."""
+    return alignment.token_alignment(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizers),
+                                     tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two to four words in every language of the documents."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))

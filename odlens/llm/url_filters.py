@@ -33,22 +33,6 @@ BITS = 10
 PROBES = 7
 MOST_RULES = 100_000_000
 
-URL_VERDICTS_SQL = r"""
-WITH parts AS (
-  SELECT page_id,
-         lower(coalesce(regexp_extract(url, '://([^/?#]*)', 1), '')) AS host,
-         coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
-  FROM pages),
-rules(rule_host, rule_path, said) AS (
-  VALUES ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
-         ('net', '/es/', 'block'), ('net', '/fr/', 'block'))
-SELECT page_id, host, path, max_by(rule_host || rule_path, length(rule_host || rule_path)) AS rule,
-       coalesce(max_by(said, length(rule_host || rule_path)), 'allow') AS verdict
-FROM parts LEFT JOIN rules
-  ON (host = rule_host OR ends_with(host, '.' || rule_host)) AND starts_with(path, rule_path)
-GROUP BY page_id, host, path
-"""
-
 
 def _places(code: Column, size: int) -> list[Column]:
     """The bits of a key's hash in a filter of ``size`` bits, a power of two."""
