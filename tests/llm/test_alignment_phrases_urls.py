@@ -110,9 +110,8 @@ RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.
 
 
 def verdict_by_definition(url):
-    host, path = re.search("://([^/?#]*)([^?#]*)", (url or "") + "://").groups()
-    if "://" not in (url or ""):
-        host, path = "", ""
+    found = re.search("://([^/?#]*)([^?#]*)", url or "")
+    host, path = found.groups() if found else ("", "")
     host = host.lower()
     fits = [(len(h) + len(p), len(h), v == "block", h.lower() + p) for h, p, v in RULES
             if h and (host == h.lower() or host.endswith("." + h.lower())) and path.startswith(p)]
