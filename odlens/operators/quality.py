@@ -124,7 +124,7 @@ def quarantine_invalid_coupons(coupons: DataFrame, path: str) -> None:
     """Write the failing coupon rows, all their columns plus the reasons."""
     failed = F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in coupon_rules()]))
     (coupons.withColumn("failed", failed).where(F.size("failed") > 0)
-     .write.mode("overwrite").partitionBy("Year", "Quarter").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("Year", "Quarter").parquet(path))
 
 
 ORPHAN_ITINERARIES_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odlens.functions.scope import Scope, apply_scope
 from odlens.operators import checks as chk
-from odlens.operators import legs, markets, quality
+from odlens.operators import journeys, legs, markets, quality
 from odlens.operators import tickets as tk
 from odlens.plans import features as feat
 from odlens.plans import prepare as prep
@@ -412,6 +412,17 @@ def od_features_per_request(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_request(prepared_tickets_in(spark, data_dir), parsed_requests_in(spark, data_dir))
 
 
+# ---- journeys ----------------------------------------------------------------
+
+def broken_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Itineraries whose legs form no unbroken journey or contradict their ticket."""
+    t, c = _inputs(spark, data_dir)
+    return journeys.broken_itineraries(t, c, prep.prepare_tickets(t, c))
+
+
+BROKEN_ITINERARIES_SQL = journeys.BROKEN_ITINERARIES_TEMPLATE.format(prepared=PREPARE_TICKETS_SQL)
+
+
 # ---- staged archives ---------------------------------------------------------
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,6 +448,14 @@ def ingest_coupon_archives(spark: SparkSession, data_dir: str, out_dir: str | No
     return _ingest(spark, data_dir, "Coupon", out_dir)
 
 
+def prepare_from_archives(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          year: int | None = None, quarter: int | None = None) -> DataFrame:
+    """Staged archives to checked, prepared tickets per quarter; return what this run's quarters hold."""
+    from odlens.plans.archive_run import prepare_archives
+    from odlens.session import work_path
+    return prepare_archives(_archives(spark, data_dir), out_dir or work_path(spark, "archive-run"), year, quarter)
+
+
 def check_period(spark: SparkSession, data_dir: str, fail_on_violation: bool = False) -> DataFrame:
     from odlens.sources.archives import check_period as check
     return _checked(check(_archives(spark, data_dir)), fail_on_violation)
@@ -464,8 +483,7 @@ def quarter_stage_upsert(spark: SparkSession, data_dir: str, stage_dir: str | No
     from odlens.session import work_path
     t, c = _inputs(spark, data_dir)
     stage = stage_dir or work_path(spark, "stage")
-    for y, q in _chosen_quarters(t, year, quarter):
-        mt.load_quarter(t, c, stage, y, q)
+    mt.load_quarters(t, c, stage, _chosen_quarters(t, year, quarter))
     return mt.read_prepared_stage(spark, stage)
 
 
@@ -476,8 +494,7 @@ def od_features_quarter_merge(spark: SparkSession, data_dir: str, table_dir: str
     from odlens.session import work_path
     t, c = _inputs(spark, data_dir)
     table = table_dir or work_path(spark, "od-features")
-    for y, q in _chosen_quarters(t, year, quarter):
-        mt.merge_quarter_features(t, c, table, y, q, scope_of(**scope))
+    mt.merge_quarter_features(t, c, table, _chosen_quarters(t, year, quarter), scope_of(**scope))
     return mt.read_feature_table(spark, table)
 
 

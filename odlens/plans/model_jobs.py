@@ -55,6 +55,12 @@ def standardize(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
     return mdl.market_points(_features(spark, data_dir, **scope)).scaled
 
 
+def similar_markets(spark: SparkSession, data_dir: str, n: int = 10, **scope) -> DataFrame:
+    """For every market the ``n`` markets most like it in all standardised features."""
+    from odlens.operators.similar import similar_markets as similar
+    return similar(standardize(spark, data_dir, **scope), n)
+
+
 def kmeans_fit(spark: SparkSession, data_dir: str, k: int = mdl.DEFAULT_K, seed: int = DEFAULT_SEED,
                n_init: int = 1, model_dir: str | None = None, **scope) -> DataFrame:
     """Centroids and sizes of a k-means fit with a given k (default 3); the model is saved."""
@@ -180,9 +186,9 @@ def cluster_markets_per_request(spark: SparkSession, data_dir: str, seed: int =
     labels, models = rq.cluster_markets_per_request(features, parsed, seed)
     labels = materialize(labels)
     out = out_dir or work_path(spark, "requests")
-    labels.write.mode("overwrite").partitionBy("request_id").parquet(f"{out}/labels")
-    rq.request_summaries(features, labels).write.mode("overwrite").partitionBy("request_id").parquet(
+    labels.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("request_id").parquet(f"{out}/labels")
+    rq.request_summaries(features, labels).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("request_id").parquet(
         f"{out}/summaries")
-    models.write.mode("overwrite").partitionBy("request_id").parquet(
+    models.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("request_id").parquet(
         f"{out}/models")
     return labels

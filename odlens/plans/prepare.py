@@ -68,7 +68,8 @@ def read_prepared_coupons(spark, path: str, schema=None) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, partition_by=("Year", "Quarter"),
                       mode: str = "overwrite") -> None:
-    (df.write.mode(mode).partitionBy(*partition_by).parquet(path))
+    """Write a partitioned table; overwriting replaces it whole, also partitions without new rows."""
+    (df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path))
 
 
 def prepare_and_write(tickets: DataFrame, coupons: DataFrame, out_dir: str,
@@ -81,8 +82,6 @@ def prepare_and_write(tickets: DataFrame, coupons: DataFrame, out_dir: str,
     dropped itinerary count to ``dropped``. Returns the stage paths, their
     schemas and the two result tables.
     """
-    from odlens.operators.checks import (check_break_domain, check_cabin_partition,
-                                         check_not_null, dropped_itinerary_count, raise_on)
     spark = tickets.sparkSession
     tickets_path, coupons_path = f"{out_dir}/tickets_pp", f"{out_dir}/coupons_pp"
     prepared = prepare_tickets(tickets, coupons)
@@ -90,6 +89,19 @@ def prepare_and_write(tickets: DataFrame, coupons: DataFrame, out_dir: str,
     stage = spark.read.schema(prepared.schema).parquet(tickets_path)
     coupon_stage = prepared_coupons(coupons, stage)
     write_partitioned(coupon_stage, coupons_path)
+    return write_checks(tickets, coupons, stage, out_dir, fail_on_violation) | {
+        "tickets_pp": tickets_path,
+        "coupons_pp": coupons_path,
+        "tickets_schema": prepared.schema,
+        "coupons_schema": coupon_stage.schema,
+    }
+
+
+def write_checks(tickets: DataFrame, coupons: DataFrame, stage: DataFrame, out_dir: str, fail_on_violation: bool = False) -> dict:
+    """Write the data-quality results of a preparation and its dropped itinerary count; return both tables."""
+    from odlens.operators.checks import (check_break_domain, check_cabin_partition,
+                                         check_not_null, dropped_itinerary_count, raise_on)
+    spark = tickets.sparkSession
     checks = (check_break_domain(coupons)
               .unionByName(check_not_null(tickets, coupons))
               .unionByName(check_cabin_partition(stage)))
@@ -99,12 +111,7 @@ def prepare_and_write(tickets: DataFrame, coupons: DataFrame, out_dir: str,
         results[name] = spark.read.schema(table.schema).parquet(f"{out_dir}/{name}")
     if fail_on_violation:
         raise_on(results["checks"])
-    return results | {
-        "tickets_pp": tickets_path,
-        "coupons_pp": coupons_path,
-        "tickets_schema": prepared.schema,
-        "coupons_schema": coupon_stage.schema,
-    }
+    return results
 
 
 _CABIN = """CASE WHEN FareClass IN ('X', 'Y') THEN 'Coach' WHEN FareClass IN ('F', 'G') THEN 'First'

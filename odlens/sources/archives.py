@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from odlens.schemas import COUPON_COLUMNS, TICKET_COLUMNS
 from odlens.session import materialize, ship_package
 from odlens.sources.stages import new_load_id
+from odlens.sources.tables import typed
 
 # File names of staged archives: kind, year and quarter of the export.
 ARCHIVE_NAME = r"Origin_and_Destination_Survey_DB1B(Ticket|Coupon)_([0-9]{4})_([0-9]+)\.zip$"
@@ -115,18 +116,6 @@ def _raw_schema(kind_columns) -> T.StructType:
         + [T.StructField("marker", T.BooleanType()), T.StructField("error", T.StringType())])
 
 
-def _typed(col_name: str, dtype) -> F.Column:
-    t = dtype.simpleString()
-    if t == "int":
-        return F.expr(f"try_cast(try_cast(`{col_name}` AS DECIMAL(38, 6)) AS INT)")
-    if t == "bigint":
-        return F.coalesce(F.expr(f"try_cast(`{col_name}` AS BIGINT)"),
-                          F.expr(f"try_cast(try_cast(`{col_name}` AS DECIMAL(38, 6)) AS BIGINT)"))
-    if t == "double":
-        return F.expr(f"try_cast(`{col_name}` AS DOUBLE)")
-    return F.col(col_name)
-
-
 def unpack_archives(archives: DataFrame, kind: str) -> DataFrame:
     """Raw rows plus one marker row per archive of one kind ('Ticket' or 'Coupon').
 
@@ -140,7 +129,7 @@ def unpack_archives(archives: DataFrame, kind: str) -> DataFrame:
     spread = listing.select("path", "file_year", "file_quarter", "content").repartition(parts, "path")
     raw = spread.mapInPandas(_unpack(columns), _raw_schema(columns))
     return raw.select("path", "line_number", "file_year", "file_quarter",
-                      *[_typed(n, t).alias(n) for n, t in columns], "marker", "error")
+                      *[typed(F.col(n), t).alias(n) for n, t in columns], "marker", "error")
 
 
 def archive_rows(unpacked: DataFrame, kind: str) -> DataFrame:

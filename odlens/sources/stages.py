@@ -1,11 +1,11 @@
-"""Period-partitioned stage tables that are replaced one quarter at a time.
+"""Period-partitioned stage tables of which chosen quarters are replaced.
 
-A load writes the quarter's rows of each table into a fresh folder
+A load writes its quarters' rows of each table into fresh folders
 ``<stage>/<table>/Year=Y/Quarter=Q/load=<id>`` and, only once all of them are
 written, commits them together by one file in the stage's commit log. Readers take, per
 quarter, the folder named by the latest committed log row. A load stopped
-part way therefore leaves the previous content of the quarter visible (its
-folder is never referenced), a finished load replaces exactly that quarter,
+part way therefore leaves the previous content of its quarters visible (its
+folders are never referenced), a finished load replaces exactly its quarters,
 and rerunning a load is idempotent. Nothing is deleted: superseded folders
 stay until an operator prunes them.
 """
@@ -18,6 +18,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from odlens.session import is_missing
 
@@ -28,21 +29,21 @@ def new_load_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def partition_path(stage: str, table: str, year: int, quarter: int, load_id: str) -> str:
-    return f"{stage.rstrip('/')}/{table}/Year={year}/Quarter={quarter}/load={load_id}"
+def write_quarters(df: DataFrame, stage: str, table: str, load_id: str) -> DataFrame:
+    """Write the rows of any quarters under one load, and return them read back; readers see them once committed."""
+    path = f"{stage.rstrip('/')}/{table}"
+    df.withColumn("load", F.lit(load_id)).write.mode("append").partitionBy("Year", "Quarter", "load").parquet(path)
+    return _read(df.sparkSession, path, df.schema).where(F.col("load") == load_id).drop("load")
 
 
-def write_quarter(df: DataFrame, stage: str, table: str, year: int, quarter: int, load_id: str) -> str:
-    """Write one quarter's rows (without Year/Quarter columns); readers see them once committed."""
-    path = partition_path(stage, table, year, quarter, load_id)
-    df.drop("Year", "Quarter").write.mode("error").parquet(path)
-    return path
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stage table with its superseded loads; empty before anything is written."""
+    return spark.read.schema(T.StructType([*schema, T.StructField("load", T.StringType())])).parquet(path)
 
 
-def commit_quarter(spark: SparkSession, stage: str, tables: list[str], year: int, quarter: int,
-                   load_id: str) -> None:
-    """Make one load the quarter's content in all ``tables`` at once."""
-    rows = [(table, int(year), int(quarter), load_id) for table in tables]
+def commit_quarters(spark: SparkSession, stage: str, tables: list[str], quarters: list, load_id: str) -> None:
+    """Make one load the content of ``quarters`` in all ``tables`` at once; one without rows in it becomes empty."""
+    rows = [(table, int(year), int(quarter), load_id) for table in tables for year, quarter in quarters]
     commit = spark.createDataFrame(rows, "table string, Year int, Quarter int, load_id string")
     commit.coalesce(1).write.mode("append").json(f"{stage.rstrip('/')}/{LOG}")
 
@@ -61,16 +62,17 @@ def committed_loads(spark: SparkSession, stage: str, table: str) -> list:
     return [(r["Year"], r["Quarter"], r["load_id"]) for r in latest]
 
 
-def read_stage(spark: SparkSession, stage: str, table: str, schema=None) -> DataFrame:
-    """The current content of a stage table: every quarter's latest committed load."""
-    loads = committed_loads(spark, stage, table)
-    if not loads:
-        if schema is None:
-            raise FileNotFoundError(f"no committed loads of {table} under {stage}")
+def read_stage(spark: SparkSession, stage: str, table: str, schema) -> DataFrame:
+    """The current content of a stage table, with the columns of ``schema``: every quarter's latest committed load."""
+    current = F.lit(False)
+    for year, quarter, load_id in committed_loads(spark, stage, table):
+        current |= (F.col("Year") == year) & (F.col("Quarter") == quarter) & (F.col("load") == load_id)
+    try:
+        return _read(spark, f"{stage.rstrip('/')}/{table}", schema).where(current).select(*schema.names)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], schema)
-    paths = [partition_path(stage, table, y, q, lid) for y, q, lid in loads]
-    df = spark.read.option("basePath", f"{stage.rstrip('/')}/{table}").parquet(*paths)
-    return df.drop("load")
 
 
 def quarters_of(tickets: DataFrame) -> list:

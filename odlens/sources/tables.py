@@ -1,13 +1,12 @@
-"""Readers for the survey tables held as Parquet (or headered CSV) folders."""
+"""Readers for the survey tables held as Parquet, and the typing of values held as text."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from odlens.schemas import COUPON_COLUMNS, TICKET_COLUMNS
+from pyspark.sql import types as T
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,42 +26,15 @@ def read_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "coupons")
 
 
-def _typed_from_text(text_df: DataFrame, columns) -> DataFrame:
-    """Pick columns by header name and cast them.
+def typed(text: Column, dtype: T.DataType | None) -> Column:
+    """Text as a value of ``dtype``; text that is none is null.
 
     Integers are read through a decimal so that values written like ``1.00``
     are accepted; identifiers go straight to bigint to keep all 64 bits.
-    Columns the file lacks are null.
-    """
-    out = []
-    present = set(text_df.columns)
-    for name, dtype in columns:
-        c = F.col(f"`{name}`")
-        tname = dtype.simpleString()
-        if name not in present:
-            expr = F.lit(None).cast(dtype)
-        elif tname == "int":
-            expr = F.expr(f"try_cast(try_cast(`{name}` AS DECIMAL(38, 6)) AS INT)")
-        elif tname == "bigint":
-            expr = F.coalesce(
-                F.expr(f"try_cast(`{name}` AS BIGINT)"),
-                F.expr(f"try_cast(try_cast(`{name}` AS DECIMAL(38, 6)) AS BIGINT)"))
-        elif tname == "double":
-            expr = F.expr(f"try_cast(`{name}` AS DOUBLE)")
-        else:
-            expr = c
-        out.append(expr.alias(name))
-    return text_df.select(*out)
-
-
-def read_raw_csv(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read a headered survey CSV export, selecting the known columns by name.
-
-    Every field is read as text first (a CSV schema would bind by position),
-    empty fields become null, then columns are cast to their declared types.
     """
-    columns = TICKET_COLUMNS if kind == "tickets" else COUPON_COLUMNS
-    text = (spark.read.option("header", True).option("inferSchema", False)
-            .option("nullValue", "").option("emptyValue", None)
-            .option("mode", "PERMISSIVE").csv(path))
-    return _typed_from_text(text, columns)
+    name = dtype.simpleString() if dtype else "string"
+    if name == "int":
+        return text.try_cast("decimal(38,6)").try_cast("int")
+    if name == "bigint":
+        return F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38,6)").try_cast("bigint"))
+    return text.try_cast("double") if name == "double" else text

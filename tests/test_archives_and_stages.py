@@ -8,13 +8,17 @@ import zipfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from odlens.plans import jobs, maintenance
-from odlens.plans.maintenance import load_quarter, read_prepared_stage
-from odlens.plans.prepare import prepare_tickets
+from odlens.plans.maintenance import (load_quarters, merge_quarter_features, read_coupon_stage, read_feature_table,
+                                       read_prepared_stage)
+from odlens.plans.archive_run import prepare_archives
+from odlens.plans.prepare import prepare_and_write, prepare_tickets
+from odlens.schemas import COUPON_SCHEMA, TICKET_SCHEMA
 from odlens.sources.archives import (archive_rows, check_period, ingest, read_ingested, read_quarantine,
                                      unpack_archives, unreadable_archives)
-from odlens.sources.stages import partition_path, read_stage
+from odlens.sources.stages import read_stage
 from odlens.sources.tables import read_coupons, read_tickets
 
 HEADER = ('"ItinID","Year","Quarter","Origin","OriginState","Coupons","RoundTrip","OnLine","DollarCred",'
@@ -81,17 +85,17 @@ def test_stage_loads_replace_one_quarter_and_ignore_stopped_loads(spark, sf0001,
     quarters = sorted((r.Year, r.Quarter) for r in t.select("Year", "Quarter").distinct().collect())
     stage = f"{scratch_dir}/stage-semantics"
     (y1, q1), (y2, q2) = quarters[0], quarters[1]
-    load_quarter(t, c, stage, y1, q1)
-    load_quarter(t, c, stage, y1, q1)
-    load_quarter(t, c, stage, y2, q2)
+    load_quarters(t, c, stage, [(y1, q1)])
+    load_quarters(t, c, stage, [(y1, q1)])
+    load_quarters(t, c, stage, [(y2, q2)])
     # A load that wrote its files but stopped before committing stays invisible.
     prepare_tickets(t, c).limit(5).drop("Year", "Quarter").write.parquet(
-        partition_path(stage, "tickets_pp", y1, q1, "99999999999999999999-stopped"))
+        f"{stage}/tickets_pp/Year={y1}/Quarter={q1}/load=99999999999999999999-stopped")
     got = read_prepared_stage(spark, stage)
     want = prepare_tickets(t.where(F.struct("Year", "Quarter").isin(F.struct(F.lit(y1), F.lit(q1)),
                                                                        F.struct(F.lit(y2), F.lit(q2)))), c)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
-    assert read_stage(spark, stage, "coupons_pp").count() > 0
+    assert read_coupon_stage(spark, stage).count() > 0
 
 
 def _archive_table(spark, contents):
@@ -136,16 +140,16 @@ def test_a_load_stopped_between_tickets_and_coupons_changes_neither(spark, sf000
     kept = t.where((F.col("Year") == year) & (F.col("Quarter") == quarter))
     half = kept.where(F.pmod(F.xxhash64("ItinID"), F.lit(2)) == 0)
     stage = f"{scratch_dir}/stopped-load"
-    load_quarter(half, c, stage, year, quarter)
-    before = read_prepared_stage(spark, stage).count(), read_stage(spark, stage, "coupons_pp").count()
+    load_quarters(half, c, stage, [(year, quarter)])
+    before = read_prepared_stage(spark, stage).count(), read_coupon_stage(spark, stage).count()
 
     def stops(*args):
         raise RuntimeError("stopped")
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(maintenance, "prepared_coupons", stops)
-        load_quarter(kept, c, stage, year, quarter)
-    assert (read_prepared_stage(spark, stage).count(), read_stage(spark, stage, "coupons_pp").count()) == before
-    load_quarter(kept, c, stage, year, quarter)
+        load_quarters(kept, c, stage, [(year, quarter)])
+    assert (read_prepared_stage(spark, stage).count(), read_coupon_stage(spark, stage).count()) == before
+    load_quarters(kept, c, stage, [(year, quarter)])
     assert read_prepared_stage(spark, stage).count() > before[0]
 
 
@@ -153,3 +157,65 @@ def test_one_quarter_can_be_loaded_alone(spark, sf0001, scratch_dir):
     year, quarter = read_tickets(spark, sf0001).select("Year", "Quarter").first()
     got = jobs.quarter_stage_upsert(spark, sf0001, f"{scratch_dir}/one-quarter", year=year, quarter=quarter)
     assert [tuple(r) for r in got.select("Year", "Quarter").distinct().collect()] == [(year, quarter)]
+
+
+# Made-up coupon rows of one round trip, in the survey's layout.
+COUPON_HEADER = ('"ItinID","MktID","SeqNum","Coupons","Year","Quarter","Origin","OriginState","Dest","DestState","Break","TkCarrier",'
+                 '"OpCarrier","RPCarrier","Passengers","FareClass","Distance","DistanceGroup","CouponGeoType","ItinGeoType",')
+
+
+def _coupon_lines(itinerary: int, quarter: int = 3) -> list[str]:
+    rest = '"X","AA","AA","AA",1.00,"Y",1000.00,2,2,2,'
+    return [f'{itinerary},{itinerary}1,1,2,2019,{quarter},"ABC","XY","DEF","ZZ",{rest}',
+            f'{itinerary},{itinerary}2,2,2,2019,{quarter},"DEF","ZZ","ABC","XY",{rest}']
+
+
+def _staged(spark, files):
+    rows = [(f"file:/land/{folder}/Origin_and_Destination_Survey_DB1B{kind}_2019_{quarter}.zip", dt.datetime(2020, 2, 1), len(c), c)
+            for folder, kind, quarter, c in files]
+    return spark.createDataFrame(rows, "path string, modificationTime timestamp, length bigint, content binary")
+
+
+def test_archives_are_prepared_once_each_and_only_if_sound(spark, scratch_dir):
+    out = f"{scratch_dir}/archive-run"
+
+    def prepared(files, **period):
+        return sorted(r["ItinID"] for r in prepare_archives(_staged(spark, files), out, **period).collect())
+
+    def set_aside():
+        schema = "Year int, Quarter int, kind string, path string, reason string"
+        rows = read_stage(spark, out, "archives_set_aside", T.StructType.fromDDL(schema)).collect()
+        return {r["path"].split("/")[2]: r["reason"] for r in rows}
+
+    tickets = _zip([HEADER, _ticket_line(10), _ticket_line(10), _ticket_line(20)])
+    coupons = _zip([COUPON_HEADER, *_coupon_lines(10), *_coupon_lines(20), *_coupon_lines(30)])
+    base = [("a", "Ticket", 3, tickets), ("a", "Coupon", 3, coupons)]
+    assert prepared(base) == [10, 20]
+    again = [("z", "Ticket", 3, tickets), ("z", "Coupon", 3, coupons)]
+    assert prepared(base + again) == [10, 20]  # staged twice, and the run replaces its period
+    off = _zip([HEADER, _ticket_line(30), _ticket_line(30, quarter=2)])
+    more = [("off", "Ticket", 3, off), ("cut", "Coupon", 3, coupons[:50]), ("late", "Ticket", 3, _zip([HEADER, _ticket_line(30)])),
+            ("alone", "Ticket", 2, _zip([HEADER, _ticket_line(40, quarter=2)]))]
+    assert prepared(base + more) == [10, 20, 30]
+    assert set(set_aside()) == {"off", "cut"} and set_aside()["off"] == "1 of 2 rows are of another period"
+    assert prepared(more, year=2019, quarter=2) == [] and set(set_aside()) == {"off", "cut"}
+    assert read_prepared_stage(spark, out).count() == 3  # the other period is untouched
+    assert prepared([("cut", "Ticket", 3, tickets[:50])]) == [] and read_prepared_stage(spark, out).count() == 0
+    assert prepared([]) == []
+
+
+def test_a_smaller_run_into_the_same_folder_leaves_no_old_quarters(spark, sf0001, scratch_dir):
+    t, c = read_tickets(spark, sf0001), read_coupons(spark, sf0001)
+    year, quarter = t.select("Year", "Quarter").first()
+    for tickets in (t, t.where((F.col("Year") == year) & (F.col("Quarter") == quarter))):
+        paths = prepare_and_write(tickets, c, f"{scratch_dir}/reused")
+    for stage in ("tickets_pp", "coupons_pp"):
+        assert spark.read.parquet(paths[stage]).select("Year", "Quarter").distinct().count() == 1
+
+
+def test_maintenance_of_empty_tables(spark, scratch_dir):
+    t, c = spark.createDataFrame([], TICKET_SCHEMA), spark.createDataFrame([], COUPON_SCHEMA)
+    load_quarters(t, c, f"{scratch_dir}/nothing", [])
+    merge_quarter_features(t, c, f"{scratch_dir}/nothing", [])
+    assert read_prepared_stage(spark, f"{scratch_dir}/nothing").count() == 0
+    assert read_feature_table(spark, f"{scratch_dir}/nothing").count() == 0

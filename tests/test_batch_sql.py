@@ -50,6 +50,7 @@ PAIRS = {
     "od_features_by_quarter": jobs.OD_FEATURES_BY_QUARTER_SQL,
     "late_archives": archives.LATE_ARCHIVES_SQL,
     "check_not_null": jobs.CHECK_NOT_NULL_SQL,
+    "broken_itineraries": jobs.BROKEN_ITINERARIES_SQL,
     "one_hot_top_carrier": jobs.ONE_HOT_TOP_CARRIER_SQL,
 }
 

@@ -3,22 +3,36 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
+import pytest
+
+from odlens.sources.exports import MissingColumn, scan_exports
 from odlens.sources.results import read_labelled, write_csv
-from odlens.sources.tables import read_raw_csv
-
-
-def test_raw_csv_is_read_by_header_name(spark, scratch_dir):
-    # Made-up export: extra columns, another column order, 1.00 flags and a trailing comma.
-    path = os.path.join(scratch_dir, "tickets_export.csv")
-    with open(path, "w") as fh:
-        fh.write('"Extra","Coupons","ItinID","Year","Quarter","Origin","RoundTrip","ItinFare","RPCarrier",\n')
-        fh.write('"x",2.00,201930001,2019,3,"ABC",1.00,510.50,"AA",\n')
-        fh.write('"y",1.00,201930002,2019,3,"DEF",0.00,,"",\n')
-    rows = sorted(read_raw_csv(spark, path, "tickets").collect(), key=lambda r: r.ItinID)
-    assert (rows[0].ItinID, rows[0].Coupons, rows[0].RoundTrip, rows[0].ItinFare, rows[0].Origin) == \
-        (201930001, 2, 1, 510.5, "ABC")
-    assert rows[1].ItinFare is None and rows[1].RPCarrier is None and rows[1].OnLine is None
+
+
+def _write(folder: str, name: str, text: str) -> str:
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", newline="") as file:
+        file.write(text)
+    return folder
+
+
+def test_exports_are_read_by_their_own_headers(spark, scratch_dir):
+    # Made-up exports: other columns, another order, 1.00 flags, trailing commas, and text with marks and line breaks.
+    folder = _write(f"{scratch_dir}/exports", "tickets_2019_3.csv",
+                    '"Extra","Coupons","ItinID","Origin","RoundTrip","ItinFare","RPCarrier",\n'
+                    '"x",2.00,9007199254740993,"A,""B""\r\n C ",1.00,510.123456789,"AA",\n'
+                    '"y",1.00,201930002,"NA",0.00,,"",\n')
+    _write(folder, "tickets_2018_1.csv", "RPCarrier,ItinFare,RoundTrip,Origin,ItinID,Coupons\n aa ,1e3,,\\,7,3\n aa ,1e3,,\\,7,3\n")
+    _write(folder, "coupons_2018_1.csv", "ItinID\n1\n")
+    wanted = ["ItinID", "Coupons", "Origin", "RoundTrip", "ItinFare", "RPCarrier"]
+    rows = Counter(map(tuple, scan_exports(spark, folder, "tickets", wanted).collect()))
+    assert rows == {(2019, 3, 9007199254740993, 2, 'A,"B"\r\n C ', 1, 510.123456789, "AA"): 1,
+                    (2019, 3, 201930002, 1, "NA", 0, None, None): 1, (2018, 1, 7, 3, "\\", None, 1000.0, " aa "): 2}
+    with pytest.raises(MissingColumn, match="coupons_2018_1.csv has no column MktID"):
+        scan_exports(spark, folder, "coupons")
+    assert scan_exports(spark, folder, "coupons", ["ItinID"]).columns == ["Year", "Quarter", "ItinID"]
 
 
 def test_csv_round_trip_keeps_values(spark, scratch_dir):
