@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from odlens.llm.storage import small_batches
+from odlens.llm.storage import release_memory, small_batches
 
 UNKNOWN = "und"
 FEATURES = 1 << 13
@@ -137,6 +137,7 @@ def language_of(model: LanguageModel, text: Column) -> Column:
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         found = [p for at in range(0, len(texts), 256) for p in model.predict(texts.iloc[at:at + 256].tolist())]
+        release_memory()
         return pd.DataFrame(found, columns=["lang_pred", "score", "rejected"])
 
     return predict(text)

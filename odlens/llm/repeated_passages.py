@@ -34,7 +34,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odlens.llm.storage import small_batches, stored
+from odlens.llm.storage import release_memory, small_batches, stored
 
 MIN_BYTES, HEAD = 50, 16
 SPAN = MIN_BYTES - HEAD + 1
@@ -42,7 +42,7 @@ SIDE = (MIN_BYTES - HEAD) // 2
 CHUNK, FLUSH, CROWD = 1 << 20, 12 << 20, 256
 PLACE = np.uint64((1 << 21) - 1)
 LOW = np.uint64((1 << 32) - 1)
-LAST = (1 << 63) - 1
+UNNUMBERED = (1 << 63) - (1 << 20)  # rows without an id have places from here on, which all count as the same
 SURE, TOLD, ASKED = 0, 1, 2  # a side known to be shared, one that needs no answer, and the first anchor number
 BLOB = "bucket long, data binary"
 
@@ -204,7 +204,7 @@ def _told_apart(sides: np.ndarray, rank: np.ndarray, sure: np.ndarray) -> tuple[
         return np.zeros(0, bool), np.zeros(0, np.int64)
     order, group = multikey_sort(sides[:, None])
     first = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-    ranks = rank[order]
+    ranks = np.minimum(rank[order], UNNUMBERED)
     differ = (np.minimum.reduceat(ranks, first) != np.maximum.reduceat(ranks, first)) | np.logical_or.reduceat(sure[order], first)
     shared = np.zeros(len(sides), bool)
     shared[order] = differ[group]
@@ -234,14 +234,15 @@ def shared_anchors(docs: DataFrame, buckets: int) -> DataFrame:
             chosen, asked = np.append(alone, one), np.append(asked, np.full(len(one), SURE))
             sent = sides[chosen]
             rows = list(_dealt(_bucket(sent, buckets), sent & LOW, rank[anchor[chosen]], asked))
-            rows += _dealt(-1 - (rank[known] & 63), rank[known], number[known])
+            rows += _dealt(-1 - rank[known] % buckets, rank[known], number[known])
             heads, times = np.unique(words[:, 0], return_counts=True)
             crowded = heads[times > CROWD].view(np.int64)
-            rows += _dealt(-65 - (crowded & 63), crowded)
+            rows += _dealt(-1 - buckets - crowded % buckets, crowded)
             yield pd.DataFrame(rows, columns=["bucket", "data"])
+            release_memory()
 
     def match(key: tuple, blobs: pd.DataFrame) -> pd.DataFrame:
-        if key[0] < -64:
+        if key[0] < -buckets:
             return pd.DataFrame({"place_of": np.unique(np.concatenate([_unpack(b, 1)[0] for b in blobs["data"]])), "anchor": -1})
         if key[0] < 0:
             rank, number = (np.concatenate(c) for c in zip(*(_unpack(b, 2) for b in blobs["data"])))
@@ -263,6 +264,7 @@ def _windows(text: bytes, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
 
 def _held_before(value: np.ndarray, rank: np.ndarray) -> np.ndarray:
     """Whether the same value comes with a smaller rank as well."""
+    rank = np.minimum(rank, UNNUMBERED)
     order = np.argsort(value)
     first = np.flatnonzero(np.append(True, np.diff(value[order]) != 0))
     later = np.zeros(len(order), bool)
@@ -309,7 +311,7 @@ def strings_by_bucket(docs: DataFrame, buckets: int, crowded: frozenset[int]) ->
                     start = place >> 16
                     end = start + (place >> 8 & 255) + MIN_BYTES - 1
                     string = text[start:end]
-                    if seen.setdefault(string, rank) < rank:
+                    if seen.setdefault(string, min(rank, UNNUMBERED)) < min(rank, UNNUMBERED):
                         known.append((row, rank, start, end))
                     elif head in crowded:
                         apart.append((row, rank, start, string))
@@ -329,8 +331,9 @@ def strings_by_bucket(docs: DataFrame, buckets: int, crowded: frozenset[int]) ->
                 spans.append(repeats)
                 rows += ((k, data, b"") for k, data in others)
             spans = np.concatenate(spans)
-            rows += ((k, data, b"") for k, data in _dealt(-1 - (spans[:, 0] & 63), *spans.T))
+            rows += ((k, data, b"") for k, data in _dealt(-1 - spans[:, 0] % buckets, *spans.T))
             yield pd.DataFrame(rows, columns=["bucket", "data", "strings"])
+            release_memory()
 
     return docs.mapInPandas(send, f"{BLOB}, strings binary")
 
@@ -381,8 +384,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     small_batches(docs.sparkSession)
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.withColumn("__rank", F.coalesce(F.col(id_col).cast("long"), F.lit(LAST))).repartition(parts, "__rank")
     row, text = F.xxhash64(id_col, text_col), F.coalesce(text_col, F.lit(""))
+    without_id = F.lit(UNNUMBERED) + F.pmod(row, F.lit((1 << 20) - 1))
+    dealt = docs.withColumn("__rank", F.coalesce(F.col(id_col).cast("long"), without_id)).repartition(parts, "__rank")
     slim = dealt.select(row.alias("row"), F.col("__rank").alias("place_of"), text.alias("text"))
     found = stored(shared_anchors(slim, 2 * parts), "shared-anchors")
     crowded = frozenset(r["place_of"] % (1 << 64) for r in found.where("anchor < 0").collect())

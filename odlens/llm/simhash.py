@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odlens.llm.components import connected_components
-from odlens.llm.storage import small_batches, stored
+from odlens.llm.storage import release_memory, small_batches, stored
 
 SEED = 42
 FANOUT = 8
@@ -57,7 +57,9 @@ def fingerprint(text: str | None, shingle: int) -> int:
 def fingerprint_of(text: Column, shingle: int) -> Column:
     @F.pandas_udf("long")
     def compute(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
+        bits = pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
+        release_memory()
+        return bits
 
     return compute(text)
 

@@ -1,9 +1,14 @@
-"""Intermediate tables in the session's shared folder."""
+"""Intermediate tables in the session's shared folder, and the memory of Python workers."""
 
 from __future__ import annotations
 
+import ctypes
+import sys
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from odlens.llm import tokens
 from odlens.session import ship_package, work_path
 
 
@@ -29,3 +34,17 @@ def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(spark.conf.get(key, "10000")) <= rows:
         spark.conf.set(key, str(rows))
+
+
+def release_memory() -> None:
+    """Return what this Python worker no longer needs to the system.
+
+    Spark keeps workers for the tasks of later stages. Without this, a worker would hold the
+    words that a tokenizing stage remembered, and its freed memory, while others need both.
+    """
+    tokens.encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux":
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim:
+            trim(0)

@@ -321,3 +321,24 @@ def test_empty_tables(spark):
                mixing.copies_taken(sizes, mixing.mixing_plan(sizes))]
     assert [r.count() for r in results] == [0] * len(results)
     assert language_id.fit_language_model(none).predict(["abc"])[0][0] == "und"
+
+
+def test_many_rows_without_an_id_are_cut_alone(spark):
+    # made-up texts: all share a passage with the one document that has an id
+    passage = "the same made-up passage of more than fifty bytes, word for word"
+    rows = [(7, passage), *((None, f"{i} {passage} {i * i}") for i in range(5000))]
+    got = repeated_passages.without_repeats(table(spark, rows)).select("doc_id", "cut.*").collect()
+    assert Counter((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got) == cut_by_comparing_all(rows)
+
+
+@pytest.mark.parametrize("rows", [None, []])
+def test_whole_pipeline_on_odd_rows(spark, tmp_path, rows):
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert bool(pieces) == (rows is None)
+    sequences = defaultdict(list)
+    for p in pieces:
+        sequences[p["sequence_id"]].append((p["offset"], p["length"]))
+    for placed in sequences.values():
+        ends = [0, *(at + n for at, n in sorted(placed))]
+        assert [at for at, _ in sorted(placed)] == ends[:-1] and ends[-1] <= 1024
