@@ -269,11 +269,14 @@ def check_share_sum(spark: SparkSession, data_dir: str, fail_on_violation: bool
 
 
 def scoped_od_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                       fail_on_violation: bool = False, **scope) -> DataFrame:
-    """Market features in scope, written as the market table after coverage and share checks."""
+                       fail_on_violation: bool = False, pick: str = "most", **scope) -> DataFrame:
+    """Market features in scope, written as the market table after coverage and share checks.
+
+    ``pick`` chooses each market's leading ("most") or smallest ("least") carrier.
+    """
     from odlens.session import work_path
     return feat.scoped_features_run(prepared_tickets_in(spark, data_dir), scope_of(**scope),
-                                    out_dir or work_path(spark, "od-ndir"), fail_on_violation)
+                                    out_dir or work_path(spark, "od-ndir"), fail_on_violation, pick)
 
 
 def od_features_by_quarter(spark: SparkSession, data_dir: str, **scope) -> DataFrame:

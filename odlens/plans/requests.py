@@ -10,6 +10,8 @@ k sweep and final fit in lockstep.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +28,20 @@ K_RANGE = (2, 17)
 DEFAULT_K = 3
 
 
+def _trimmed(c: Column) -> Column:
+    return F.trim(c, F.lit(" \t\n\r\f\v"))
+
+
 def _unset(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "") | (c == "None")
+    return c.isNull() | (_trimmed(c) == "") | (c == "None")
 
 
-def _code_list(raw: str):
-    """(parsed array or null, error or null) for a comma-separated code list."""
+def _code_list(raw: str) -> Column:
+    """The codes of a comma-separated list, or null; any text may be a code."""
     c = F.col(raw)
     items = F.array_sort(F.array_distinct(F.filter(
-        F.transform(F.split(c, ","), lambda x: F.upper(F.trim(x))), lambda x: x != "")))
-    bad = F.exists(items, lambda x: ~x.rlike("^[A-Z0-9]+$"))
-    value = F.when(_unset(c) | (F.size(items) == 0), F.lit(None)).otherwise(items)
-    error = F.when(~_unset(c) & bad, F.lit(f"{raw}: codes must be letters or digits"))
-    return value, error
+        F.transform(F.split(c, ","), lambda x: F.upper(_trimmed(x))), lambda x: x != "")))
+    return F.when(_unset(c) | (F.size(items) == 0), F.lit(None)).otherwise(items)
 
 
 def _whole_number(raw: str, minimum: int = 0, maximum: int = (1 << 63) - 1):
@@ -64,8 +67,7 @@ def parse_scope_requests(requests: DataFrame) -> DataFrame:
     """Validate and type every request; malformed options reject the request with a reason."""
     parsed, errors = {}, []
     for raw, name in LIST_OPTIONS.items():
-        parsed[name], error = _code_list(raw)
-        errors.append(error)
+        parsed[name] = _code_list(raw)
     parsed["roundtrip"], error = _flag("roundtrip")
     errors.append(error)
     for raw in ("distance_min", "distance_max"):
@@ -166,10 +168,15 @@ def cluster_markets_per_request(features: DataFrame, parsed: DataFrame, seed: in
 
 
 def request_summaries(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per (request, cluster): market count and the mean of each measure."""
-    joined = features.join(labels, ["request_id", "OD_ndir"], "inner")
-    return joined.groupBy("request_id", "k_used", "cluster_kmeans").agg(
-        F.count(F.lit(1)).alias("OD_ndir_count"), *[F.avg(c).alias(c) for c in MARKET_MEASURES])
+    """Per (request, cluster): market count, the mean of each measure, and that of each carrier's indicator as a map."""
+    joined = request_vectors(features).join(labels, ["request_id", "OD_ndir"], "inner")
+    means = joined.groupBy("request_id", "k_used", "cluster_kmeans").agg(
+        F.count(F.lit(1)).alias("OD_ndir_count"), F.first("vocabulary").alias("vocabulary"),
+        vector_to_array(Summarizer.mean(array_to_vector("features"))).alias("means"))
+    indicators = F.slice("means", len(MARKET_MEASURES) + 1, F.size("vocabulary"))
+    return means.select("request_id", "k_used", "cluster_kmeans", "OD_ndir_count",
+                        *[F.get("means", F.lit(i)).alias(c) for i, c in enumerate(MARKET_MEASURES)],
+                        F.map_from_arrays("vocabulary", indicators).alias("TopCarrier_MktShare"))
 
 
 def request_models(vectors: DataFrame, statistics: DataFrame, fits: dict) -> DataFrame:
