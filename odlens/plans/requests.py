@@ -2,8 +2,7 @@
 features of every accepted request, and one clustering per request.
 
 All requests are evaluated together. Prepared tickets are joined once with
-the accepted request table on the scope predicate, and
-each ticket row then feeds the aggregates of every request whose scope it
+the accepted request table, by the codes that a scope names, and each ticket row then feeds the aggregates of every request whose scope it
 matches; grouping keys gain ``request_id``. Clustering runs every request's
 k sweep and final fit in lockstep.
 """
@@ -100,11 +99,28 @@ def quarantine_rejected(parsed: DataFrame, path: str) -> None:
 def tickets_per_request(prepared: DataFrame, accepted: DataFrame) -> DataFrame:
     """Prepared tickets tagged with every accepted request whose scope they match.
 
-    Spark broadcasts the request table if its size allows.
+    A request is filed under the codes of one of its options: its airports, else its
+    states, else its carriers; one without codes is filed under a code that all tickets
+    have. Tickets meet requests by equal codes, so each is compared only with requests
+    that name it, and only for the options left. A ticket with both ends in a
+    request is taken at the first of them.
     """
     options = ["states", "airports", "carriers", "roundtrip", "distance_min", "distance_max"]
-    scopes = accepted.select("request_id", *[F.col(c).alias(f"_r_{c}") for c in options])
-    return prepared.join(scopes, request_scope_condition(prefix="_r_")).drop(*[f"_r_{c}" for c in options])
+    filed = F.coalesce("airports", "states", "carriers", F.array(F.lit("")))
+    kind = F.when(F.col("airports").isNotNull(), 1).when(F.col("states").isNotNull(), 2).when(F.col("carriers").isNotNull(), 3).otherwise(0)
+    scopes = accepted.select("request_id", kind.alias("_kind"), F.array_distinct(filed).alias("_r_codes"),
+                             *[F.col(c).alias(f"_r_{c}") for c in options]).withColumn("_code", F.explode("_r_codes"))
+
+    def code(kind: int, value: Column, before: Column) -> Column:
+        return F.struct(F.lit(kind).alias("_kind"), value.alias("_code"), before.alias("_before"))
+
+    none = F.lit(None).cast("string")
+    own = F.array(code(0, F.lit(""), none), code(1, F.col("Origin"), none), code(1, F.col("Dest"), F.col("Origin")),
+                  code(2, F.col("OriginState"), none), code(2, F.col("DestState"), F.col("OriginState")), code(3, F.col("RPCarrier"), none))
+    met = prepared.select("*", F.inline(own)).join(scopes, ["_kind", "_code"])
+    again = F.col("_before").isNotNull() & F.array_contains("_r_codes", F.col("_before"))
+    return met.where(~again & request_scope_condition(prefix="_r_")).drop(
+        "_kind", "_code", "_before", "_r_codes", *[f"_r_{c}" for c in options])
 
 
 def od_features_per_request(prepared: DataFrame, parsed: DataFrame) -> DataFrame:

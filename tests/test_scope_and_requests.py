@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, duck
-from odlens.functions.scope import Scope, apply_scope
+from odlens.functions.scope import Scope, apply_scope, request_scope_condition
 from odlens.operators.markets import od_cabin_mix
 from odlens.plans import jobs
 from odlens.plans.features import scoped_market_rows
 from odlens.plans.prepare import prepare_tickets
-from odlens.plans.requests import od_features_per_request, parse_scope_requests
+from odlens.plans.requests import accepted_requests, od_features_per_request, parse_scope_requests, tickets_per_request
 from odlens.sources.tables import read_coupons, read_tickets
 
 
@@ -109,6 +109,22 @@ def test_features_per_request_equal_single_scope_runs(spark, sf0001, prepared):
     assert c == d
 
 
+def test_tickets_meet_the_requests_that_a_full_comparison_finds(spark, sf0001, prepared):
+    accepted = accepted_requests(jobs.parsed_requests_in(spark, sf0001))
+    airports = _top_codes(prepared, "Origin", 30)
+    both_ends = spark.createDataFrame([(-1, None, airports, None, None, None, None), (-2, ["XX"], airports, ["AA"], True, None, None)],
+                                      "request_id bigint, states array<string>, airports array<string>, carriers array<string>, "
+                                      "roundtrip boolean, distance_min bigint, distance_max bigint")
+    accepted = accepted.select(*both_ends.columns).unionByName(both_ends)
+    met = tickets_per_request(prepared, accepted)
+    assert "NestedLoop" not in met._jdf.queryExecution().executedPlan().toString()
+    options = {c: f"_r_{c}" for c in accepted.columns if c != "request_id"}
+    want = prepared.join(accepted.withColumnsRenamed(options), request_scope_condition("_r_"))
+    count = ["request_id", "Year", "Quarter", "ItinID", "Dest"]
+    assert met.columns == [*prepared.columns, "request_id"]
+    assert sorted(map(tuple, met.groupBy(*count).count().collect())) == sorted(map(tuple, want.groupBy(*count).count().collect()))
+
+
 def test_checks_can_fail_the_run(spark, sf0001):
     from odlens.operators.checks import CheckFailed
     assert jobs.check_cabin_partition(spark, sf0001, fail_on_violation=True).first().violations == 0
