@@ -386,7 +386,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row, text = F.xxhash64(id_col, text_col), F.coalesce(text_col, F.lit(""))
     without_id = F.lit(UNNUMBERED) + F.pmod(row, F.lit((1 << 20) - 1))
-    dealt = docs.withColumn("__rank", F.coalesce(F.col(id_col).cast("long"), without_id)).repartition(parts, "__rank")
+    # the last value never applies, but tells Spark that no rank is null, so that both uses share one shuffle
+    rank = F.coalesce(F.col(id_col).cast("long"), without_id, F.lit(UNNUMBERED))
+    dealt = docs.withColumn("__rank", rank).repartition(parts, "__rank")
     slim = dealt.select(row.alias("row"), F.col("__rank").alias("place_of"), text.alias("text"))
     found = stored(shared_anchors(slim, 2 * parts), "shared-anchors")
     crowded = frozenset(r["place_of"] % (1 << 64) for r in found.where("anchor < 0").collect())
