@@ -1,12 +1,12 @@
 """Pack documents into fixed-length training sequences by length patterns.
 
 The histogram of document lengths has at most one entry per length, whatever
-the corpus. Patterns of up to three lengths that fill a sequence exactly, and
-those that best fit comes upon, are fitted to it by non-negative least squares.
-The repeat counts are rounded down to whole sequences, and what remains is packed
-by best fit, on the histogram as well. The result is a small table of slots. Each
-document finds its slot by its rank among documents of its length, so packing
-itself moves no documents, and copies of one length are ranked in salted groups.
+the corpus. Patterns of up to three lengths that fill a sequence exactly are fitted
+to it by non-negative least squares. The repeat counts are rounded down to whole
+sequences, and what remains is packed by best fit, on the histogram as well. Should
+best fit alone need fewer sequences, its plan is taken. The result is a small table
+of slots. Each document finds its slot by its rank among documents of its length, so
+packing itself moves no documents, and copies of one length are ranked in salted groups.
 
 Defined cases: documents of length 0 or null take no part (with an end token no
 document is empty); repeated rows are packed as separate documents.
@@ -63,12 +63,11 @@ def _take(pattern, times: int, left: np.ndarray) -> None:
     left[own] -= times * need
 
 
-def fit_counts(patterns: list[tuple[int, ...]], start: np.ndarray, histogram: np.ndarray, capacity: int,
-               steps: int = 600) -> np.ndarray:
+def fit_counts(patterns: list[tuple[int, ...]], histogram: np.ndarray, capacity: int, steps: int = 200) -> np.ndarray:
     """Non-negative least squares: how often to repeat each pattern to meet the histogram.
 
     One equation per length, and one that asks for no more sequences than all
-    lengths together need. Accelerated projected gradient from ``start``.
+    lengths together need. Accelerated projected gradient, from no sequences at all.
     """
     lengths = np.concatenate([np.array(p) for p in patterns])
     sizes = np.array([len(p) for p in patterns])
@@ -86,7 +85,7 @@ def fit_counts(patterns: list[tuple[int, ...]], start: np.ndarray, histogram: np
         probe = gathered(used(probe))
         steepest = np.linalg.norm(probe)
         probe /= steepest
-    x, ahead, pace = start.astype(float), start.astype(float), 1.0
+    x, ahead, pace = np.zeros(len(patterns)), np.zeros(len(patterns)), 1.0
     for _ in range(steps):
         new = np.maximum(ahead + gathered(goal - used(ahead)) / (1.05 * steepest), 0)
         faster = 1.0 if (ahead - new) @ (new - x) > 0 else (1 + np.sqrt(1 + 4 * pace * pace)) / 2
@@ -94,22 +93,25 @@ def fit_counts(patterns: list[tuple[int, ...]], start: np.ndarray, histogram: np
     return x
 
 
-def pack_histogram(histogram: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns with their whole repeat counts; together they use the histogram up exactly."""
-    left = histogram.astype(np.int64).copy()
-    if not left.any():
+def fitted_sequences(left: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Full sequences that the fit asks for, most frequent patterns first; their lengths are taken from ``left``."""
+    patterns = [tuple(x for x in p if x) for p in exact_patterns(np.flatnonzero(left), capacity).tolist()]
+    if not patterns:
         return []
-    known = best_fit(left, capacity)
-    full = [tuple(x for x in p if x) for p in exact_patterns(np.flatnonzero(left), capacity).tolist()]
-    patterns = full + [p for p, _ in known]
-    fitted = fit_counts(patterns, np.array([0] * len(full) + [t for _, t in known]), left, capacity)
-    plan = []
-    for p in np.argsort(-fitted, kind="stable")[:int((fitted >= 0.5).sum())]:
-        times = min(_supply(patterns[p], left), int(fitted[p] + 1e-6))
-        if times:
+    counts, plan = (fit_counts(patterns, left, capacity) + 1e-6).astype(np.int64), []
+    for p in np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]:
+        if times := min(_supply(patterns[p], left), int(counts[p])):
             _take(patterns[p], times, left)
             plan.append((patterns[p], times))
-    return plan + best_fit(left, capacity)
+    return plan
+
+
+def pack_histogram(histogram: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
+    """Patterns with their whole repeat counts; together they use the histogram up exactly."""
+    left = histogram.astype(np.int64)
+    plain = best_fit(left, capacity)
+    plan = fitted_sequences(left, capacity) + best_fit(left, capacity)
+    return min(plan, plain, key=lambda p: sum(times for _, times in p))
 
 
 def slot_table(plan: list[tuple[tuple[int, ...], int]]) -> pd.DataFrame:

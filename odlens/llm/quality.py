@@ -1,7 +1,7 @@
 """Document quality by weak supervision over simple text rules.
 
-Each rule looks at one statistic of a text and votes good, bad, or abstains.
-No rule decides alone: expectation-maximisation over all documents' votes
+Each rule looks at one statistic of a text and votes good, bad, or abstains. Strict
+and loose rules look at the same faults and may disagree. No rule decides alone: expectation-maximisation over all documents' votes
 estimates how each rule votes on good and on bad documents, and a document is
 kept when its posterior probability of being good is at least one half.
 
@@ -14,6 +14,8 @@ not kept; repeated rows are judged alike; an empty table gives an empty result.
 
 from __future__ import annotations
 
+from string import ascii_uppercase
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,7 +26,7 @@ from odlens.llm.words import words_of
 
 SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\r\x0b\x0c"
-STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_ends long"
+STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_ends long, n_capitals long"
 WINDOW = 3
 
 
@@ -47,7 +49,7 @@ def repeated_words(words: list[bytes]) -> int:
 def text_stats(text: str | None) -> tuple[int, ...]:
     """The statistics that the rules use, in the order of ``STATS``."""
     if not text:
-        return (0,) * 6
+        return (0,) * 7
     words = words_of(text)
     seen: set[str] = set()
     duplicates = 0
@@ -57,7 +59,7 @@ def text_stats(text: str | None) -> tuple[int, ...]:
         elif line.strip(WHITE_SPACE):
             seen.add(line)
     return (len(words), len(text) - sum(map(text.count, WHITE_SPACE)), sum(map(text.count, SYMBOLS)), duplicates,
-            repeated_words(words), sum(map(text.count, ".!?")))
+            repeated_words(words), sum(map(text.count, ".!?")), sum(map(text.count, ascii_uppercase)))
 
 
 def stats_of(texts: pd.Series) -> pd.DataFrame:
@@ -74,7 +76,8 @@ def rule_votes() -> dict[str, Column]:
     words = F.greatest("n_words", F.lit(1))
     length, symbols = F.col("word_chars") / words, F.col("n_symbols") / words
     repeats, lines = F.col("n_repeat_words") / words, F.col("n_dup_lines")
-    ends, share = F.col("n_ends") / words, F.col("n_symbols") / F.greatest("word_chars", F.lit(1))
+    chars = F.greatest("word_chars", F.lit(1))
+    ends, share, capitals = F.col("n_ends") / words, F.col("n_symbols") / chars, F.col("n_capitals") / chars
     return {
         "word_length": _vote(length, (length >= 3) & (length <= 10), (length < 2.5) | (length > 14)),
         "symbols": _vote(symbols, symbols <= 0.02, symbols >= 0.1),
@@ -82,6 +85,10 @@ def rule_votes() -> dict[str, Column]:
         "repeats": _vote(repeats, repeats <= 0.1, repeats >= 0.3),
         "lines": _vote(lines, lines == 0, lines * 20 >= words),
         "sentences": _vote(ends, (ends >= 0.01) & (ends <= 0.3), (ends < 0.004) | (ends > 0.6)),
+        "capitals": _vote(capitals, capitals <= 0.05, capitals >= 0.2),
+        "usual_word_length": _vote(length, (length >= 4) & (length <= 6.5), (length < 4) | (length > 7)),
+        "usual_sentences": _vote(ends, (ends >= 0.04) & (ends <= 0.16), (ends < 0.04) | (ends > 0.25)),
+        "any_repeated_line": _vote(lines, lines == 0, lines > 0),
     }
 
 
@@ -90,12 +97,12 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
 
     ``votes`` (patterns x rules) holds -1, 0 and 1; ``counts`` says how many
     documents show each pattern. Two classes; given the class, rules vote
-    independently. Rules look for different faults, so the fit starts with every
-    document bad that any rule calls bad. An abstention says nothing, and every rule
-    keeps voting good more often on good documents than on bad ones.
+    independently. A bad document has some fault, seldom all of them, so the fit starts
+    with every document bad that two rules call bad. An abstention says nothing, and
+    every rule keeps voting good more often on good documents than on bad ones.
     """
     counts = counts.astype(float)
-    good = np.where((votes < 0).any(1), 0.05, 0.95)
+    good = np.where((votes < 0).sum(1) >= 2, 0.05, 0.95)
     for _ in range(rounds):
         weight = np.stack([1 - good, good]) * counts
         prior = (weight.sum(1) + 1) / (weight.sum() + 2)

@@ -206,6 +206,15 @@ def test_quality_statistics_and_verdict(spark):
     assert not any(r["kept"] and r["base_failed"] for r in got) and sum(r["kept"] for r in got if r["doc_id"] and r["doc_id"] >= 300) >= 55
 
 
+def test_verdict_agrees_better_with_labels_than_passing_every_rule(spark, sf001):
+    labels = spark.read.parquet(os.path.join(sf001, "labels.parquet")).select("doc_id", "quality")
+    judged = quality.judged_documents(spark.read.parquet(os.path.join(sf001, "documents.parquet")))
+    rows = judged.where("NOT base_failed").join(labels, "doc_id").collect()
+    truth = np.array([r["quality"] == 1 for r in rows])
+    kept = np.mean(truth == [r["kept"] for r in rows])
+    assert kept > 0.98 and kept > np.mean(truth == [min(r["votes"]) >= 0 for r in rows])
+
+
 def test_label_model_recovers_planted_quality():
     rng = np.random.default_rng(2)
     good = rng.random(20000) < 0.8
@@ -298,8 +307,27 @@ def test_histogram_packing_uses_every_length(hot):
         assert sum(pattern) <= 1024
         np.add.at(used, list(pattern), times)
     assert (used == histogram).all()
-    best = sum(t for _, t in packing.best_fit(histogram.copy(), 1024))
-    assert sum(t for _, t in plan) <= 1.003 * best
+    assert sequences(plan) <= sequences(packing.best_fit(histogram, 1024))
+
+
+def sequences(plan):
+    return sum(times for _, times in plan)
+
+
+def test_fitted_patterns_save_sequences():
+    histogram = np.bincount(np.random.default_rng(0).integers(250, 501, 20000), minlength=1025)
+    left = histogram.copy()
+    fitted = packing.fitted_sequences(left, 1024)
+    assert all(sum(pattern) == 1024 for pattern, _ in fitted) and sequences(fitted) > 3000
+    assert packing.pack_histogram(histogram, 1024)[:len(fitted)] == fitted
+    assert sequences(packing.pack_histogram(histogram, 1024)) < 0.97 * sequences(packing.best_fit(histogram, 1024))
+
+
+def test_lengths_without_a_full_pattern():
+    histogram = np.zeros(1025, np.int64)
+    histogram[300] = 10
+    assert packing.pack_histogram(histogram, 1024) == [((300,) * 3, 3), ((300,), 1)]
+    assert packing.pack_histogram(np.zeros(1025, np.int64), 1024) == []
 
 
 def test_language_of_held_out_documents(spark, sf001):
