@@ -4,7 +4,8 @@ A text becomes a vector of hashed character n-grams (1 to 3 bytes of its letters
 weighted by TF-IDF and scaled to length one. Labelled vectors are clustered within
 each language, and a text gets the language of the centroid with the highest
 cosine. Short texts lie farther from any centroid than long ones, so the distance
-beyond which a text is rejected is learned per size class from labelled texts.
+beyond which a text is rejected is learned per size class from labelled texts and
+random parts of them.
 
 The classifier is fitted on a sample of at most about ``per_language`` labelled
 rows for each language, chosen by a hash of their ids. Predictions read whole texts.
@@ -17,6 +18,7 @@ every text is ``und``.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,7 @@ from odlens.llm.storage import release_memory, small_batches
 UNKNOWN = "und"
 FEATURES = 1 << 13
 SIZE_CLASSES = 32
+ENOUGH = 20
 #: ASCII bytes that are not letters become one separator; other bytes belong to letters.
 _LETTERS = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 
@@ -103,6 +106,7 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     way to distance 1, a text may still lie.
     """
     small_batches(docs.sparkSession)
+
     @F.pandas_udf("array<int>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([None if (c := ngram_counts(t)) is None else np.stack([i := np.flatnonzero(c), c[i]]).ravel().astype(np.int32)
@@ -112,26 +116,59 @@ def fit_language_model(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = sample.select(F.col(lang_col).alias("lang"), features(text_col).alias("f")).collect()
     rows = [r for r in rows if r["f"] is not None]  # here, as a filter would run the function twice
     rows.sort(key=lambda r: (r["lang"], r["f"]))
-    counts = np.zeros((len(rows), FEATURES), np.int32)
-    for row, r in zip(counts, rows):
-        half = len(r["f"]) // 2
-        row[r["f"][:half]] = r["f"][half:]
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-    model = LanguageModel([], np.zeros((0, FEATURES), np.float32), idf, np.zeros(SIZE_CLASSES))
-    vectors, of = model.vectors(counts), np.array([r["lang"] for r in rows])
-    for lang in sorted(set(of)):
-        own = cluster(vectors[of == lang], centroids)
-        model.languages += [lang] * len(own)
-        model.centroids = np.concatenate([model.centroids, own])
-    for row, vector in zip(counts, vectors):
-        size = _size_class(row.sum())
-        model.limits[size] = max(model.limits[size], 1 - float((model.centroids @ vector).max()))
-    model.limits = np.maximum.accumulate(model.limits[::-1])[::-1]
-    model.limits += slack * (1 - model.limits)
-    model.limits[:_size_class(64)] = 1.0
+    present = sum((np.bincount(r["f"][:len(r["f"]) // 2], minlength=FEATURES) for r in rows), np.zeros(FEATURES, np.int64))
+    idf = np.log((1 + len(rows)) / (1 + present)).astype(np.float32) + 1
+    model = LanguageModel([], np.zeros((0, FEATURES), np.float32), idf, np.ones(SIZE_CLASSES))
+    samples = [(lang, [r["f"] for r in own]) for lang, own in groupby(rows, lambda r: r["lang"])]
+    for lang, own in samples:
+        found = cluster(model.vectors(_dense(own)), centroids)
+        model.languages += [lang] * len(found)
+        model.centroids = np.concatenate([model.centroids, found])
+    if samples:
+        measured = [distances_by_size(model, _dense(own)) for _, own in samples]
+        farthest = farthest_by_size(np.max([m[0] for m in measured], 0), np.sum([m[1] for m in measured], 0))
+        model.limits = farthest + slack * (1 - farthest)
     return model
 
 
+def _dense(features: list[list[int]]) -> np.ndarray:
+    """One row of counts for each text, given as its n-grams followed by their counts."""
+    counts = np.zeros((len(features), FEATURES), np.int32)
+    for row, f in zip(counts, features):
+        row[f[:len(f) // 2]] = f[len(f) // 2:]
+    return counts
+
+
+def distances_by_size(model: LanguageModel, counts: np.ndarray, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+    """For each size class, the largest distance to the nearest centroid and how many texts were measured.
+
+    Short texts are rare among labelled ones, so every text is also measured with a random
+    half of its n-grams, half of those, and so on.
+    """
+    rng, farthest, texts = np.random.default_rng(seed), np.zeros(SIZE_CLASSES), np.zeros(SIZE_CLASSES, int)
+    while len(counts):
+        sizes = [_size_class(n) for n in counts.sum(1)]
+        np.maximum.at(farthest, sizes, 1 - (model.vectors(counts) @ model.centroids.T).max(1).astype(float))
+        texts += np.bincount(sizes, minlength=SIZE_CLASSES)
+        there = np.nonzero(counts)
+        counts[there] = rng.binomial(counts[there], 0.5)
+        counts = counts[counts.any(1)]
+    return farthest, texts
+
+
+def farthest_by_size(farthest: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The distances that texts of each size reach, from classes with at least ``ENOUGH`` measured texts.
+
+    A class with fewer takes the distance of the next shorter one that has enough; where there
+    is none, every distance is possible. Longer texts never reach farther than shorter ones.
+    """
+    reached, last = np.ones(SIZE_CLASSES), 1.0
+    for size in range(SIZE_CLASSES):
+        last = farthest[size] if texts[size] >= ENOUGH else last
+        reached[size] = last
+    return np.maximum.accumulate(reached[::-1])[::-1].clip(0, 1)
+
+
 def language_of(model: LanguageModel, text: Column) -> Column:
     """Struct of lang_pred, score (cosine) and rejected for a text column."""
     @F.pandas_udf("lang_pred string, score double, rejected boolean")

@@ -340,6 +340,31 @@ def test_language_of_held_out_documents(spark, sf001):
     assert [p[0] for p in odd[:3]] == ["und"] * 3 and all(p[2] for p in odd)
 
 
+def test_nearest_centroid_matches_plain_cosines(spark, sf001):
+    model = language_id.fit_language_model(spark.read.parquet(os.path.join(sf001, "documents.parquet")), per_language=100)
+    texts = ["the thing that was here", "und die Sache ist hier", "x", "12 a 34", *(t for _, t in made_up_texts() if t and any(map(str.isalpha, t)))]
+    for text, (lang, score, rejected) in zip(texts, model.predict(texts)):
+        weights = [math.log1p(c) * w for c, w in zip(language_id.ngram_counts(text).tolist(), model.idf.tolist())]
+        norm = math.sqrt(sum(w * w for w in weights))
+        cosines = [sum(w * c for w, c in zip(weights, centre)) / norm for centre in model.centroids.tolist()]
+        assert abs(score - max(cosines)) < 1e-4 and cosines[cosines.index(max(cosines))] - max(
+            c for c, name in zip(cosines, model.languages) if name == lang) < 1e-4
+        assert rejected == (1 - score > model.limits[int(language_id.ngram_counts(text).sum()).bit_length()])
+
+
+def test_rejection_limits_cover_every_size():
+    farthest, texts = np.zeros(32), np.zeros(32, int)
+    farthest[[5, 6, 8, 9]], texts[[5, 6, 8, 9]] = [0.8, 0.4, 0.5, 0.1], [40, 40, 40, 3]
+    limits = language_id.farthest_by_size(farthest, texts)
+    assert limits[:5].tolist() == [1] * 5 and limits[5] == 0.8 and (limits[6:] == 0.5).all()
+    assert (language_id.farthest_by_size(farthest, np.zeros(32, int)) == 1).all()
+
+
+def test_short_texts_in_an_unknown_script_are_rejected(spark, sf001):
+    model = language_id.fit_language_model(spark.read.parquet(os.path.join(sf001, "documents.parquet")))
+    assert model.predict(["漢字仮名交"])[0][2] and not model.predict(["the thing that was in the other one"])[0][2]
+
+
 def test_empty_tables(spark):
     none = table(spark, []).repartition(1)
     piece, word = tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_50k.json")
