@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odlens.functions.scope import Scope, apply_scope
 from odlens.operators import checks as chk
-from odlens.operators import journeys, legs, markets, quality
+from odlens.operators import journeys, legs, markets, quality, trends
 from odlens.operators import tickets as tk
 from odlens.plans import features as feat
 from odlens.plans import prepare as prep
@@ -283,6 +283,16 @@ def od_features_by_quarter(spark: SparkSession, data_dir: str, **scope) -> DataF
     return feat.od_features_by_quarter(prepared_tickets_in(spark, data_dir), scope_of(**scope))
 
 
+def fare_index(spark: SparkSession, data_dir: str, **scope) -> DataFrame:
+    """Quarterly fare index over like products."""
+    return trends.fare_index(apply_scope(prepared_tickets_in(spark, data_dir), scope_of(**scope)))
+
+
+def carrier_entries(spark: SparkSession, data_dir: str, min_tickets: int = 1, **scope) -> DataFrame:
+    """Carriers that entered or left a market from one quarter to the next."""
+    return trends.carrier_entries(apply_scope(prepared_tickets_in(spark, data_dir), scope_of(**scope)), min_tickets)
+
+
 # ---- SQL statements of the same results, used to test the plans above ------
 
 _P = prep.PREPARE_TICKETS_SQL
@@ -381,6 +391,8 @@ UNION ALL SELECT 'top_carrier', CAST((SELECT count(*) FROM d WHERE OD_ndir NOT I
                  CAST(0 AS BIGINT)
 """
 
+FARE_INDEX_SQL = trends.FARE_INDEX_TEMPLATE.format(prepared=_P)
+CARRIER_ENTRIES_SQL = trends.CARRIER_ENTRIES_TEMPLATE.format(prepared=_P)
 OD_FEATURES_BY_QUARTER_SQL = feat.market_features_sql(_P, group=("Year", "Quarter"))
 
 SCOPED_OD_FEATURES_SQL = f"""

@@ -128,6 +128,13 @@ def intercluster_distances(spark: SparkSession, data_dir: str, k=None, model_pat
     return diag.intercluster_distances(labelled)
 
 
+def feature_separation(spark: SparkSession, data_dir: str, k=None, model_path: str | None = None,
+                       **scope) -> DataFrame:
+    """How strongly each market feature separates the clusters."""
+    labelled, model, _, _ = _labelled(spark, data_dir, k, model_path, **scope)
+    return diag.feature_separation(labelled, model.feature_names)
+
+
 def cluster_map_2d(spark: SparkSession, data_dir: str, k=None, model_path: str | None = None,
                    **scope) -> DataFrame:
     labelled, _, _, _ = _labelled(spark, data_dir, k, model_path, **scope)

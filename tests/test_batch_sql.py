@@ -48,6 +48,8 @@ PAIRS = {
     "check_od_coverage": jobs.CHECK_OD_COVERAGE_SQL,
     "scoped_od_features": jobs.SCOPED_OD_FEATURES_SQL,
     "od_features_by_quarter": jobs.OD_FEATURES_BY_QUARTER_SQL,
+    "fare_index": jobs.FARE_INDEX_SQL,
+    "carrier_entries": jobs.CARRIER_ENTRIES_SQL,
     "late_archives": archives.LATE_ARCHIVES_SQL,
     "check_not_null": jobs.CHECK_NOT_NULL_SQL,
     "broken_itineraries": jobs.BROKEN_ITINERARIES_SQL,
@@ -61,7 +63,7 @@ def test_job_matches_sql_on_dirty_tables(spark, odd_dir, name):
     assert_same(df, duck(odd_dir), PAIRS[name])
 
 
-@pytest.mark.parametrize("name", ["prepare_tickets", "scoped_od_features", "funnel_counts"])
+@pytest.mark.parametrize("name", ["prepare_tickets", "scoped_od_features", "funnel_counts", "fare_index", "carrier_entries"])
 def test_job_matches_sql_at_smallest_scale(spark, sf0001, name):
     df = getattr(jobs, name)(spark, sf0001)
     assert_same(df, duck(sf0001), PAIRS[name])
