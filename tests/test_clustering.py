@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from odlens.operators import diagnostics as diag
-from odlens.operators.kmeans import PARTIAL_SCHEMA, GroupedKMeans, merged_partials, prepare_points
+from odlens.operators.kmeans import PARTIAL_SCHEMA, GroupedKMeans, merged_partials, nearest_centers, prepare_points
 from odlens.operators.vectors import standardize
 from odlens.plans import model as mdl
 from odlens.plans.requests import cluster_markets_per_request
@@ -176,3 +176,26 @@ def test_a_requests_saved_model_labels_its_markets_alike(spark, scratch_dir):
     assert saved.k == 2 and saved.vocabulary == ["AA", "BB"]
     again = mdl.label_with_model(features, saved).select("OD_ndir", "cluster_kmeans")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, labels.select("OD_ndir", "cluster_kmeans").collect()))
+
+
+def test_nearest_centres_are_exact_and_bounded_in_memory():
+    rng = np.random.default_rng(3)
+    points = np.vstack([rng.normal(size=(500, 4)) + 1e6, np.full((1, 4), 1e6)])
+    # The second centre repeats the first; the third differs from it by less than a matrix product can tell.
+    centers = np.vstack([points[:1], points[:1], points[:1] + 1e-7, points[1:9]])
+    distances = ((points[:, None] - centers[None]) ** 2).sum(2)
+    for budget in (1 << 22, 40):
+        labels, squared = nearest_centers(points, centers, budget)
+        assert labels.tolist() == distances.argmin(1).tolist()
+        assert np.allclose(squared, distances.min(1), rtol=1e-12, atol=0)
+
+
+def test_points_are_kept_packed_by_request(spark):
+    rows = [(i % 2, f"m{i:03d}", [float(i), 1.0]) for i in range(100)]
+    points = spark.createDataFrame(rows, "request_id long, OD_ndir string, scaled array<double>")
+    engine = GroupedKMeans(prepare_points(points, "OD_ndir", "scaled", ["request_id"]), ["request_id"])
+    assert engine.points.count() == 2
+    fits = engine.fit([((0,), 1), ((1,), 2)])
+    assert fits[(0,), 1].centers.tolist() == [[49.0, 1.0]] and sorted(fits[(1,), 2].sizes) == [25, 25]
+    labels = engine.assign({(rid,): [(k, fits[(rid,), k].centers)] for rid, k in ((0, 1), (1, 2))})
+    assert labels.groupBy("request_id").count().orderBy("request_id").collect() == [(0, 50), (1, 50)]
