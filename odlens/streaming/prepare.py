@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from odlens.session import is_missing
@@ -37,6 +38,9 @@ from odlens.schemas import COUPON_SCHEMA, MARKET_FEATURE_COLUMNS, PREPARED_TICKE
 TICKET_BUCKETS = 16
 MARKET_BUCKETS = 16
 LOG_SCHEMA = "part string, load_id string, empty boolean"
+RAW_PARTS = ["kind", "Year", "Quarter", "bucket"]
+# One row shape for both tables; columns that the other table alone has are null.
+RAW_SCHEMA = T.StructType(TICKET_SCHEMA.fields + [f for f in COUPON_SCHEMA.fields if f.name not in TICKET_SCHEMA.names])
 
 
 def _ticket_bucket():
@@ -48,16 +52,13 @@ def _market_bucket():
 
 
 def arriving_rows(spark: SparkSession, tickets_dir: str, coupons_dir: str, files_per_batch: int = 50) -> DataFrame:
-    """Both streams as one envelope stream: (kind, Year, Quarter, ItinID, payload JSON)."""
-    def envelope(df, kind):
-        return df.select(F.lit(kind).alias("kind"), "Year", "Quarter", "ItinID",
-                         F.to_json(F.struct(*df.columns)).alias("payload"))
+    """Both streams as one, each row with its ``kind`` and the columns of ``RAW_SCHEMA``."""
     def source(schema, path):
         return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                 .option("maxFileAge", "36500d").option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*.parquet").parquet(path))
     t, c = source(TICKET_SCHEMA, tickets_dir), source(COUPON_SCHEMA, coupons_dir)
-    return envelope(t, "ticket").unionByName(envelope(c, "coupon"))
+    return t.withColumn("kind", F.lit("ticket")).unionByName(c.withColumn("kind", F.lit("coupon")), allowMissingColumns=True)
 
 
 class IncrementalStore:
@@ -158,26 +159,21 @@ class IncrementalPreparation:
         """Raw rows of the touched buckets; the filter prunes the raw store's partitions."""
         code = (F.col("Year") * 100 + F.col("Quarter")) * 1000 + F.col("bucket")
         wanted = [(p["Year"] * 100 + p["Quarter"]) * 1000 + p["bucket"] for p in part_keys]
+        return self.spark.read.parquet(f"{self.out}/raw").where((F.col("kind") == kind) & code.isin(wanted)).select(
+            *[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in rows of both kinds: columns as in ``RAW_SCHEMA``, or a ``payload`` holding them as JSON."""
+        if "payload" in batch.columns:
+            batch = batch.select("kind", F.from_json("payload", RAW_SCHEMA).alias("r")).select("kind", "r.*")
+        raw = f"{self.out}/raw/batch={batch_id:012d}"
+        (batch.withColumn("bucket", _ticket_bucket()).repartition(*RAW_PARTS).write.mode("overwrite")
+         .partitionBy(*RAW_PARTS).parquet(raw))
         try:
-            df = self.spark.read.parquet(f"{self.out}/raw/{kind}")
+            touched = self.spark.read.parquet(raw).select("Year", "Quarter", "bucket").distinct().collect()
         except AnalysisException as error:
             if not is_missing(error):
                 raise
-            return self.spark.createDataFrame([], schema)
-        return df.where(code.isin(wanted)).select(
-            *[F.col(f.name).cast(f.dataType) for f in schema.fields])
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", _ticket_bucket()).persist()
-        for kind, schema in (("ticket", TICKET_SCHEMA), ("coupon", COUPON_SCHEMA)):
-            rows = (batch.where(F.col("kind") == kind)
-                    .select(F.from_json("payload", schema).alias("r"), "bucket").select("r.*", "bucket"))
-            (rows.repartition("Year", "Quarter", "bucket").write.mode("overwrite")
-             .partitionBy("Year", "Quarter", "bucket")
-             .parquet(f"{self.out}/raw/{kind}/batch={batch_id:012d}"))
-        touched = batch.select("Year", "Quarter", "bucket").distinct().collect()
-        batch.unpersist()
-        if not touched:
             return
         parts = [r.asDict() for r in touched]
         load_id = f"{batch_id:012d}"

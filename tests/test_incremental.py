@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from odlens.operators.markets import market_features
 from odlens.plans.prepare import prepare_tickets
-from odlens.schemas import MARKET_FEATURE_COLUMNS
+from odlens.schemas import COUPON_SCHEMA, MARKET_FEATURE_COLUMNS, TICKET_SCHEMA
 from odlens.sources.tables import read_coupons, read_tickets
-from odlens.streaming.prepare import IncrementalPreparation
+from odlens.streaming.prepare import IncrementalPreparation, start_incremental_preparation
 
 
 def _envelope(df, kind):
@@ -57,3 +57,20 @@ def test_a_market_that_vanishes_is_gone_after_a_stop_between_commits(spark, sf00
     restarted = IncrementalPreparation(spark, out, with_features=True)
     restarted.process(_envelope(late, "coupon"), 1)
     assert restarted.prepared_rows().count() == restarted.market_rows().count() == 0
+
+
+def test_arriving_rows_are_stored_as_columns(spark, scratch_dir):
+    land, out = f"{scratch_dir}/typed-landing", f"{scratch_dir}/typed"
+    # One made-up one-way trip of two legs.
+    both = dict(ItinID=7, Year=2019, Quarter=2, Coupons=2, RPCarrier="AA", Distance=900.0)
+    ticket = both | dict(Origin="AAA", RoundTrip=0, DollarCred=1, ItinGeoType=2, BulkFare=0, ItinFare=180.25, FarePerMile=0.2)
+    legs = [both | dict(SeqNum=1, Origin="AAA", Dest="BBB", FareClass="Y"), both | dict(SeqNum=2, Origin="BBB", Dest="CCC", FareClass="Y", Break="X")]
+    tables = {"ticket": spark.createDataFrame([ticket], TICKET_SCHEMA), "coupon": spark.createDataFrame(legs, COUPON_SCHEMA)}
+    for kind, rows in tables.items():
+        rows.write.parquet(f"{land}/{kind}s")
+    start_incremental_preparation(spark, f"{land}/tickets", f"{land}/coupons", out, f"{out}-checkpoint").awaitTermination()
+    raw = spark.read.parquet(f"{out}/raw")
+    for kind, rows in tables.items():
+        kept = raw.where(F.col("kind") == kind).select(*rows.columns)
+        assert sorted(kept.collect(), key=repr) == sorted(rows.collect(), key=repr)
+    assert [r["OD_ndir"] for r in IncrementalPreparation(spark, out).prepared_rows().collect()] == ["AAA-CCC"]
