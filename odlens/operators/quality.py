@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odlens.functions.codes import is_break
-from odlens.operators.tickets import consistent_breaks, fare_in_bounds
+from odlens.operators.tickets import consistent_breaks, dedupe_tickets, fare_in_bounds
 from odlens.schemas import TICKET_KEY
 
 FUNNEL_STEPS = ["raw", "dedupe", "credible", "fare_bounds", "complete_fare_class", "resolve_od",
@@ -21,9 +21,11 @@ def funnel_counts(tickets: DataFrame, coupons: DataFrame) -> DataFrame:
     row is annotated with the steps it survives and its fan-out at origin and
     destination resolution; one aggregation by key and one global sum then
     yield all counts. The leg table is grouped once for completeness, break
-    count and the number of candidate origin and destination legs.
+    count and the number of candidate origin and destination legs. Both tables
+    are dealt by key before they are grouped, so that what a task holds is
+    bounded by the size of a shuffle partition.
     """
-    legs = coupons.groupBy(*TICKET_KEY).agg(
+    legs = coupons.repartition(*TICKET_KEY).groupBy(*TICKET_KEY).agg(
         F.count(F.lit(1)).alias("coupon_rows"),
         F.count_if(F.col("FareClass").isNull()).alias("missing"),
         F.count_if(is_break("Break")).alias("BreakCnt"),
@@ -39,7 +41,7 @@ def funnel_counts(tickets: DataFrame, coupons: DataFrame) -> DataFrame:
                      F.col("RoundTrip") == 0, F.coalesce(F.col("ow_ends"), F.lit(0)))
                  .otherwise(F.coalesce(F.col("rt_ends"), F.lit(0)))).otherwise(F.lit(0)).cast("bigint")
     kept = F.when(consistent_breaks(), fan).otherwise(F.lit(0)).cast("bigint")
-    rows = (tickets.distinct().join(legs, TICKET_KEY, "left")
+    rows = (dedupe_tickets(tickets).join(legs, TICKET_KEY, "left")
             .select(*TICKET_KEY, "coupon_rows", F.lit(1).cast("bigint").alias("s2"),
                     credible.cast("bigint").alias("s3"), fare_ok.cast("bigint").alias("s4"),
                     complete.cast("bigint").alias("s5"), fan.alias("s6"), kept.alias("s7")))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 
+from odlens.operators.quality import funnel_counts
 from odlens.operators.tickets import dedupe_tickets
-from odlens.schemas import TICKET_SCHEMA
+from odlens.schemas import COUPON_SCHEMA, TICKET_SCHEMA
 
 
 def _plan(df) -> list[str]:
@@ -17,3 +18,9 @@ def test_repeats_are_removed_after_tickets_are_dealt_by_key(spark):
     plan = _plan(dedupe_tickets(spark.createDataFrame([], TICKET_SCHEMA).repartition(2)))
     deals = [i for i, line in enumerate(plan) if line.startswith("Exchange hashpartitioning(Year")]
     assert len(deals) == 1 and not any("Aggregate" in line for line in plan[deals[0]:])
+
+
+def test_the_funnel_groups_legs_after_they_are_dealt_by_key(spark):
+    tickets, coupons = (spark.createDataFrame([], s).repartition(2) for s in (TICKET_SCHEMA, COUPON_SCHEMA))
+    by_key = [line for line in _plan(funnel_counts(tickets, coupons)) if line.startswith("Exchange hashpartitioning(Year")]
+    assert len(by_key) == 2 and all("REPARTITION_BY_COL" in line for line in by_key)
