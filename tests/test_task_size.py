@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
 
+from odlens.operators.markets import market_features
 from odlens.operators.quality import funnel_counts
 from odlens.operators.tickets import dedupe_tickets
-from odlens.schemas import COUPON_SCHEMA, TICKET_SCHEMA
+from odlens.schemas import COUPON_SCHEMA, PREPARED_TICKET_COLUMNS, TICKET_SCHEMA
 
 
 def _plan(df) -> list[str]:
@@ -24,3 +26,13 @@ def test_the_funnel_groups_legs_after_they_are_dealt_by_key(spark):
     tickets, coupons = (spark.createDataFrame([], s).repartition(2) for s in (TICKET_SCHEMA, COUPON_SCHEMA))
     by_key = [line for line in _plan(funnel_counts(tickets, coupons)) if line.startswith("Exchange hashpartitioning(Year")]
     assert len(by_key) == 2 and all("REPARTITION_BY_COL" in line for line in by_key)
+
+
+def test_market_features_read_the_tickets_once(spark):
+    text = {"RPCarrier", "Origin", "OriginState", "Dest", "DestState"}
+    prepared = spark.range(3).select(*[
+        F.lit(True).alias(c) if c.startswith("FareClass") else F.lit("AA").alias(c) if c in text or c.endswith("_ndir")
+        else F.col("id").cast("double").alias(c) for c in PREPARED_TICKET_COLUMNS])
+    features = market_features(prepared)
+    assert sum(line.startswith("Range") for line in _plan(features)) == 1
+    assert [(r["TopCarrier"], r["share_TopRPCarrier"], r["FarePerMile"]) for r in features.collect()] == [("AA", 1.0, 1.0)]
