@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from odlens.operators.markets import market_features
 from odlens.operators.quality import funnel_counts
 from odlens.operators.tickets import dedupe_tickets
+from odlens.plans import model as mdl
 from odlens.schemas import COUPON_SCHEMA, PREPARED_TICKET_COLUMNS, TICKET_SCHEMA
 
 
@@ -36,3 +37,12 @@ def test_market_features_read_the_tickets_once(spark):
     features = market_features(prepared)
     assert sum(line.startswith("Range") for line in _plan(features)) == 1
     assert [(r["TopCarrier"], r["share_TopRPCarrier"], r["FarePerMile"]) for r in features.collect()] == [("AA", 1.0, 1.0)]
+
+
+def test_labelling_markets_joins_nothing(spark):
+    rows = [(f"A-{c}", float(v)) for c, v in zip("BCDE", (0, 2, 10, 12))]
+    points = mdl.market_points(spark.createDataFrame(rows, "OD_ndir string, Distance double"))
+    labelled = mdl.label_points(points, mdl.fit_market_model(points, 2)[0])
+    assert not any("Join" in line for line in _plan(labelled))
+    got = {r["OD_ndir"]: (r["features"], round(r["scaled"][0], 6), r["cluster_kmeans"]) for r in labelled.collect()}
+    assert got["A-B"] == ([0.0], -1.176697, 0) and got["A-E"] == ([12.0], 1.176697, 1)
