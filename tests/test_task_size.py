@@ -8,6 +8,7 @@ from odlens.operators.markets import market_features
 from odlens.operators.quality import funnel_counts
 from odlens.operators.tickets import dedupe_tickets
 from odlens.plans import model as mdl
+from odlens.plans.prepare import prepare_tickets
 from odlens.schemas import COUPON_SCHEMA, PREPARED_TICKET_COLUMNS, TICKET_SCHEMA
 
 
@@ -29,6 +30,12 @@ def test_the_funnel_groups_legs_after_they_are_dealt_by_key(spark):
     assert len(by_key) == 2 and all("REPARTITION_BY_COL" in line for line in by_key)
 
 
+def test_preparation_sorts_by_the_column_that_tells_itineraries_apart(spark):
+    tickets, coupons = (spark.createDataFrame([], s).repartition(2) for s in (TICKET_SCHEMA, COUPON_SCHEMA))
+    sorts = [line for line in _plan(prepare_tickets(tickets, coupons)) if line.startswith("Sort [")]
+    assert sorts and all(line.startswith("Sort [ItinID") for line in sorts)
+
+
 def test_market_features_read_the_tickets_once(spark):
     text = {"RPCarrier", "Origin", "OriginState", "Dest", "DestState"}
     prepared = spark.range(3).select(*[
